@@ -99,7 +99,7 @@ def conform_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
         if c.max_length is not None:
             trimmed = F.rtrim(col)
             col = F.when(
-                F.length(col) <= c.max_length, col
+                col.isNull() | (F.length(col) <= c.max_length), col
             ).when(
                 F.length(trimmed) <= c.max_length, trimmed
             ).otherwise(

@@ -22,7 +22,8 @@ from cohortmart.operators.integrity import (
     require_empty,
 )
 from cohortmart.plans import calendar as cal
-from cohortmart.plans import checks, dimensions, ingest, metrics, outcomes
+from cohortmart.operators.expand import expand_steps
+from cohortmart.plans import checks, dimensions, ingest, metrics, outcomes, specs, synthetic, warehouse
 from cohortmart.session import new_run_dir
 from cohortmart.sources.tables import scan_table
 
@@ -423,3 +424,171 @@ def drop_legacy_condition_job(spark, raw_dir):
 def warehouse_integrity_report_job(spark, raw_dir):
     raw = RawTables(spark, raw_dir)
     return checks.warehouse_integrity_report(raw.members, raw.sessions, raw.life_stages, raw.care_conditions, raw.city_locations)
+
+
+# ------------------------------------------------------------------ draws and sampling
+
+
+def _members(spark, raw_dir):
+    return ingest.member_ids(RawTables(spark, raw_dir).members)
+
+
+def draw_uniform_job(spark, raw_dir):
+    return synthetic.uniform_draw(_members(spark, raw_dir), "a")
+
+
+def draw_int_job(spark, raw_dir):
+    return synthetic.life_stage_draw(_members(spark, raw_dir))
+
+
+def draw_bool_job(spark, raw_dir):
+    return synthetic.flag_draws(_members(spark, raw_dir))
+
+
+def draw_banded_age_job(spark, raw_dir):
+    return synthetic.banded_age_draw(_members(spark, raw_dir))
+
+
+def draw_mixture_relief_job(spark, raw_dir):
+    users = RawTables(spark, raw_dir).users
+    return users.select("user_id", synthetic.relief_session_draw(F.col("condition_id")).cast("int").alias("relief_session"))
+
+
+def draw_decimal_satisfaction_job(spark, raw_dir):
+    return _members(spark, raw_dir).select("user_id", synthetic.satisfaction_draw().alias("satisfaction_score"))
+
+
+def draw_date_offset_job(spark, raw_dir):
+    return synthetic.session_date_draw(RawTables(spark, raw_dir).clean_sessions)
+
+
+def random_rank_members_job(spark, raw_dir):
+    return synthetic.random_rank(_members(spark, raw_dir), "rank")
+
+
+def assign_completer_quota_job(spark, raw_dir):
+    ids = _members(spark, raw_dir)
+    return synthetic.completer_quota(ids, QUOTA_PERCENT, ids.count(), "quota")
+
+
+def sample_exact_members_job(spark, raw_dir):
+    return synthetic.sample_members(_members(spark, raw_dir), 1000, "sample")
+
+
+def shuffle_members_job(spark, raw_dir):
+    return synthetic.random_rank(_members(spark, raw_dir), "shuffle")
+
+
+def replicate_cities_job(spark, raw_dir):
+    return synthetic.replicate_cities(RawTables(spark, raw_dir).city_weights, synthetic.UNIFORM_COPIES)
+
+
+def expand_weighted_cities_job(spark, raw_dir):
+    return synthetic.weighted_pool(RawTables(spark, raw_dir).city_weights, synthetic.WEIGHTED_COPIES)
+
+
+def sample_weighted_cities_job(spark, raw_dir):
+    pool = synthetic.weighted_pool(RawTables(spark, raw_dir).city_weights, synthetic.WEIGHTED_COPIES)
+    return synthetic.draw_from_pool(pool, 10_000, "pool").select("position", "city", "state", "copy")
+
+
+def expand_member_steps_job(spark, raw_dir):
+    raw = RawTables(spark, raw_dir)
+    bound = metrics.member_summary(raw.clean_sessions).select("user_id", "last_session")
+    users = raw.users.select("user_id").join(bound, "user_id", "left")
+    return expand_steps(users, "last_session", ingest.PROGRAMME_LENGTH, "step").select("user_id", "step")
+
+
+# ------------------------------------------------------------------ synthetic cohort
+
+
+def build_users_job(spark, raw_dir):
+    """Write a weighted-city cohort of as many users as there are members."""
+    raw = RawTables(spark, raw_dir)
+    users = synthetic.build_users(raw.city_weights, ingest.member_ids(raw.members).count())
+    return _write(users, f"{new_run_dir(spark, 'build_users')}/dim_users")
+
+
+def build_users_uniform_job(spark, raw_dir):
+    """Write a uniform-city cohort (25 pool copies per distinct city)."""
+    raw = RawTables(spark, raw_dir)
+    users = synthetic.build_users_uniform(raw.city_weights, ingest.member_ids(raw.members).count())
+    return _write(users, f"{new_run_dir(spark, 'build_users_uniform')}/dim_users")
+
+
+def build_user_params_job(spark, raw_dir):
+    return synthetic.build_user_params(RawTables(spark, raw_dir).users, QUOTA_PERCENT)
+
+
+def build_sessions_job(spark, raw_dir):
+    """Write the synthetic session fact of the loaded users' drawn parameters."""
+    raw = RawTables(spark, raw_dir)
+    out = new_run_dir(spark, "build_sessions")
+    params = _write(synthetic.build_user_params(raw.users, QUOTA_PERCENT), f"{out}/user_params")
+    return _write(synthetic.build_sessions(params), f"{out}/fact_sessions")
+
+
+def build_synthetic_outcomes_job(spark, raw_dir):
+    """Write outcomes rolled up from the synthetic sessions."""
+    raw = RawTables(spark, raw_dir)
+    out = new_run_dir(spark, "build_synthetic_outcomes")
+    params = _write(synthetic.build_user_params(raw.users, QUOTA_PERCENT), f"{out}/user_params")
+    sessions = _write(synthetic.build_sessions(params), f"{out}/fact_sessions")
+    return _write(synthetic.build_synthetic_outcomes(sessions), f"{out}/fact_program_outcomes")
+
+
+# ------------------------------------------------------------------ whole warehouse
+
+
+def _initial(spark, raw, out):
+    n = ingest.member_ids(raw.members).count()
+    return warehouse.build_initial_warehouse(spark, out, raw.city_weights, n, raw.life_stages, raw.care_conditions)
+
+
+def build_initial_warehouse_job(spark, raw_dir):
+    """Build the first warehouse and report rows and columns per table."""
+    raw = RawTables(spark, raw_dir)
+    return _initial(spark, raw, new_run_dir(spark, "initial_warehouse")).summary()
+
+
+def migrate_warehouse_job(spark, raw_dir):
+    """Build the first warehouse, migrate it, and report the migrated tables."""
+    raw = RawTables(spark, raw_dir)
+    out = new_run_dir(spark, "migrate_warehouse")
+    first = _initial(spark, raw, f"{out}/initial")
+    return warehouse.migrate_warehouse(first, f"{out}/migrated", raw.city_locations).summary()
+
+
+def reload_warehouse_job(spark, raw_dir):
+    """Build and migrate a warehouse, then reload its users and facts under the weighted profile."""
+    raw = RawTables(spark, raw_dir)
+    out = new_run_dir(spark, "reload_warehouse")
+    migrated = warehouse.migrate_warehouse(_initial(spark, raw, f"{out}/initial"), f"{out}/migrated", raw.city_locations)
+    n = ingest.member_ids(raw.members).count()
+    return warehouse.reload_warehouse(migrated, f"{out}/reloaded", raw.city_weights, n).summary()
+
+
+def loaded_warehouse(spark, raw: RawTables, out: str) -> warehouse.Warehouse:
+    """The warehouse loaded from the raw tables: calendar 2023-2026, lookups, users, sessions, outcomes."""
+    days = _write(cal.extend_calendar(cal.build_calendar(spark)), f"{out}/dim_date")
+    _write(dimensions.load_life_stages(raw.life_stages), f"{out}/dim_life_stage")
+    _write(dimensions.load_conditions(raw.care_conditions), f"{out}/dim_conditions")
+    _write(dimensions.load_locations(raw.city_locations), f"{out}/dim_locations")
+    _write(raw.users, f"{out}/dim_users")
+    clean = _write(raw.clean_sessions, f"{out}/staged_sessions")
+    _write(ingest.with_session_keys(clean), f"{out}/fact_sessions")
+    _write(outcomes.build_outcomes(clean, raw.clean_surveys), f"{out}/fact_program_outcomes")
+    del days
+    paths = {n: f"{out}/{n}" for n in warehouse.TABLE_ORDER}
+    return warehouse.Warehouse(spark, paths, specs.FINAL_SPECS)
+
+
+def truncate_cascade_job(spark, raw_dir):
+    """Empty dim_users and every table that refers to it; rows before and after per table."""
+    raw = RawTables(spark, raw_dir)
+    out = new_run_dir(spark, "truncate_cascade")
+    before = loaded_warehouse(spark, raw, f"{out}/loaded")
+    after = warehouse.truncate_cascade(before, f"{out}/truncated", ["dim_users"])
+    b = before.summary().select("table_name", F.col("rows").alias("rows_before"))
+    a = after.summary().select("table_name", F.col("rows").alias("rows_after"))
+    return b.join(a, "table_name").select("table_name", "rows_before", "rows_after")
