@@ -592,3 +592,25 @@ def truncate_cascade_job(spark, raw_dir):
     b = before.summary().select("table_name", F.col("rows").alias("rows_before"))
     a = after.summary().select("table_name", F.col("rows").alias("rows_after"))
     return b.join(a, "table_name").select("table_name", "rows_before", "rows_after")
+
+
+# ------------------------------------------------------------------ approximate and chain reports
+
+
+def approx_distinct_members_per_day_job(spark, raw_dir):
+    return metrics.approx_distinct_members_per_day(RawTables(spark, raw_dir).sessions)
+
+
+def approx_lag_quantiles_job(spark, raw_dir):
+    return metrics.approx_lag_quantiles(RawTables(spark, raw_dir).sessions)
+
+
+def late_arrival_report_job(spark, raw_dir):
+    return metrics.late_arrival_report(RawTables(spark, raw_dir).sessions)
+
+
+def score_chain_stationary_job(spark, raw_dir):
+    from cohortmart.plans.chains import stationary_distribution
+
+    raw = RawTables(spark, raw_dir)
+    return stationary_distribution(metrics.score_transition_matrix(raw.clean_sessions))

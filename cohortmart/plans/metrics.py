@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmart.functions.dates import is_weekend, week_start
-from cohortmart.functions.scalar import flag_event
+from cohortmart.functions.scalar import flag_event, strip_space
 from cohortmart.plans.ingest import PROGRAMME_LENGTH
 
 
@@ -364,3 +364,44 @@ def life_stage_outcomes(users: DataFrame, sessions: DataFrame, outcomes: DataFra
         F.count_if(F.col("_has_outcome")).alias("outcomes"),
         F.avg(F.col("satisfaction_score").cast("double")).alias("mean_satisfaction"),
     )
+
+
+def approx_distinct_members_per_day(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct members per session day (HyperLogLog++, ``rsd`` relative error)."""
+    return sessions.where(F.col("session_date").isNotNull()).groupBy("session_date").agg(
+        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_members")
+    )
+
+
+def approx_lag_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per source channel: records and approximate median and 99th percentile of arrival lag in hours.
+
+    The lag runs from midnight UTC of the session day to ``recorded_at``;
+    ``accuracy`` bounds the rank error at ``records / accuracy``.
+    """
+    day_start_us = F.unix_date("session_date").cast("bigint") * F.lit(86_400_000_000)
+    lag = (F.unix_micros("recorded_at") - day_start_us).cast("double") / F.lit(3_600_000_000.0)
+    rows = sessions.where(F.col("session_date").isNotNull()).select(
+        F.lower(strip_space(F.col("source"))).alias("source"), lag.alias("lag_hours")
+    )
+    agg = rows.groupBy("source").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.percentile_approx("lag_hours", [0.5, 0.99], accuracy).alias("_q"),
+    )
+    return agg.select("source", "records", F.col("_q")[0].alias("p50_lag_hours"), F.col("_q")[1].alias("p99_lag_hours"))
+
+
+def late_arrival_report(sessions: DataFrame) -> DataFrame:
+    """Per source channel: records, late (over a day), early (before the session day), largest lag in days."""
+    from cohortmart.functions.dates import utc_date
+
+    rows = sessions.where(F.col("session_date").isNotNull()).select(
+        F.lower(strip_space(F.col("source"))).alias("source"),
+        F.datediff(utc_date(F.col("recorded_at")), F.col("session_date")).alias("lag_days"),
+    )
+    return rows.groupBy("source").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("lag_days") > 1).alias("late"),
+        F.count_if(F.col("lag_days") < 0).alias("early"),
+        F.max("lag_days").cast("int").alias("max_lag_days"),
+    )
