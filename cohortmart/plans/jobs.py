@@ -614,3 +614,26 @@ def score_chain_stationary_job(spark, raw_dir):
 
     raw = RawTables(spark, raw_dir)
     return stationary_distribution(metrics.score_transition_matrix(raw.clean_sessions))
+
+
+# ------------------------------------------------------------------ models
+
+
+def dropout_risk_model_job(spark, raw_dir):
+    from cohortmart.plans import models
+
+    raw = RawTables(spark, raw_dir)
+    return models.dropout_risk_model(raw.users, raw.clean_sessions).select("user_id", "completion_probability")
+
+
+def satisfaction_model_job(spark, raw_dir):
+    from cohortmart.plans import models
+
+    raw = RawTables(spark, raw_dir)
+    return models.satisfaction_model(raw.users, raw.clean_sessions, raw.outcomes())
+
+
+def member_trajectory_clusters_job(spark, raw_dir):
+    from cohortmart.plans import models
+
+    return models.member_trajectory_clusters(RawTables(spark, raw_dir).clean_sessions)
