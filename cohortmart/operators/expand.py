@@ -46,8 +46,10 @@ def expand_weighted(df: DataFrame, weight: str, m: int, copy_col: str = "copy")
         )
     from pyspark.sql import Window
 
-    ordered = counted.withColumn("_row", F.monotonically_increasing_id())
-    w = Window.orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    # Running sums over the (checked small) weight table in a fixed order of
+    # all its columns, so a recomputed task gives the same ranges.
+    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = counted
     starts = ordered.withColumn("_start", F.coalesce(F.sum("_copies").over(w), F.lit(0)))
     starts = starts.withColumn("_end", F.col("_start") + F.col("_copies"))
     total = starts.agg(F.max("_end")).first()[0]

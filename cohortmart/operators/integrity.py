@@ -67,6 +67,24 @@ def check_max_length(df: DataFrame, limits: Mapping[str, int], keys: Sequence[st
 
 def require_empty(violations: DataFrame, message: str) -> None:
     """Raise ``IntegrityError`` if the check found anything."""
-    first = violations.limit(1).collect()
+    require_all_empty([(violations, message)])
+
+
+def require_all_empty(checks: Sequence[tuple[DataFrame, str]]) -> None:
+    """Run several checks as one Spark job; raise on the first violation found.
+
+    Each check's rows are rendered as JSON text and the checks are unioned,
+    so only one row of one check ever reaches the driver.
+    """
+    if not checks:
+        return
+    parts = [
+        v.select(F.lit(message).alias("check"), F.to_json(F.struct(*[F.col(c) for c in v.columns])).alias("row"))
+        for v, message in checks
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    first = union.limit(1).collect()
     if first:
-        raise IntegrityError(f"{message}: {first[0].asDict()}")
+        raise IntegrityError(f"{first[0]['check']}: {first[0]['row']}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortmart.operators.integrity import IntegrityError, check_unique, require_empty
 
 # Lookups up to this many rows are broadcast to the tasks of the big side.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 200_000
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

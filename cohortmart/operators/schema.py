@@ -20,6 +20,7 @@ from cohortmart.operators.integrity import (
     check_foreign_key,
     check_primary_key,
     check_unique,
+    require_all_empty,
     require_empty,
 )
 
@@ -142,17 +143,19 @@ def add_foreign_key(
 
 
 def validate(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] | None = None) -> None:
-    """Enforce the declared keys and references of ``spec`` on ``df``."""
+    """Enforce the declared keys and references of ``spec`` on ``df`` (one Spark job)."""
+    checks = []
     if spec.primary_key:
-        require_empty(check_primary_key(df, spec.primary_key), f"{spec.name}: primary key")
+        checks.append((check_primary_key(df, spec.primary_key), f"{spec.name}: primary key"))
     for cols in spec.unique:
-        require_empty(check_unique(df, cols), f"{spec.name}: unique {cols}")
+        checks.append((check_unique(df, cols), f"{spec.name}: unique {cols}"))
     for fk in spec.foreign_keys:
         if parents and fk.parent in parents:
-            require_empty(
+            checks.append((
                 check_foreign_key(df, parents[fk.parent], dict(zip(fk.columns, fk.parent_columns))),
                 f"{spec.name}: {fk.name}",
-            )
+            ))
+    require_all_empty(checks)
 
 
 def write_table(

@@ -19,6 +19,7 @@ from cohortmart.operators.integrity import (
     check_foreign_key,
     check_primary_key,
     check_unique,
+    require_all_empty,
     require_empty,
 )
 from cohortmart.plans import calendar as cal
@@ -106,9 +107,11 @@ def ingest_members_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     loaded = raw.users_loaded
     users = _write(loaded.table, f"{out}/dim_users")
     _write(loaded.rejects, f"{out}/dim_users_rejects")
-    require_empty(check_primary_key(users, ["user_id"]), "dim_users.user_id")
-    for col, parent in (("life_stage_id", raw.life_stages), ("condition_id", raw.care_conditions), ("location_id", raw.city_locations)):
-        require_empty(check_foreign_key(users, parent, {col: col}), f"dim_users.{col}")
+    refs = (("life_stage_id", raw.life_stages), ("condition_id", raw.care_conditions), ("location_id", raw.city_locations))
+    require_all_empty(
+        [(check_primary_key(users, ["user_id"]), "dim_users.user_id")]
+        + [(check_foreign_key(users, parent, {col: col}), f"dim_users.{col}") for col, parent in refs]
+    )
     return users
 
 
@@ -119,10 +122,12 @@ def ingest_sessions_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     # Staged once: the key assignment reads it twice (quantiles, then numbering).
     clean = _write(raw.clean_sessions, f"{out}/staged_sessions")
     fact = ingest.with_session_keys(clean)
-    require_empty(check_unique(fact, ["user_id", "session_number"]), "fact_sessions (user_id, session_number)")
-    require_empty(check_foreign_key(fact, raw.members, {"user_id": "user_id"}), "fact_sessions.user_id")
     days = cal.extend_calendar(cal.build_calendar(spark))
-    require_empty(check_foreign_key(fact, days, {"date_id": "date_id"}), "fact_sessions.date_id")
+    require_all_empty([
+        (check_unique(clean, ["user_id", "session_number"]), "fact_sessions (user_id, session_number)"),
+        (check_foreign_key(clean, raw.members, {"user_id": "user_id"}), "fact_sessions.user_id"),
+        (check_foreign_key(clean, days, {"date_id": "date_id"}), "fact_sessions.date_id"),
+    ])
     stored = _write(fact, f"{out}/fact_sessions")
     require_empty(check_primary_key(stored, ["session_id"]), "fact_sessions.session_id")
     _write(ingest.rejected_sessions(raw.sessions, raw.members, clean), f"{out}/fact_sessions_rejects")
@@ -202,10 +207,12 @@ def build_outcomes_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     out = new_run_dir(spark, "build_outcomes")
     staged = _write(raw.clean_sessions, f"{out}/staged_sessions")
     table = _write(outcomes.build_outcomes(staged, raw.clean_surveys), f"{out}/fact_program_outcomes")
-    require_empty(check_unique(table, ["user_id"]), "fact_program_outcomes.user_id")
-    require_empty(check_foreign_key(table, raw.members, {"user_id": "user_id"}), "fact_program_outcomes.user_id")
     days = cal.extend_calendar(cal.build_calendar(spark))
-    require_empty(check_foreign_key(table, days, {"program_end_date": "date_id"}), "fact_program_outcomes.program_end_date")
+    require_all_empty([
+        (check_unique(table, ["user_id"]), "fact_program_outcomes.user_id"),
+        (check_foreign_key(table, raw.members, {"user_id": "user_id"}), "fact_program_outcomes.user_id"),
+        (check_foreign_key(table, days, {"program_end_date": "date_id"}), "fact_program_outcomes.program_end_date"),
+    ])
     return table
 
 
