@@ -644,3 +644,9 @@ def member_trajectory_clusters_job(spark, raw_dir):
     from cohortmart.plans import models
 
     return models.member_trajectory_clusters(RawTables(spark, raw_dir).clean_sessions)
+
+
+def programme_kpis_job(spark, raw_dir):
+    """Headline figures of the loaded programme in one row."""
+    raw = RawTables(spark, raw_dir)
+    return metrics.programme_kpis(raw.users, raw.clean_sessions, raw.outcomes())

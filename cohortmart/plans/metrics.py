@@ -405,3 +405,32 @@ def late_arrival_report(sessions: DataFrame) -> DataFrame:
         F.count_if(F.col("lag_days") < 0).alias("early"),
         F.max("lag_days").cast("int").alias("max_lag_days"),
     )
+
+
+def programme_kpis(users: DataFrame, sessions: DataFrame, outcomes: DataFrame, k: int = 9, t: int = 5) -> DataFrame:
+    """One row with the programme's headline figures.
+
+    Users, sessions, completers, outcomes, and the shares of all users who
+    completed, who first reported relief by session ``k``, and whose last
+    session scored at least ``t``; plus the mean satisfaction of outcomes.
+    """
+    s = users_with_summary(users, sessions, []).join(
+        outcomes.select("user_id", F.col("satisfaction_score").cast("double").alias("_sat"), F.lit(1).alias("_has_outcome")),
+        "user_id", "left",
+    )
+    agg = s.agg(
+        F.count(F.lit(1)).alias("users"),
+        F.coalesce(F.sum("sessions"), F.lit(0)).cast("bigint").alias("sessions"),
+        F.count_if(F.col("completed")).alias("completers"),
+        F.count("_has_outcome").alias("outcomes"),
+        F.count_if(F.col("first_relief_session") <= k).alias("_relieved"),
+        F.count_if(F.col("last_score") >= t).alias("_scored"),
+        F.avg("_sat").alias("mean_satisfaction"),
+    )
+    return agg.select(
+        "users", "sessions", "completers", "outcomes",
+        _share("completers", "users").alias("completion_rate"),
+        _share("_relieved", "users").alias("relief_by_session_rate"),
+        _share("_scored", "users").alias("final_score_rate"),
+        "mean_satisfaction",
+    )

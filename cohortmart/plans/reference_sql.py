@@ -280,6 +280,14 @@ SELECT lower({_strip('source')}) AS source, count(*) AS records,
   max(date_diff('day', session_date, recorded_at::DATE))::INT AS max_lag_days
 FROM therapy_sessions WHERE session_date IS NOT NULL GROUP BY 1"""
 
+PROGRAMME_KPIS_SQL = _ALL + """
+SELECT count(*) AS users, coalesce(sum(n_sessions), 0) AS sessions, count(*) FILTER (WHERE completed) AS completers,
+  count(o.user_id) AS outcomes, (count(*) FILTER (WHERE completed))::DOUBLE / count(*) AS completion_rate,
+  (count(*) FILTER (WHERE first_relief <= 9))::DOUBLE / count(*) AS relief_by_session_rate,
+  (count(*) FILTER (WHERE last_score >= 5))::DOUBLE / count(*) AS final_score_rate,
+  avg(o.satisfaction_score::DOUBLE) AS mean_satisfaction
+FROM user_summary u LEFT JOIN outcomes o USING (user_id)"""
+
 # ---------------------------------------------------------------- feed quality
 
 DEDUPE_REPORT_SQL = """
@@ -466,6 +474,7 @@ REFERENCE_SQL = {
     "life_stage_outcomes": LIFE_STAGE_OUTCOMES_SQL,
     "session_calendar_enrichment": SESSION_CALENDAR_ENRICHMENT_SQL,
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "programme_kpis": PROGRAMME_KPIS_SQL,
     "dedupe_report": DEDUPE_REPORT_SQL,
     "quarantine_summary": QUARANTINE_SUMMARY_SQL,
     "check_session_primary_key": CHECK_SESSION_PRIMARY_KEY_SQL,

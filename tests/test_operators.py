@@ -119,3 +119,23 @@ def test_schema_changes(spark):
 
 def test_truncate_closure():
     assert referencing_closure(FINAL_SPECS, ["dim_users"]) == ["dim_users", "fact_sessions", "fact_program_outcomes"]
+
+
+def test_checked_writes_keep_old_data_on_failure(spark):
+    import uuid
+
+    from cohortmart.operators.schema import ForeignKey, append_rows, create_table, write_table
+    from cohortmart.session import shared_dir
+
+    spec = TableSpec("t", (ColumnSpec("id", "bigint"), ColumnSpec("name", "string", 5)), primary_key=("id",))
+    path = f"{shared_dir(spark)}/test-table-{uuid.uuid4().hex}"
+    assert create_table(spark, spec, path).count() == 0
+    with pytest.raises(Exception):
+        create_table(spark, spec, path)
+    append_rows(spark.createDataFrame([(1, "a")], "id long, name string"), spec, path)
+    with pytest.raises(IntegrityError):
+        append_rows(spark.createDataFrame([(1, "b")], "id long, name string"), spec, path)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "a")]
+    child = TableSpec("c", (ColumnSpec("id", "bigint"),), foreign_keys=(ForeignKey("c_t", ("id",), "t", ("id",)),))
+    with pytest.raises(IntegrityError):
+        write_table(spark.createDataFrame([(2,)], "id long"), child, path + "-child", parents={"t": spark.read.parquet(path)})
