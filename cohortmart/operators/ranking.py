@@ -62,14 +62,19 @@ def rank_by_uniform(
     return _number_buckets(bucketed, [u, *tie_cols], out, start)
 
 
-def _range_bucket(c: Column, bounds: list, lo: int, hi: int) -> Column:
-    """Bucket index in lo..hi for ``c`` by binary search over literal ``bounds``."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(c < F.lit(bounds[mid - 1]), _range_bucket(c, bounds, lo, mid - 1)).otherwise(
-        _range_bucket(c, bounds, mid, hi)
-    )
+def _range_buckets(df: DataFrame, lead: str, bounds: list) -> DataFrame:
+    """Add the range bucket of ``lead`` (a binary search over ``bounds`` in the JVM).
+
+    The key is compared as a double; the cast is monotone, so buckets stay
+    in key order even where large ids round to the same double.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf"), *sorted({float(b) for b in bounds}), float("inf")]
+    keyed = df.withColumn("_lead_value", F.col(lead).cast("double"))
+    bucketizer = Bucketizer(splits=splits, inputCol="_lead_value", outputCol="_bucket_value", handleInvalid="keep")
+    out = bucketizer.transform(keyed)
+    return out.withColumn(_BUCKET, F.col("_bucket_value").cast("int")).drop("_lead_value", "_bucket_value")
 
 
 def assign_dense_keys(
@@ -89,12 +94,9 @@ def assign_dense_keys(
     b = buckets or default_buckets(df)
     lead = order_cols[0]
     probs = [i / b for i in range(1, b)]
-    bounds = sorted(set(df.approxQuantile(lead, probs, relative_error))) if b > 1 else []
-    if bounds:
-        bucket = _range_bucket(F.col(lead), bounds, 0, len(bounds))
-    else:
-        bucket = F.lit(0)
-    return _number_buckets(df.withColumn(_BUCKET, bucket.cast("int")), order_cols, out, start)
+    bounds = df.approxQuantile(lead, probs, relative_error) if b > 1 else []
+    bucketed = _range_buckets(df, lead, bounds) if bounds else df.withColumn(_BUCKET, F.lit(0))
+    return _number_buckets(bucketed, order_cols, out, start)
 
 
 def assign_quota(

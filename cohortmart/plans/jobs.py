@@ -240,14 +240,31 @@ def limit_outcomes_quota_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def add_end_date_foreign_key_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Outcomes whose end date has no calendar day; the reference is declared only if none."""
+    """Outcomes whose end date has no calendar day; the reference is recorded only if there are none.
+
+    The outcomes and the extended calendar are written first. When no
+    outcome violates the reference, its declaration is written to the
+    run's ``constraints`` table; the violations (possibly none) are returned.
+    """
+    from cohortmart.operators.integrity import IntegrityError
+    from cohortmart.operators.schema import add_foreign_key
+
     raw = RawTables(spark, raw_dir)
-    days = cal.extend_calendar(cal.build_calendar(spark))
-    table = raw.outcomes()
+    out = new_run_dir(spark, "add_end_date_foreign_key")
+    days = _write(cal.extend_calendar(cal.build_calendar(spark)), f"{out}/dim_date")
+    table = _write(raw.outcomes(), f"{out}/fact_program_outcomes")
     bad = table.where(F.col("program_end_date").isNotNull()).join(
         days.select(F.col("date_id").alias("program_end_date")), "program_end_date", "left_anti"
+    ).select("outcome_id", "user_id", "program_end_date")
+    try:
+        spec = add_foreign_key(table, specs.FACT_OUTCOMES_INITIAL, specs.END_DATE_FK, days)
+    except IntegrityError:
+        return bad
+    declared = [(spec.name, fk.name, ",".join(fk.columns), fk.parent, ",".join(fk.parent_columns)) for fk in spec.foreign_keys]
+    spark.createDataFrame(declared, "table_name string, constraint_name string, columns string, parent string, parent_columns string").write.parquet(
+        f"{out}/constraints"
     )
-    return bad.select("outcome_id", "user_id", "program_end_date")
+    return bad
 
 
 # ------------------------------------------------------------------ reports
