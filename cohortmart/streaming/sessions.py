@@ -1,6 +1,6 @@
 """Keeping the session fact current from arriving records.
 
-Two drivers share ``SessionFactStore``: a Structured Streaming query over
+Two entry points share ``SessionFactStore``: a Structured Streaming query over
 a landing folder (each micro-batch is one merge, the checkpoint remembers
 which files were read), and a daily batch loop that records each processed
 day so a restarted run skips it.
