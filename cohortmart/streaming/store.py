@@ -7,10 +7,14 @@ were not loaded. ``_progress`` is an append-only log of finished versions
 with a tag (a micro-batch id or a day); the current state is the version
 with the highest number in the log.
 
-A merge touches only the (member, session number) keys its records affect,
-so its cost follows the batch, not the table. Writing a version is
-idempotent: a replayed batch overwrites its own folder and logs the same
-version again, so a restart never applies a record twice.
+A merge recomputes the fact only for the (member, session number) keys its
+records affect; the other fact rows are carried over unchanged, keeping
+their keys. Plain Parquet has no in-place MERGE, so each version still
+rewrites the records and fact tables: the write grows with the state, and
+batches should be sized (a day, a few minutes of a busy stream) so the
+rewrite is amortised. Writing a version is idempotent: a replayed batch
+overwrites its own folder and logs the same version again, so a restart
+never applies a record twice.
 """
 
 from __future__ import annotations
