@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortmart.functions.draws import draw_uniform
 from cohortmart.plans.ingest import PROGRAMME_LENGTH
+from cohortmart.session import ensure_checkpoint_dir
 
 EARLY_SESSIONS = 4
 TRAIN_SHARE = 0.8
@@ -47,6 +48,16 @@ def _holdout(df: DataFrame) -> DataFrame:
     return df.withColumn("in_training", draw_uniform(["user_id"], "split") < TRAIN_SHARE)
 
 
+def _staged(df: DataFrame) -> DataFrame:
+    """Checkpoint the per-member feature table to the shared folder.
+
+    Fitting reads it several times (encoder, scaler, optimiser passes,
+    scoring); the checkpoint computes the features once and cuts lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _encoded(numeric: list[str]) -> list:
     enc = OneHotEncoder(inputCols=["stage_code", "condition_code"], outputCols=["stage_vec", "condition_vec"], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=numeric + ["stage_vec", "condition_vec"], outputCol="raw_features")
@@ -78,7 +89,7 @@ def dropout_risk_model(users: DataFrame, sessions: DataFrame, length: int = PROG
     """
     early = early_session_features(sessions)
     label = sessions.groupBy("user_id").agg(F.max((F.col("session_number") == length).cast("double")).alias("label"))
-    data = _holdout(early.join(profile_features(users), "user_id").join(label, "user_id"))
+    data = _staged(_holdout(early.join(profile_features(users), "user_id").join(label, "user_id")))
     numeric = [c for c in early.columns if c != "user_id"] + ["age_f", "age_missing", "married_f", "children_f", "hometown_f"]
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
     model = Pipeline(stages=_encoded(numeric) + [lr]).fit(data.where(F.col("in_training")))
@@ -132,12 +143,12 @@ def satisfaction_model(users: DataFrame, sessions: DataFrame, outcomes: DataFram
     satisfaction_score (as known, maybe NULL), predicted_satisfaction, in_training.
     """
     feats = programme_features(sessions)
-    data = _holdout(
+    data = _staged(_holdout(
         outcomes.select("user_id", "satisfaction_score")
         .join(feats, "user_id")
         .join(profile_features(users), "user_id")
         .withColumn("label", F.col("satisfaction_score").cast("double"))
-    )
+    ))
     numeric = [c for c in feats.columns if c != "user_id"] + ["age_f", "age_missing", "married_f", "children_f", "hometown_f"]
     ridge = LinearRegression(featuresCol="features", labelCol="label", regParam=0.5, elasticNetParam=0.0)
     train = data.where(F.col("in_training") & F.col("label").isNotNull())
@@ -178,7 +189,7 @@ def member_trajectory_clusters(sessions: DataFrame, k: int = 4, length: int = PR
 
     Output: user_id, cluster, sessions, and the distance to the cluster centre.
     """
-    vecs = trajectory_vectors(sessions, length)
+    vecs = _staged(trajectory_vectors(sessions, length))
     inputs = [f"s{i}" for i in range(1, length + 1)] + [f"r{i}" for i in range(1, length + 1)]
     assemble = VectorAssembler(inputCols=inputs, outputCol="raw_features")
     scale = StandardScaler(inputCol="raw_features", outputCol="features")
