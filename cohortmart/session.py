@@ -41,3 +41,32 @@ def warehouse_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run of a job."""
     return f"{warehouse_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+MB = 1024 * 1024
+
+
+def recommended_settings(input_bytes: int, partition_bytes: int = 256 * MB) -> dict[str, str]:
+    """Spark settings sized for jobs reading about ``input_bytes`` of raw Parquet.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes``
+    before adaptive execution coalesces small ones; adaptive skew handling
+    splits a join partition that one hot key makes large; files are split
+    into scan tasks of the same size.
+    """
+    partitions = max(200, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * MB),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on ``spark``."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
