@@ -31,8 +31,9 @@ def expand_weighted(df: DataFrame, weight: str, m: int, copy_col: str = "copy")
 
     A small weight table expanded into very many rows would leave all the
     work to the few tasks that hold it. Instead the pool is a distributed
-    ``range`` over all copies, and each pool index finds its source row by
-    a lookup in the broadcast running sums of the copy counts.
+    ``range`` over all copies. Each pool index finds its source row by a
+    binary search (in the JVM) over the running sums of the copy counts,
+    and then meets that row in a broadcast hash join on the row number.
     """
     counted = df.withColumn("_copies", (F.col(weight).cast("bigint") * F.lit(m)))
     counted = counted.where(F.col("_copies") >= 1)
@@ -44,23 +45,29 @@ def expand_weighted(df: DataFrame, weight: str, m: int, copy_col: str = "copy")
         return counted.select(
             *df.columns, F.explode(_guarded_steps(F.col("_copies"))).alias(copy_col)
         )
+    from pyspark.ml.feature import Bucketizer
     from pyspark.sql import Window
 
     # Running sums over the (checked small) weight table in a fixed order of
     # all its columns, so a recomputed task gives the same ranges.
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).rowsBetween(Window.unboundedPreceding, -1)
-    ordered = counted
-    starts = ordered.withColumn("_start", F.coalesce(F.sum("_copies").over(w), F.lit(0)))
-    starts = starts.withColumn("_end", F.col("_start") + F.col("_copies"))
-    total = starts.agg(F.max("_end")).first()[0]
+    order = [F.col(c).asc_nulls_first() for c in df.columns]
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counted.withColumn("_start", F.coalesce(F.sum("_copies").over(before), F.lit(0)))
+    starts = starts.withColumn("_row", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
+    starts = starts.cache()
+    # At most SMALL_WEIGHT_ROWS range starts reach the driver (checked above);
+    # every copy has count >= 1, so the starts rise strictly.
+    bounds = [r[0] for r in starts.select("_start").orderBy("_start").collect()]
+    total = starts.agg(F.sum("_copies")).first()[0]
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    pool = spark.range(0, total, numPartitions=parts)
+    pool = spark.range(0, total, numPartitions=parts).withColumn("_id", F.col("id").cast("double"))
+    splits = [float(b) for b in bounds] + [float(total), float("inf")]
+    located = Bucketizer(splits=splits, inputCol="_id", outputCol="_bucket").transform(pool)
+    located = located.select("id", F.col("_bucket").cast("int").alias("_row"))
     # The broadcast side has at most SMALL_WEIGHT_ROWS rows (checked above).
-    joined = pool.join(
-        F.broadcast(starts),
-        (pool["id"] >= starts["_start"]) & (pool["id"] < starts["_end"]),
-    )
-    return joined.select(
+    joined = located.join(F.broadcast(starts), "_row")
+    out = joined.select(
         *[starts[c] for c in df.columns],
-        (pool["id"] - starts["_start"] + 1).cast("int").alias(copy_col),
+        (F.col("id") - F.col("_start") + 1).cast("int").alias(copy_col),
     )
+    return out

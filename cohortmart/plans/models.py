@@ -103,21 +103,28 @@ def dropout_risk_model(users: DataFrame, sessions: DataFrame, length: int = PROG
 
 
 def holdout_log_loss(scored: DataFrame) -> DataFrame:
-    """Held-out log loss of the model and of always predicting the training completion share."""
+    """Held-out log loss of the model and of always predicting the training completion share.
+
+    One pass: the constant prediction's loss needs only the training share
+    and the held-out share, so both are aggregated next to the model loss.
+    """
     eps = 1e-15
-    base = scored.where(F.col("in_training")).agg(F.avg("label").alias("base"))
-    # ``base`` is a single row.
-    held = scored.where(~F.col("in_training")).join(F.broadcast(base), F.lit(True))
-
-    def loss(p):
-        q = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
-        return -(F.col("label") * F.log(q) + (1 - F.col("label")) * F.log(1 - q))
-
-    return held.agg(
-        F.avg(loss(F.col("completion_probability"))).alias("model_log_loss"),
-        F.avg(loss(F.col("base"))).alias("baseline_log_loss"),
-        F.count(F.lit(1)).alias("held_out"),
+
+    def clipped(p):
+        return F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
+
+    q = clipped(F.col("completion_probability"))
+    held = ~F.col("in_training")
+    model_loss = -(F.col("label") * F.log(q) + (1 - F.col("label")) * F.log(1 - q))
+    sums = scored.agg(
+        F.avg(F.when(held, model_loss)).alias("model_log_loss"),
+        F.avg(F.when(~held, F.col("label"))).alias("_base"),
+        F.avg(F.when(held, F.col("label"))).alias("_held_share"),
+        F.count(F.when(held, F.lit(1))).alias("held_out"),
     )
+    base = clipped(F.col("_base"))
+    baseline = -(F.col("_held_share") * F.log(base) + (1 - F.col("_held_share")) * F.log(1 - base))
+    return sums.select("model_log_loss", baseline.alias("baseline_log_loss"), "held_out")
 
 
 def programme_features(sessions: DataFrame, length: int = PROGRAMME_LENGTH) -> DataFrame:

@@ -67,6 +67,22 @@ def test_expand_weighted_and_replicate(spark):
     assert replicate_rows(df, 25).count() == 100
 
 
+def test_expand_weighted_lookup_equals_explode(spark, monkeypatch):
+    from cohortmart.operators import expand
+
+    df = spark.createDataFrame(
+        [("a", 2), ("b", None), ("c", 0), ("a", 2), ("d", 7), (None, 1), ("e", -3)], "city string, w int"
+    )
+    def rows(out):
+        return sorted((tuple(r) for r in out.collect()), key=lambda r: (r[0] is None, r[0] or "", r[1], r[2]))
+
+    looked_up = rows(expand.expand_weighted(df, "w", 4))
+    monkeypatch.setattr(expand, "SMALL_WEIGHT_ROWS", 0)
+    exploded = rows(expand.expand_weighted(df, "w", 4))
+    assert looked_up == exploded
+    assert len(looked_up) == 4 * (2 + 2 + 7 + 1)
+
+
 def test_latest_and_earliest_per_key(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 3, "c"), (1, 2, "b"), (2, 5, "x"), (2, 5, "x")], "k int, t int, v string")
     assert sorted(tuple(r) for r in latest_per_key(df, ["k"], ["t"]).collect()) == [(1, 3, "c"), (2, 5, "x")]
