@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmart.functions.dates import utc_date
-from cohortmart.functions.scalar import strip_or_null
+from cohortmart.functions.scalar import strip_or_null, strip_space
 from cohortmart.operators.dedupe import earliest_per_key, latest_per_key
 from cohortmart.operators.ranking import assign_dense_keys
 
@@ -265,6 +265,58 @@ def dedupe_report(sessions: DataFrame) -> DataFrame:
     )
 
 
+def session_source_quality(sessions: DataFrame, members: DataFrame) -> DataFrame:
+    """Per source channel: how clean its session feed is.
+
+    - records: raw rows;
+    - redelivered: rows beyond the first of each identical (session_id, recorded_at) pair;
+    - corrected: distinct pairs recorded after the first record of their session_id;
+    - latest_records / rejected: latest records per session_id, and those not loaded
+      (a tie on ``recorded_at`` goes to the greatest channel name);
+    - late: rows recorded more than a day after the session day;
+    - rejected_share and late_share of latest records and of rows.
+
+    Every count is an aggregation over rows pre-combined per task; the two
+    joins meet one row per session id, so a channel or id that holds a large
+    share of the feed never lands whole in one task.
+    """
+    rows = sessions.select(
+        "session_id", "recorded_at", "session_date",
+        F.lower(strip_space(F.col("source"))).alias("source"),
+    )
+    pairs = rows.groupBy("source", "session_id", "recorded_at").agg(F.count(F.lit(1)).alias("copies"))
+    first_at = rows.groupBy("session_id").agg(F.min("recorded_at").alias("_first_at"))
+    corrected = pairs.join(first_at, "session_id").where(F.col("recorded_at") > F.col("_first_at"))
+    latest = latest_per_key(rows, ["session_id"], ["recorded_at", "source"], columns=["session_id", "recorded_at", "source"])
+    loaded = clean_sessions(sessions, members).select(F.col("source_session_id").alias("_loaded_id"))
+    rejected = latest.join(loaded, latest["session_id"].eqNullSafe(loaded["_loaded_id"]), "left_anti")
+    lag = F.datediff(utc_date(F.col("recorded_at")), F.col("session_date"))
+
+    zero = F.lit(0).cast("bigint")
+    parts = [
+        pairs.groupBy("source").agg(
+            F.sum("copies").alias("records"), F.sum(F.col("copies") - 1).alias("redelivered"),
+        ),
+        corrected.groupBy("source").agg(F.count(F.lit(1)).alias("corrected")),
+        latest.groupBy("source").agg(F.count(F.lit(1)).alias("latest_records")),
+        rejected.groupBy("source").agg(F.count(F.lit(1)).alias("rejected")),
+        rows.groupBy("source").agg(F.count_if(lag > 1).alias("late")),
+    ]
+    counts = ["records", "redelivered", "corrected", "latest_records", "rejected", "late"]
+    stacked = None
+    for part in parts:
+        full = part.select("source", *[
+            (F.col(c) if c in part.columns else zero).cast("bigint").alias(c) for c in counts
+        ])
+        stacked = full if stacked is None else stacked.unionByName(full)
+    per_source = stacked.groupBy("source").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
+    return per_source.select(
+        "source", *counts,
+        (F.col("rejected") / F.col("latest_records")).alias("rejected_share"),
+        (F.col("late") / F.col("records")).alias("late_share"),
+    )
+
+
 # ---------------------------------------------------------------- surveys
 
 

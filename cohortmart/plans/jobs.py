@@ -404,6 +404,12 @@ def quarantine_summary_job(spark, raw_dir):
     return ingest.quarantine_summary(raw.sessions, raw.members)
 
 
+def session_source_quality_job(spark, raw_dir):
+    """Per source channel: rows, redeliveries, corrections, rejected and late records."""
+    raw = RawTables(spark, raw_dir)
+    return ingest.session_source_quality(raw.sessions, raw.members)
+
+
 # ------------------------------------------------------------------ checks
 
 

@@ -336,6 +336,32 @@ SELECT reason, count(*) AS records FROM (
   UNION ALL SELECT CASE WHEN rn = 1 THEN 'kept' ELSE 'duplicate_step' END FROM v
 ) GROUP BY reason"""
 
+SESSION_SOURCE_QUALITY_SQL = _with(CLEAN_SESSIONS_CTE) + f""",
+t AS (SELECT *, lower({_strip('source')}) AS src FROM therapy_sessions),
+pair AS (SELECT src, session_id, recorded_at, count(*) AS copies FROM t GROUP BY ALL),
+first_at AS (SELECT session_id, min(recorded_at) AS first_at FROM t GROUP BY session_id),
+latest AS (
+  SELECT src, session_id FROM t
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY recorded_at DESC NULLS LAST, src DESC NULLS LAST) = 1
+),
+a AS (SELECT src, sum(copies) AS records, sum(copies - 1) AS redelivered FROM pair GROUP BY src),
+b AS (SELECT p.src, count(*) AS corrected FROM pair p JOIN first_at f USING (session_id)
+      WHERE p.recorded_at > f.first_at GROUP BY p.src),
+c AS (SELECT src, count(*) AS latest_records,
+        count(*) FILTER (WHERE NOT EXISTS (
+          SELECT 1 FROM sessions s WHERE s.source_session_id IS NOT DISTINCT FROM latest.session_id)) AS rejected
+      FROM latest GROUP BY src),
+d AS (SELECT src, count(*) FILTER (WHERE date_diff('day', session_date, recorded_at::DATE) > 1) AS late FROM t GROUP BY src)
+SELECT a.src AS source, a.records::BIGINT AS records, a.redelivered::BIGINT AS redelivered,
+  coalesce(b.corrected, 0) AS corrected, coalesce(c.latest_records, 0) AS latest_records,
+  coalesce(c.rejected, 0) AS rejected, d.late,
+  coalesce(c.rejected, 0)::DOUBLE / coalesce(c.latest_records, 0) AS rejected_share,
+  d.late::DOUBLE / a.records AS late_share
+FROM a
+LEFT JOIN b ON a.src IS NOT DISTINCT FROM b.src
+LEFT JOIN c ON a.src IS NOT DISTINCT FROM c.src
+LEFT JOIN d ON a.src IS NOT DISTINCT FROM d.src"""
+
 CHECK_SESSION_PRIMARY_KEY_SQL = """
 SELECT session_id, count(*) AS rows FROM therapy_sessions GROUP BY session_id
 HAVING count(*) > 1 OR session_id IS NULL"""
@@ -477,6 +503,7 @@ REFERENCE_SQL = {
     "programme_kpis": PROGRAMME_KPIS_SQL,
     "dedupe_report": DEDUPE_REPORT_SQL,
     "quarantine_summary": QUARANTINE_SUMMARY_SQL,
+    "session_source_quality": SESSION_SOURCE_QUALITY_SQL,
     "check_session_primary_key": CHECK_SESSION_PRIMARY_KEY_SQL,
     "check_session_number_unique": CHECK_SESSION_NUMBER_UNIQUE_SQL,
     "check_session_member_orphans": CHECK_SESSION_MEMBER_ORPHANS_SQL,
