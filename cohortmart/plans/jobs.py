@@ -285,6 +285,12 @@ def relief_by_session_job(spark, raw_dir):
     return metrics.relief_by_session(raw.users, raw.clean_sessions, k=9)
 
 
+def relief_by_session_by_life_stage_job(spark, raw_dir):
+    """Relief by session 9 per life stage and condition, against the stage's share."""
+    raw = RawTables(spark, raw_dir)
+    return metrics.relief_by_session_by_life_stage(raw.users, raw.clean_sessions, k=9)
+
+
 def final_score_rate_job(spark, raw_dir):
     raw = RawTables(spark, raw_dir)
     return metrics.final_score_rate(raw.users, raw.clean_sessions, t=5)

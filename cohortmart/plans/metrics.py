@@ -88,6 +88,25 @@ def relief_by_session(users: DataFrame, sessions: DataFrame, k: int = 9, by: Seq
     return agg.withColumn("rate", _share("relieved", "users"))
 
 
+def relief_by_session_by_life_stage(users: DataFrame, sessions: DataFrame, k: int = 9) -> DataFrame:
+    """Relief by session ``k`` per life stage and condition, next to the life stage's own share.
+
+    ``difference`` is the condition's share minus the share of the whole life
+    stage, so a condition effect that holds within every stage shows the same
+    sign in each. The window runs over the aggregated rows (one per stage and
+    condition), never over members.
+    """
+    by = ["life_stage_id", "condition_id"]
+    per_cell = relief_by_session(users, sessions, k=k, by=by)
+    stage = Window.partitionBy("life_stage_id")
+    stage_rate = F.sum("relieved").over(stage) / F.sum("users").over(stage)
+    return per_cell.select(
+        *by, "users", "relieved", "rate",
+        stage_rate.alias("stage_rate"),
+        (F.col("rate") - stage_rate).alias("difference"),
+    )
+
+
 def final_score_rate(users: DataFrame, sessions: DataFrame, t: int = 5, by: Sequence[str] = ("condition_id",)) -> DataFrame:
     """Per group: all users, those whose highest-numbered session scored at least ``t``, and the share."""
     s = users_with_summary(users, sessions, by)

@@ -167,6 +167,18 @@ RELIEF_BY_SESSION_SQL = _US + """
 SELECT condition_id, count(*) AS users, count(*) FILTER (WHERE first_relief <= 9) AS relieved,
   (count(*) FILTER (WHERE first_relief <= 9))::DOUBLE / count(*) AS rate
 FROM user_summary GROUP BY condition_id"""
+RELIEF_BY_SESSION_BY_LIFE_STAGE_SQL = _US + """,
+cell AS (
+  SELECT life_stage_id, condition_id, count(*) AS users, count(*) FILTER (WHERE first_relief <= 9) AS relieved
+  FROM user_summary GROUP BY life_stage_id, condition_id
+),
+stage AS (
+  SELECT life_stage_id, count(*) FILTER (WHERE first_relief <= 9)::DOUBLE / count(*) AS stage_rate
+  FROM user_summary GROUP BY life_stage_id
+)
+SELECT c.life_stage_id, c.condition_id, c.users, c.relieved, c.relieved::DOUBLE / c.users AS rate,
+  s.stage_rate, c.relieved::DOUBLE / c.users - s.stage_rate AS difference
+FROM cell c JOIN stage s ON c.life_stage_id IS NOT DISTINCT FROM s.life_stage_id"""
 FINAL_SCORE_RATE_SQL = _US + """
 SELECT condition_id, count(*) AS users, count(*) FILTER (WHERE last_score >= 5) AS at_least_t,
   (count(*) FILTER (WHERE last_score >= 5))::DOUBLE / count(*) AS rate
@@ -480,6 +492,7 @@ REFERENCE_SQL = {
     "completion_rate": COMPLETION_RATE_SQL,
     "dropout_curve": DROPOUT_CURVE_SQL,
     "relief_by_session": RELIEF_BY_SESSION_SQL,
+    "relief_by_session_by_life_stage": RELIEF_BY_SESSION_BY_LIFE_STAGE_SQL,
     "final_score_rate": FINAL_SCORE_RATE_SQL,
     "score_trend": SCORE_TREND_SQL,
     "satisfaction_summary": SATISFACTION_SUMMARY_SQL,
