@@ -144,6 +144,12 @@ def ingest_surveys_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return table
 
 
+def member_location_history_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each member version's recorded and city-linked location, flagging link changes."""
+    raw = RawTables(spark, raw_dir)
+    return dimensions.member_location_history(raw.members, raw.city_locations)
+
+
 def member_history_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the member history table (one row per version, with validity)."""
     raw = RawTables(spark, raw_dir)

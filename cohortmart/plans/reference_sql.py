@@ -128,6 +128,25 @@ SELECT u.user_id, coalesce(l.location_id, u.location_id) AS location_id
 FROM users u LEFT JOIN city_locations l
   ON lower(u.city) = lower({_strip('l.city')}) AND lower(u.state) = lower({_strip('l.state')})"""
 
+MEMBER_LOCATION_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT ON (user_id, updated_at) * FROM members),
+linked AS (
+  SELECT v.user_id, v.updated_at AS valid_from,
+    lead(v.updated_at) OVER (PARTITION BY v.user_id ORDER BY v.updated_at) AS valid_to,
+    lead(v.updated_at) OVER (PARTITION BY v.user_id ORDER BY v.updated_at) IS NULL AS is_current,
+    v.city, v.state, v.location_id AS recorded_location_id,
+    coalesce(l.location_id, v.location_id) AS linked_location_id
+  FROM v LEFT JOIN city_locations l
+    ON lower({STRIP_V_CITY}) = lower({STRIP_L_CITY}) AND lower({STRIP_V_STATE}) = lower({STRIP_L_STATE})
+)
+SELECT *, coalesce(linked_location_id IS DISTINCT FROM
+    lag(linked_location_id) OVER (PARTITION BY user_id ORDER BY valid_from), false)
+  AND row_number() OVER (PARTITION BY user_id ORDER BY valid_from) > 1 AS location_changed
+FROM linked""".format(
+    STRIP_V_CITY=_strip("v.city"), STRIP_L_CITY=_strip("l.city"),
+    STRIP_V_STATE=_strip("v.state"), STRIP_L_STATE=_strip("l.state"),
+)
+
 CALENDAR_SQL = """
 SELECT d::DATE AS date_id, year(d)::INT AS year, quarter(d)::INT AS quarter, month(d)::INT AS month,
   rpad(strftime(d, '%B'), 9, ' ') AS month_name, weekofyear(d)::INT AS week,
@@ -483,6 +502,7 @@ REFERENCE_SQL = {
     "load_conditions": LOAD_CONDITIONS_SQL,
     "load_locations": LOAD_LOCATIONS_SQL,
     "backfill_user_locations": BACKFILL_USER_LOCATIONS_SQL,
+    "member_location_history": MEMBER_LOCATION_HISTORY_SQL,
     "build_calendar": BUILD_CALENDAR_SQL,
     "extend_calendar": EXTEND_CALENDAR_SQL,
     "build_outcomes": BUILD_OUTCOMES_SQL,
