@@ -280,27 +280,29 @@ def session_source_quality(sessions: DataFrame, members: DataFrame) -> DataFrame
     joins meet one row per session id, so a channel or id that holds a large
     share of the feed never lands whole in one task.
     """
+    lag = F.datediff(utc_date(F.col("recorded_at")), F.col("session_date"))
     rows = sessions.select(
-        "session_id", "recorded_at", "session_date",
-        F.lower(strip_space(F.col("source"))).alias("source"),
+        "session_id", "recorded_at", F.lower(strip_space(F.col("source"))).alias("source"), lag.alias("_lag"),
+    )
+    # One pre-aggregated pass; every other step reads these (much fewer) pairs.
+    pairs = rows.groupBy("source", "session_id", "recorded_at").agg(
+        F.count(F.lit(1)).alias("copies"), F.count_if(F.col("_lag") > 1).alias("late"),
     )
-    pairs = rows.groupBy("source", "session_id", "recorded_at").agg(F.count(F.lit(1)).alias("copies"))
-    first_at = rows.groupBy("session_id").agg(F.min("recorded_at").alias("_first_at"))
+    first_at = pairs.groupBy("session_id").agg(F.min("recorded_at").alias("_first_at"))
     corrected = pairs.join(first_at, "session_id").where(F.col("recorded_at") > F.col("_first_at"))
-    latest = latest_per_key(rows, ["session_id"], ["recorded_at", "source"], columns=["session_id", "recorded_at", "source"])
+    latest = latest_per_key(pairs, ["session_id"], ["recorded_at", "source"], columns=["session_id", "recorded_at", "source"])
     loaded = clean_sessions(sessions, members).select(F.col("source_session_id").alias("_loaded_id"))
     rejected = latest.join(loaded, latest["session_id"].eqNullSafe(loaded["_loaded_id"]), "left_anti")
-    lag = F.datediff(utc_date(F.col("recorded_at")), F.col("session_date"))
 
     zero = F.lit(0).cast("bigint")
     parts = [
         pairs.groupBy("source").agg(
             F.sum("copies").alias("records"), F.sum(F.col("copies") - 1).alias("redelivered"),
+            F.sum("late").alias("late"),
         ),
         corrected.groupBy("source").agg(F.count(F.lit(1)).alias("corrected")),
         latest.groupBy("source").agg(F.count(F.lit(1)).alias("latest_records")),
         rejected.groupBy("source").agg(F.count(F.lit(1)).alias("rejected")),
-        rows.groupBy("source").agg(F.count_if(lag > 1).alias("late")),
     ]
     counts = ["records", "redelivered", "corrected", "latest_records", "rejected", "late"]
     stacked = None
