@@ -17,12 +17,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmart.functions.dates import utc_date
 from cohortmart.functions.scalar import strip_or_null, strip_space
 from cohortmart.operators.dedupe import earliest_per_key, latest_per_key
+from cohortmart.operators.neighbours import shift_within_key
 from cohortmart.operators.ranking import assign_dense_keys
 
 # Validity rules of the warehouse.
@@ -107,12 +108,13 @@ def ingest_members(
 def member_history(members: DataFrame) -> DataFrame:
     """Every distinct version of each member record with its validity interval."""
     versions = members.dropDuplicates(["user_id", "updated_at"])
-    nxt = Window.partitionBy("user_id").orderBy("updated_at")
-    return versions.select(
+    # A member with very many versions is cut into chunks, not one window task.
+    shifted = shift_within_key(versions, ["user_id"], "updated_at", ["updated_at"], "next", prefix="_next_")
+    return shifted.select(
         "user_id",
         F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(nxt).alias("valid_to"),
-        F.lead("updated_at").over(nxt).isNull().alias("is_current"),
+        F.col("_next_updated_at").alias("valid_to"),
+        (~F.col("_next_exists")).alias("is_current"),
         "age", "city", "state", "married", "has_children", "hometown_living",
         "life_stage_id", "condition_id", "location_id",
     )

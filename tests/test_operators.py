@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortmart.functions import draw_uniform
@@ -11,6 +12,7 @@ from cohortmart.operators.integrity import (
     check_unique,
 )
 from cohortmart.operators.lookup import lookup_update
+from cohortmart.operators.neighbours import _chunked, shift_within_key
 from cohortmart.operators.ranking import assign_dense_keys, assign_quota, rank_by_uniform, sample_exact
 from cohortmart.operators.schema import ColumnSpec, TableSpec, add_column, conform_schema, drop_column, fill_defaults
 from cohortmart.plans.specs import FINAL_SPECS
@@ -155,3 +157,23 @@ def test_checked_writes_keep_old_data_on_failure(spark):
     child = TableSpec("c", (ColumnSpec("id", "bigint"),), foreign_keys=(ForeignKey("c_t", ("id",), "t", ("id",)),))
     with pytest.raises(IntegrityError):
         write_table(spark.createDataFrame([(2,)], "id long"), child, path + "-child", parents={"t": spark.read.parquet(path)})
+
+
+def test_shift_within_key_equals_window_lead_and_lag(spark):
+    # One key holds most rows so the range split cuts it into several chunks;
+    # NULL keys, NULL order values and NULL payloads are included.
+    rows = [("hot", t, None if t % 7 == 0 else t * 10) for t in range(3000)]
+    rows += [("a", 1, 5), ("a", 2, None), ("b", 9, 1), (None, 3, 2), (None, None, 4), ("c", None, 8), ("c", 4, 9)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first())
+    for direction, fn in (("next", F.lead), ("previous", F.lag)):
+        got = shift_within_key(df, ["k"], "t", ["v", "t"], direction, prefix="n_")
+        want = df.select(
+            "*", fn("v").over(w).alias("n_v"), fn("t").over(w).alias("n_t"),
+            fn(F.lit(True)).over(w).isNotNull().alias("n_exists"),
+        )
+        cols = ["k", "t", "v", "n_v", "n_t", "n_exists"]
+        assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+        assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+    assert _chunked(df, ["k"], "t").where(F.col("k") == "hot").select("_chunk").distinct().count() > 1
