@@ -109,7 +109,7 @@ def member_history(members: DataFrame) -> DataFrame:
     """Every distinct version of each member record with its validity interval."""
     versions = members.dropDuplicates(["user_id", "updated_at"])
     # A member with very many versions is cut into chunks, not one window task.
-    shifted = shift_within_key(versions, ["user_id"], "updated_at", ["updated_at"], "next", prefix="_next_")
+    shifted = shift_within_key(versions, ["user_id"], "updated_at", next_cols=["updated_at"], next_prefix="_next_")
     return shifted.select(
         "user_id",
         F.col("updated_at").alias("valid_from"),

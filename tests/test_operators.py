@@ -167,13 +167,14 @@ def test_shift_within_key_equals_window_lead_and_lag(spark):
     df = spark.createDataFrame(rows, "k string, t int, v int")
 
     w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first())
-    for direction, fn in (("next", F.lead), ("previous", F.lag)):
-        got = shift_within_key(df, ["k"], "t", ["v", "t"], direction, prefix="n_")
-        want = df.select(
-            "*", fn("v").over(w).alias("n_v"), fn("t").over(w).alias("n_t"),
-            fn(F.lit(True)).over(w).isNotNull().alias("n_exists"),
-        )
-        cols = ["k", "t", "v", "n_v", "n_t", "n_exists"]
-        assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
-        assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+    got = shift_within_key(df, ["k"], "t", next_cols=["v", "t"], previous_cols=["v"], next_prefix="n_", previous_prefix="p_")
+    want = df.select(
+        "*", F.lead("v").over(w).alias("n_v"), F.lead("t").over(w).alias("n_t"),
+        F.lead(F.lit(True)).over(w).isNotNull().alias("n_exists"),
+        F.lag("v").over(w).alias("p_v"), F.lag(F.lit(True)).over(w).isNotNull().alias("p_exists"),
+    )
+    cols = ["k", "t", "v", "n_v", "n_t", "n_exists", "p_v", "p_exists"]
+    assert got.columns == cols
+    assert got.exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(got).count() == 0
     assert _chunked(df, ["k"], "t").where(F.col("k") == "hot").select("_chunk").distinct().count() > 1
