@@ -362,6 +362,12 @@ def top_cities_by_members_job(spark, raw_dir):
     return metrics.top_cities_by_members(raw.users, raw.clean_sessions, n=10)
 
 
+def score_improvement_by_condition_job(spark, raw_dir):
+    """Mean score change and the share improved by two points, per condition and life stage."""
+    raw = RawTables(spark, raw_dir)
+    return metrics.score_improvement_by_condition(raw.users, raw.clean_sessions, points=2)
+
+
 def score_change_job(spark, raw_dir):
     raw = RawTables(spark, raw_dir)
     return metrics.score_change(raw.clean_sessions)

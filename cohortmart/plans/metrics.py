@@ -316,6 +316,21 @@ def score_change(sessions: DataFrame) -> DataFrame:
     )
 
 
+def score_improvement_by_condition(users: DataFrame, sessions: DataFrame, points: int = 2) -> DataFrame:
+    """Per condition and life stage: members with two or more scored sessions, the mean change
+    from first to last score, and the share whose score rose by ``points`` or more.
+
+    Both sides of the join are aggregated on ``user_id`` first, so it meets
+    one row per member on each side.
+    """
+    per_member = score_change(sessions).join(users.select("user_id", "condition_id", "life_stage_id"), "user_id")
+    return per_member.groupBy("condition_id", "life_stage_id").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.avg(F.col("change").cast("double")).alias("mean_change"),
+        (F.count_if(F.col("change") >= points) / F.count(F.lit(1))).alias("improved_share"),
+    )
+
+
 def retention_by_week(sessions: DataFrame) -> DataFrame:
     """Per start-month cohort and week since a user's first session: active and cohort users."""
     w = Window.partitionBy("user_id")

@@ -266,6 +266,14 @@ SELECT user_id, arg_min(pgic_score, session_number) AS first_score, arg_max(pgic
   arg_max(pgic_score, session_number) - arg_min(pgic_score, session_number) AS change,
   arg_max(pgic_score, session_number) > arg_min(pgic_score, session_number) AS improved
 FROM sessions WHERE pgic_score IS NOT NULL GROUP BY user_id HAVING count(*) >= 2"""
+SCORE_IMPROVEMENT_BY_CONDITION_SQL = _with(CLEAN_USERS_CTE, CLEAN_SESSIONS_CTE) + """,
+per_member AS (
+  SELECT user_id, arg_max(pgic_score, session_number) - arg_min(pgic_score, session_number) AS change
+  FROM sessions WHERE pgic_score IS NOT NULL GROUP BY user_id HAVING count(*) >= 2
+)
+SELECT u.condition_id, u.life_stage_id, count(*) AS members, avg(p.change::DOUBLE) AS mean_change,
+  (count(*) FILTER (WHERE p.change >= 2))::DOUBLE / count(*) AS improved_share
+FROM per_member p JOIN users u USING (user_id) GROUP BY u.condition_id, u.life_stage_id"""
 RETENTION_BY_WEEK_SQL = _with(CLEAN_SESSIONS_CTE) + """,
 s AS (SELECT user_id, date_id, min(date_id) OVER (PARTITION BY user_id) AS start FROM sessions),
 w AS (SELECT user_id, date_trunc('month', start)::DATE AS cohort_month,
@@ -526,6 +534,7 @@ REFERENCE_SQL = {
     "member_progress": MEMBER_PROGRESS_SQL,
     "top_cities_by_members": TOP_CITIES_BY_MEMBERS_SQL,
     "score_change": SCORE_CHANGE_SQL,
+    "score_improvement_by_condition": SCORE_IMPROVEMENT_BY_CONDITION_SQL,
     "retention_by_week": RETENTION_BY_WEEK_SQL,
     "survey_response_rate": SURVEY_RESPONSE_RATE_SQL,
     "relief_event_flags": RELIEF_EVENT_FLAGS_SQL,
