@@ -368,6 +368,12 @@ def score_improvement_by_condition_job(spark, raw_dir):
     return metrics.score_improvement_by_condition(raw.users, raw.clean_sessions, points=2)
 
 
+def completer_time_to_finish_job(spark, raw_dir):
+    """Completers per condition with the exact quartiles of their days to finish."""
+    raw = RawTables(spark, raw_dir)
+    return metrics.completer_time_to_finish(raw.users, raw.clean_sessions)
+
+
 def score_change_job(spark, raw_dir):
     raw = RawTables(spark, raw_dir)
     return metrics.score_change(raw.clean_sessions)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmart.functions.dates import is_weekend, week_start
@@ -331,6 +331,43 @@ def score_improvement_by_condition(users: DataFrame, sessions: DataFrame, points
     )
 
 
+def completer_time_to_finish(users: DataFrame, sessions: DataFrame, length: int = PROGRAMME_LENGTH) -> DataFrame:
+    """Per condition: completers and the exact spread of their days to finish.
+
+    Days to finish run from a completer's earliest session date to the
+    programme end date (the latest session date). Quartiles are the smallest
+    day count reached by at least a quarter, half and three quarters of the
+    group's completers. They come from a histogram of (condition, days), so
+    no group's values are ever held together, and the window runs over the
+    histogram, which is bounded by the number of distinct day counts.
+    """
+    done = sessions.groupBy("user_id").agg(
+        F.max("session_number").alias("_last"),
+        F.datediff(F.max("date_id"), F.min("date_id")).alias("days"),
+    ).where(F.col("_last") == length)
+    done = done.join(users.select("user_id", "condition_id"), "user_id")
+    hist = done.groupBy("condition_id", "days").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy("condition_id").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("condition_id")
+    hist = hist.select(
+        "condition_id", "days", "_n",
+        F.sum("_n").over(upto).alias("_cum"), F.sum("_n").over(whole).alias("_all"),
+    )
+
+    def reached(num: int, den: int) -> Column:
+        return F.min(F.when(F.col("_cum") * den >= F.col("_all") * num, F.col("days")))
+
+    return hist.groupBy("condition_id").agg(
+        F.sum("_n").cast("bigint").alias("completers"),
+        F.min("days").alias("min_days"),
+        reached(1, 4).alias("p25_days"),
+        reached(1, 2).alias("median_days"),
+        reached(3, 4).alias("p75_days"),
+        F.max("days").alias("max_days"),
+        (F.sum(F.col("days") * F.col("_n")) / F.sum("_n")).alias("mean_days"),
+    )
+
+
 def retention_by_week(sessions: DataFrame) -> DataFrame:
     """Per start-month cohort and week since a user's first session: active and cohort users."""
     w = Window.partitionBy("user_id")

@@ -274,6 +274,19 @@ per_member AS (
 SELECT u.condition_id, u.life_stage_id, count(*) AS members, avg(p.change::DOUBLE) AS mean_change,
   (count(*) FILTER (WHERE p.change >= 2))::DOUBLE / count(*) AS improved_share
 FROM per_member p JOIN users u USING (user_id) GROUP BY u.condition_id, u.life_stage_id"""
+COMPLETER_TIME_TO_FINISH_SQL = _with(CLEAN_USERS_CTE, CLEAN_SESSIONS_CTE) + """,
+done AS (
+  SELECT user_id, date_diff('day', min(date_id), max(date_id)) AS days
+  FROM sessions GROUP BY user_id HAVING max(session_number) = 16
+),
+ranked AS (
+  SELECT u.condition_id, d.days, cume_dist() OVER (PARTITION BY u.condition_id ORDER BY d.days) AS cd
+  FROM done d JOIN users u USING (user_id)
+)
+SELECT condition_id, count(*) AS completers, min(days) AS min_days,
+  min(days) FILTER (WHERE cd >= 0.25) AS p25_days, min(days) FILTER (WHERE cd >= 0.5) AS median_days,
+  min(days) FILTER (WHERE cd >= 0.75) AS p75_days, max(days) AS max_days, avg(days::DOUBLE) AS mean_days
+FROM ranked GROUP BY condition_id"""
 RETENTION_BY_WEEK_SQL = _with(CLEAN_SESSIONS_CTE) + """,
 s AS (SELECT user_id, date_id, min(date_id) OVER (PARTITION BY user_id) AS start FROM sessions),
 w AS (SELECT user_id, date_trunc('month', start)::DATE AS cohort_month,
@@ -534,6 +547,7 @@ REFERENCE_SQL = {
     "member_progress": MEMBER_PROGRESS_SQL,
     "top_cities_by_members": TOP_CITIES_BY_MEMBERS_SQL,
     "score_change": SCORE_CHANGE_SQL,
+    "completer_time_to_finish": COMPLETER_TIME_TO_FINISH_SQL,
     "score_improvement_by_condition": SCORE_IMPROVEMENT_BY_CONDITION_SQL,
     "retention_by_week": RETENTION_BY_WEEK_SQL,
     "survey_response_rate": SURVEY_RESPONSE_RATE_SQL,
