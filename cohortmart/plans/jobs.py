@@ -384,6 +384,12 @@ def retention_by_week_job(spark, raw_dir):
     return metrics.retention_by_week(raw.clean_sessions)
 
 
+def survey_channel_satisfaction_job(spark, raw_dir):
+    """Surveys, members and mean satisfaction per survey channel and condition."""
+    raw = RawTables(spark, raw_dir)
+    return metrics.survey_channel_satisfaction(raw.users, raw.clean_surveys)
+
+
 def survey_response_rate_job(spark, raw_dir):
     raw = RawTables(spark, raw_dir)
     return metrics.survey_response_rate(raw.users, raw.clean_sessions, raw.clean_surveys)

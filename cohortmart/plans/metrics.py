@@ -398,6 +398,31 @@ def survey_response_rate(users: DataFrame, sessions: DataFrame, surveys: DataFra
     )
 
 
+def survey_channel_satisfaction(users: DataFrame, surveys: DataFrame) -> DataFrame:
+    """Per survey channel and member condition: surveys, members, scored surveys, mean satisfaction.
+
+    Surveys are combined per (channel, member) before the join with the
+    members, so a member who answers very often adds a single row per
+    channel to it.
+    """
+    per_member = surveys.groupBy("channel", "user_id").agg(
+        F.count(F.lit(1)).alias("_surveys"),
+        F.count("satisfaction_score").alias("_scored"),
+        F.sum(F.col("satisfaction_score").cast("double")).alias("_total"),
+    )
+    joined = per_member.join(users.select("user_id", "condition_id"), "user_id")
+    agg = joined.groupBy("channel", "condition_id").agg(
+        F.sum("_surveys").cast("bigint").alias("surveys"),
+        F.count(F.lit(1)).alias("members"),
+        F.sum("_scored").cast("bigint").alias("scored"),
+        F.sum("_total").alias("_total"),
+    )
+    return agg.select(
+        "channel", "condition_id", "surveys", "members", "scored",
+        (F.col("_total") / F.col("scored")).alias("mean_satisfaction"),
+    )
+
+
 def relief_event_flags(sessions: DataFrame) -> DataFrame:
     """Every session with ``first_relief``: true exactly at the user's first reported relief."""
     w = Window.partitionBy("user_id")

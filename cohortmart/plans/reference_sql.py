@@ -294,6 +294,10 @@ w AS (SELECT user_id, date_trunc('month', start)::DATE AS cohort_month,
 SELECT cohort_month, week_index, count(DISTINCT user_id) AS active_users,
   (SELECT count(DISTINCT user_id) FROM w w2 WHERE w2.cohort_month = w.cohort_month) AS cohort_users
 FROM w GROUP BY cohort_month, week_index"""
+SURVEY_CHANNEL_SATISFACTION_SQL = _with(CLEAN_USERS_CTE, CLEAN_SURVEYS_CTE) + """
+SELECT s.channel, u.condition_id, count(*) AS surveys, count(DISTINCT s.user_id) AS members,
+  count(s.satisfaction_score) AS scored, avg(s.satisfaction_score::DOUBLE) AS mean_satisfaction
+FROM surveys s JOIN users u USING (user_id) GROUP BY s.channel, u.condition_id"""
 SURVEY_RESPONSE_RATE_SQL = _ALL + """,
 answered AS (SELECT DISTINCT user_id FROM surveys)
 SELECT condition_id, count(*) FILTER (WHERE completed) AS completers,
@@ -551,6 +555,7 @@ REFERENCE_SQL = {
     "score_improvement_by_condition": SCORE_IMPROVEMENT_BY_CONDITION_SQL,
     "retention_by_week": RETENTION_BY_WEEK_SQL,
     "survey_response_rate": SURVEY_RESPONSE_RATE_SQL,
+    "survey_channel_satisfaction": SURVEY_CHANNEL_SATISFACTION_SQL,
     "relief_event_flags": RELIEF_EVENT_FLAGS_SQL,
     "location_completion": LOCATION_COMPLETION_SQL,
     "life_stage_outcomes": LIFE_STAGE_OUTCOMES_SQL,
