@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortmart.llm import bpe, chat, decontaminate, exact_dedup, language, licences, quality, sharding, simhash
+from cohortmart.llm import bpe, chat, decontaminate, exact_dedup, language, licences, quality, sharding, simhash, training_order
 from cohortmart.sources.tables import scan_table
 
 SHARDS = 16
@@ -42,6 +42,13 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def order_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store all documents as byte tokens in training order and read the sequences back."""
+    order = training_order.write_training_order(scan_table(spark, sf_dir, "documents"), training_order.byte_tokens(F.col("text")))
+    stored = training_order.read_training_order(spark, order)
+    return stored.select("slot", "shard", "sequence", F.length("tokens").cast("long").alias("n_tokens"), F.crc32("tokens").alias("tokens_crc32"))
+
+
 def classify_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document by a language model of the texts that are labelled good."""
     return quality.classify_quality(scan_table(spark, sf_dir, "documents"), good_ids(spark, sf_dir))

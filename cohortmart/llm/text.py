@@ -23,8 +23,13 @@ LOWER_TABLE = bytes.maketrans(_UPPER, _LOWER)
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the n+1 offsets of its rows; null counts as empty."""
-    column = pc.fill_null(column, "") if column.null_count else column
-    column = column.cast(pa.large_string())
+    return binary(column.cast(pa.large_string()))
+
+
+def binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary or string column and the n+1 offsets of its rows; null counts as empty."""
+    column = column.cast(pa.large_binary())
+    column = pc.fill_null(column, b"") if column.null_count else column
     _, offsets, data = column.buffers()
     if len(column) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
