@@ -189,7 +189,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) ->
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
     components = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    by_print = named.join(components, "root").select("fingerprint", "component_id")
+    # Written, so that both sides of the last join are plain shuffles and Spark can split a huge group of copies.
+    by_print = named.join(components, "root").select("fingerprint", "component_id").checkpoint()
     return marked.join(by_print, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
