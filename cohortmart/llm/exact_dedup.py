@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmart.session import ensure_checkpoint_dir
+
 #: A chunk ends at the first "e " or line end after 1,000 characters, and after 8,000 in any case.
 CHUNK = r"(?s).{1000,8000}?(?:e |\n)|.{1,8000}"
 
@@ -39,14 +41,16 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     with the same text stay or go together. Where every doc_id of a group is
     null, keep_id is null and all its rows stay. Other columns are left out.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     seed = verified_seed(texts, "text")
     recipes = texts.select(
         "doc_id",
         F.unhex(F.sha2("text", 256)).alias("digest"),
         F.transform(F.regexp_extract_all("text", F.lit(CHUNK), F.lit(0)), lambda x: _identifier(x, seed)).alias("recipe"),
-    )
-    groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    ).checkpoint()
+    # Written, so that both sides of the join are plain shuffles and Spark can split a huge group.
+    groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).checkpoint()
     return recipes.join(groups, "recipe").select(
         "doc_id",
         "keep_id",
