@@ -24,7 +24,7 @@ from cohortmart.session import new_run_dir
 
 #: Token bytes of a sequence.
 LENGTH = 2048
-SHARD_BYTES = 32 * 1024 * 1024
+SHARD_BYTES = 16 * 1024 * 1024
 #: Ends every document and fills the last sequence; no UTF-8 text holds this byte.
 END = 255
 _ROUNDS = 4
