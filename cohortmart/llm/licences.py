@@ -84,23 +84,25 @@ def scan_licences(
         needed = math.ceil(containment * len(held) - 1e-9)
         rare = sorted(held, key=lambda word: (counts.get(word, 0), word))
         prefixes += [(word, label, held, len(templates[label].split())) for word in rare[: len(held) - needed + 1]]
-    anchors = sorted({x[0] for x in prefixes} | {text.split()[-1] for text in phrases})
+    anchors, longest = sorted({x[0] for x in prefixes}), max((x[3] for x in prefixes), default=1)
+    # The words around each anchor are all that a passage with it can hold, so texts go no further than this.
+    start = lambda i: F.greatest(i - longest + 1, F.lit(0))
+    spots = F.transform(
+        F.filter(F.sequence(F.lit(0), F.size("words")), lambda i: F.get("words", i).isin(anchors)),
+        lambda i: F.struct(
+            F.get("words", i).alias("word"), i.alias("at"), start(i).alias("from"), F.slice("words", start(i) + 1, F.lit(2 * longest - 1)).alias("words")
+        ),
+    )
+    places = F.array_sort(F.concat(*[_places(F.col("words"), text.split(), label) for text, label in phrases.items()]))
     marked = words.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
-        F.when(F.arrays_overlap("words", _strings(anchors)), F.col("words")).alias("words"),
+        places.alias("places"),
+        F.when(F.arrays_overlap("words", _strings(anchors)), spots).alias("spots"),
     ).checkpoint()
 
-    longest = max((x[3] for x in prefixes), default=1)
-    found = marked.where("words is not null").select("row", "words", F.posexplode("words").alias("at", "word"))
-    around = found.where(F.col("word").isin(anchors)).select(
-        "row",
-        "word",
-        "at",
-        F.greatest(F.col("at") - longest + 1, F.lit(0)).alias("from"),
-        F.slice("words", F.greatest(F.col("at") - longest + 1, F.lit(0)) + 1, F.lit(2 * longest - 1)).alias("words"),
-    )
+    around = marked.select("row", F.explode("spots").alias("spot")).select("row", "spot.*")
     index = documents.sparkSession.createDataFrame(prefixes, "word string, label string, held array<string>, length int")
     # Passages that hold the anchor and lie inside the document; a shorter document is one passage.
     low = F.greatest(F.col("at") - F.col("from") - F.col("length") + 1, F.lit(0))
@@ -121,10 +123,9 @@ def scan_licences(
             "label", (-F.col("best.before")).alias("place"), F.col("best.containment").alias("containment")
         ))).alias("matches"))
     )
-    places = F.array_sort(F.concat(*[_places(F.col("words"), text.split(), label) for text, label in phrases.items()]))
     return marked.join(best, "row", "left").select(
         "doc_id",
         "n_words",
-        F.when(F.col("words").isNotNull(), places).otherwise(F.expr("cast(array() as array<struct<place: long, label: string>>)")).alias("places"),
+        "places",
         F.coalesce("matches", F.expr("cast(array() as array<struct<label: string, place: long, containment: double>>)")).alias("matches"),
     )
