@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Weight tables up to this many rows are broadcast for a range lookup.
-SMALL_WEIGHT_ROWS = 100_000
+# Copies that one row makes in one task; a row with more is spread over several.
+CHUNK = 10_000
 
 
 def _guarded_steps(n: Column) -> Column:
@@ -29,45 +29,13 @@ def expand_steps(df: DataFrame, bound: str, cap: int, step_col: str = "step") ->
 def expand_weighted(df: DataFrame, weight: str, m: int, copy_col: str = "copy") -> DataFrame:
     """``weight * m`` numbered copies of every row; none when that is NULL or below 1.
 
-    A small weight table expanded into very many rows would leave all the
-    work to the few tasks that hold it. Instead the pool is a distributed
-    ``range`` over all copies. Each pool index finds its source row by a
-    binary search (in the JVM) over the running sums of the copy counts,
-    and then meets that row in a broadcast hash join on the row number.
+    Every row first becomes one row per chunk of copies. The chunks are
+    spread over all tasks and then expanded, so a small table that grows
+    into very many rows keeps the whole cluster busy.
     """
-    counted = df.withColumn("_copies", (F.col(weight).cast("bigint") * F.lit(m)))
-    counted = counted.where(F.col("_copies") >= 1)
-    spark = df.sparkSession
-    n_rows = counted.count()
-    if n_rows == 0:
-        return counted.drop("_copies").withColumn(copy_col, F.lit(None).cast("int")).limit(0)
-    if n_rows > SMALL_WEIGHT_ROWS:
-        return counted.select(
-            *df.columns, F.explode(_guarded_steps(F.col("_copies"))).alias(copy_col)
-        )
-    from pyspark.ml.feature import Bucketizer
-    from pyspark.sql import Window
-
-    # Running sums over the (checked small) weight table in a fixed order of
-    # all its columns, so a recomputed task gives the same ranges.
-    order = [F.col(c).asc_nulls_first() for c in df.columns]
-    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counted.withColumn("_start", F.coalesce(F.sum("_copies").over(before), F.lit(0)))
-    starts = starts.withColumn("_row", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
-    starts = starts.cache()
-    # At most SMALL_WEIGHT_ROWS range starts reach the driver (checked above);
-    # every copy has count >= 1, so the starts rise strictly.
-    bounds = [r[0] for r in starts.select("_start").orderBy("_start").collect()]
-    total = starts.agg(F.sum("_copies")).first()[0]
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    pool = spark.range(0, total, numPartitions=parts).withColumn("_id", F.col("id").cast("double"))
-    splits = [float(b) for b in bounds] + [float(total), float("inf")]
-    located = Bucketizer(splits=splits, inputCol="_id", outputCol="_bucket").transform(pool)
-    located = located.select("id", F.col("_bucket").cast("int").alias("_row"))
-    # The broadcast side has at most SMALL_WEIGHT_ROWS rows (checked above).
-    joined = located.join(F.broadcast(starts), "_row")
-    out = joined.select(
-        *[starts[c] for c in df.columns],
-        (F.col("id") - F.col("_start") + 1).cast("int").alias(copy_col),
-    )
-    return out
+    copies = F.col("_copies")
+    counted = df.withColumn("_copies", F.col(weight).cast("bigint") * F.lit(m)).where(copies >= 1)
+    chunks = counted.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("bigint"), copies, F.lit(CHUNK).cast("bigint"))))
+    spread = chunks.repartition(*df.columns, "_from")
+    each = F.sequence(F.col("_from"), F.least(copies, F.col("_from") + F.lit(CHUNK - 1)))
+    return spread.select(*df.columns, F.explode(each.cast("array<int>")).alias(copy_col))

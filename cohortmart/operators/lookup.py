@@ -9,15 +9,6 @@ from pyspark.sql import functions as F
 
 from cohortmart.operators.integrity import IntegrityError, check_unique, require_empty
 
-# Lookups up to this many rows are broadcast to the tasks of the big side.
-BROADCAST_ROWS = 200_000
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when a count proves it small; otherwise leave the join to Spark."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def lookup_update(
     df: DataFrame,
     lookup: DataFrame,
@@ -52,7 +43,7 @@ def lookup_update(
     for n in names:
         c = left[f"_l_{n}"] == keyed[f"_k_{n}"]
         cond = c if cond is None else cond & c
-    joined = left.join(maybe_broadcast(keyed), cond, "left")
+    joined = left.join(keyed, cond, "left")
     out = []
     for c in df.columns:
         if c in assign:
@@ -64,4 +55,4 @@ def lookup_update(
     return joined.select(*out)
 
 
-__all__ = ["lookup_update", "maybe_broadcast", "require_empty"]
+__all__ = ["lookup_update", "require_empty"]

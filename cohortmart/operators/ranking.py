@@ -1,10 +1,11 @@
 """Global numbering of rows without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row into one
-task. Instead rows are split into buckets that are monotone in the sort
-order, each bucket is numbered on its own, and a running sum of the bucket
-sizes (one small row per bucket, broadcast) is added. Only the bucket counts
-pass through a single partition.
+task. Instead rows are split into ranges that are monotone in the sort
+order, each range is numbered on its own, and a running sum of the range
+sizes (one small row per range, broadcast) is added. Only these counts pass
+through a single partition. The number of ranges follows the shuffle
+partitions, so a range keeps its size when data and cluster grow.
 """
 
 from __future__ import annotations
@@ -14,31 +15,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortmart.session import ensure_checkpoint_dir
+
 _BUCKET = "_bucket"
 _ROW = "_row_in_bucket"
 _OFFSET = "_bucket_offset"
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Twice the shuffle partition count, within [8, 8192]."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, min(8192, 2 * parts))
+    """Twice the shuffle partition count, at least 8."""
+    return max(8, 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def _asc(cols: Sequence) -> list[Column]:
     return [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in cols]
 
 
-def _number_buckets(df: DataFrame, order_cols: Sequence, out: str, start: int) -> DataFrame:
+def _offsets(df: DataFrame) -> DataFrame:
+    """Per bucket, the number of rows in all buckets before it."""
     counts = df.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET)
-    )
-    in_bucket = Window.partitionBy(_BUCKET).orderBy(*_asc(order_cols))
-    numbered = df.withColumn(_ROW, F.row_number().over(in_bucket))
+    return counts.select(_BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
+
+
+def _number_buckets(df: DataFrame, numbered: DataFrame, out: str, start: int) -> DataFrame:
+    """Add the offsets of ``df``'s buckets to the row numbers in ``numbered``."""
     # One row per bucket: a size bound fixed by the bucket count.
-    joined = numbered.join(F.broadcast(offsets), _BUCKET)
+    joined = numbered.join(F.broadcast(_offsets(df)), _BUCKET)
     return joined.withColumn(
         out, (F.col(_OFFSET) + F.col(_ROW) + F.lit(start - 1)).cast("bigint")
     ).drop(_BUCKET, _ROW, _OFFSET)
@@ -59,44 +62,31 @@ def rank_by_uniform(
     """
     b = buckets or default_buckets(df)
     bucketed = df.withColumn(_BUCKET, F.least(F.floor(F.col(u) * b), F.lit(b - 1)).cast("int"))
-    return _number_buckets(bucketed, [u, *tie_cols], out, start)
-
-
-def _range_buckets(df: DataFrame, lead: str, bounds: list) -> DataFrame:
-    """Add the range bucket of ``lead`` (a binary search over ``bounds`` in the JVM).
-
-    The key is compared as a double; the cast is monotone, so buckets stay
-    in key order even where large ids round to the same double.
-    """
-    from pyspark.ml.feature import Bucketizer
-
-    splits = [float("-inf"), *sorted({float(b) for b in bounds}), float("inf")]
-    keyed = df.withColumn("_lead_value", F.col(lead).cast("double"))
-    bucketizer = Bucketizer(splits=splits, inputCol="_lead_value", outputCol="_bucket_value", handleInvalid="keep")
-    out = bucketizer.transform(keyed)
-    return out.withColumn(_BUCKET, F.col("_bucket_value").cast("int")).drop("_lead_value", "_bucket_value")
+    in_bucket = Window.partitionBy(_BUCKET).orderBy(*_asc([u, *tie_cols]))
+    return _number_buckets(bucketed, bucketed.withColumn(_ROW, F.row_number().over(in_bucket)), out, start)
 
 
 def assign_dense_keys(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    out: str,
-    start: int = 1,
-    buckets: int | None = None,
-    relative_error: float = 0.001,
+    df: DataFrame, order_cols: Sequence[str], out: str, start: int = 1, ranges: int | None = None
 ) -> DataFrame:
     """Dense surrogate keys ``start..start+N-1`` in ``order_cols`` order.
 
-    The leading order column is split at approximate quantiles (one pass,
-    a few hundred numbers reach the driver); each range is numbered in its
-    own task. The leading column should be numeric and not NULL.
+    Rows are range-partitioned and sorted on the order columns and written
+    once (a checkpoint in the shared folder), so their places stay the same
+    when a lost task is recomputed. A row's key is its place in its range
+    plus the rows of all ranges before it.
     """
-    b = buckets or default_buckets(df)
-    lead = order_cols[0]
-    probs = [i / b for i in range(1, b)]
-    bounds = df.approxQuantile(lead, probs, relative_error) if b > 1 else []
-    bucketed = _range_buckets(df, lead, bounds) if bounds else df.withColumn(_BUCKET, F.lit(0))
-    return _number_buckets(bucketed, order_cols, out, start)
+    ensure_checkpoint_dir(df.sparkSession)
+    order = _asc(order_cols)
+    ranged = df.repartitionByRange(ranges or default_buckets(df), *order).sortWithinPartitions(*order)
+    # The id holds the partition in its upper bits and the row's place in the lower 33.
+    placed = ranged.withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.select(
+        *df.columns,
+        F.shiftright("_place", 33).alias(_BUCKET),
+        (F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias(_ROW),
+    )
+    return _number_buckets(placed, placed, out, start)
 
 
 def assign_quota(

@@ -178,9 +178,17 @@ def write_table(
 
 
 def append_rows(df: DataFrame, spec: TableSpec, path: str, parents=None) -> DataFrame:
-    """Append rows to an existing table after the same checks as a new write."""
+    """Append rows to an existing table, or leave it as it is if a check fails.
+
+    The new rows are checked among themselves, against ``parents`` and
+    against the keys of stored rows. Stored rows are not checked again.
+    """
     existing = df.sparkSession.read.parquet(path)
-    combined = existing.unionByName(conform_schema(df, spec))
-    validate(combined, spec, parents)
-    conform_schema(df, spec).write.mode("append").parquet(path)
+    new = conform_schema(df, spec)
+    validate(new, spec, parents)
+    require_all_empty([
+        (new.join(existing.select(*key), list(key), "left_semi"), f"{spec.name}: {key} is stored already")
+        for key in (spec.primary_key, *spec.unique) if key
+    ])
+    new.write.mode("append").parquet(path)
     return df.sparkSession.read.parquet(path)

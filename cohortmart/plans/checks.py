@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmart.functions.scalar import clamp
+from cohortmart.session import ensure_checkpoint_dir
 from cohortmart.operators.dedupe import latest_per_key
 from cohortmart.operators.integrity import (
     check_foreign_key,
@@ -54,9 +55,11 @@ def legacy_condition_conflicts(sessions: DataFrame, users: DataFrame) -> DataFra
         sessions.where(F.col("condition_id").isNotNull()),
         ["session_id"], ["recorded_at"], columns=["session_id", "recorded_at", "user_id", "condition_id"],
     )
+    # Written, so that Spark can split an account with very many sessions in the join.
+    ensure_checkpoint_dir(users.sparkSession)
     current = users.where(F.col("condition_id").isNotNull()).select(
         "user_id", F.col("condition_id").alias("member_condition_id")
-    )
+    ).checkpoint()
     joined = stored.join(current, "user_id")
     return joined.where(F.col("condition_id") != F.col("member_condition_id")).select(
         "session_id", "user_id", F.col("condition_id").alias("session_condition_id"), "member_condition_id"

@@ -25,6 +25,7 @@ from cohortmart.functions.scalar import strip_or_null, strip_space
 from cohortmart.operators.dedupe import earliest_per_key, latest_per_key
 from cohortmart.operators.neighbours import shift_within_key
 from cohortmart.operators.ranking import assign_dense_keys
+from cohortmart.session import ensure_checkpoint_dir
 
 # Validity rules of the warehouse.
 SESSION_FIRST_DAY = dt.date(2023, 1, 1)
@@ -65,6 +66,22 @@ def member_ids(members: DataFrame) -> DataFrame:
     return members.select("user_id").distinct()
 
 
+def known_members(members: DataFrame) -> DataFrame:
+    """Member ids with the flag ``_known``, for joins with feeds in which one account may be huge.
+
+    The ids are written (a checkpoint), so both sides of such a join are
+    plain shuffles and Spark can split the account's rows over several tasks.
+    """
+    ensure_checkpoint_dir(members.sparkSession)
+    return member_ids(members).withColumn("_known", F.lit(True)).checkpoint()
+
+
+def with_record_columns(clean: DataFrame, sessions: DataFrame, columns: list[str]) -> DataFrame:
+    """Loaded sessions with raw ``columns`` of the record that each was loaded from."""
+    kept = latest_per_key(sessions, ["session_id"], ["recorded_at"], columns=["session_id", "recorded_at", *columns])
+    return clean.join(kept.select(F.col("session_id").alias("source_session_id"), *columns), "source_session_id")
+
+
 # ---------------------------------------------------------------- members
 
 
@@ -181,9 +198,7 @@ def rejected_sessions(sessions: DataFrame, members: DataFrame, kept: DataFrame)
     member that lost the per-(member, session number) choice is a
     ``duplicate_step``.
     """
-    rec = row_reason(latest_session_records(sessions))
-    known = member_ids(members).withColumn("_known", F.lit(True))
-    rec = rec.join(known, "user_id", "left")
+    rec = row_reason(latest_session_records(sessions)).join(known_members(members), "user_id", "left")
     reason = (
         F.when(F.col("user_id").isNull(), F.lit("null_user"))
         .when(F.col("_known").isNull(), F.lit("unknown_user"))
@@ -316,8 +331,9 @@ def session_source_quality(sessions: DataFrame, members: DataFrame) -> DataFrame
     per_source = stacked.groupBy("source").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
     return per_source.select(
         "source", *counts,
-        (F.col("rejected") / F.col("latest_records")).alias("rejected_share"),
-        (F.col("late") / F.col("records")).alias("late_share"),
+        # A channel whose records were all corrected through others has no latest records.
+        F.try_divide("rejected", "latest_records").alias("rejected_share"),
+        F.try_divide("late", "records").alias("late_share"),
     )
 
 
@@ -326,8 +342,7 @@ def session_source_quality(sessions: DataFrame, members: DataFrame) -> DataFrame
 
 def ingest_surveys(surveys: DataFrame, members: DataFrame) -> Loaded:
     """Cleaned surveys of known members; surveys without one go to the rejects."""
-    known = member_ids(members).withColumn("_known", F.lit(True))
-    flagged = surveys.join(known, "user_id", "left")
+    flagged = surveys.join(known_members(members), "user_id", "left")
     lo, hi = SATISFACTION_RANGE
     score = F.col("satisfaction_score")
     table = flagged.where(F.col("_known")).select(

@@ -24,6 +24,7 @@ from cohortmart.operators.integrity import (
 )
 from cohortmart.plans import calendar as cal
 from cohortmart.operators.expand import expand_steps
+from cohortmart.operators.ranking import assign_dense_keys
 from cohortmart.plans import checks, dimensions, ingest, metrics, outcomes, specs, synthetic, warehouse
 from cohortmart.session import new_run_dir
 from cohortmart.sources.tables import scan_table
@@ -91,6 +92,10 @@ class RawTables:
     def outcomes(self) -> DataFrame:
         return outcomes.build_outcomes(self.clean_sessions, self.clean_surveys)
 
+    def outcome_rows(self) -> DataFrame:
+        """Outcomes without ids, for reports that don't show them."""
+        return outcomes.outcome_rows(self.clean_sessions, self.clean_surveys)
+
 
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
@@ -119,7 +124,7 @@ def ingest_sessions_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write ``fact_sessions`` and its rejected records; keys and references checked first."""
     raw = RawTables(spark, raw_dir)
     out = new_run_dir(spark, "ingest_sessions")
-    # Staged once: the key assignment reads it twice (quantiles, then numbering).
+    # Staged once: the key assignment reads it twice (a sample for the ranges, then all rows).
     clean = _write(raw.clean_sessions, f"{out}/staged_sessions")
     fact = ingest.with_session_keys(clean)
     days = cal.extend_calendar(cal.build_calendar(spark))
@@ -232,7 +237,7 @@ def upsert_outcomes_job(spark: SparkSession, raw_dir: str) -> DataFrame:
         ingest.ingest_surveys(early_surveys, raw.members).table,
     )
     existing = _write(early, f"{out}/fact_program_outcomes")
-    merged = outcomes.upsert_outcomes(existing, raw.outcomes())
+    merged = outcomes.upsert_outcomes(existing, _write(raw.outcome_rows(), f"{out}/current_outcomes"))
     stored = _write(merged, f"{out}/fact_program_outcomes_merged")
     require_empty(check_unique(stored, ["user_id"]), "fact_program_outcomes.user_id")
     return stored
@@ -309,7 +314,7 @@ def score_trend_job(spark, raw_dir):
 
 def satisfaction_summary_job(spark, raw_dir):
     raw = RawTables(spark, raw_dir)
-    return metrics.satisfaction_summary(raw.outcomes())
+    return metrics.satisfaction_summary(raw.outcome_rows())
 
 
 def population_mix_job(spark, raw_dir):
@@ -408,7 +413,7 @@ def location_completion_job(spark, raw_dir):
 
 def life_stage_outcomes_job(spark, raw_dir):
     raw = RawTables(spark, raw_dir)
-    return metrics.life_stage_outcomes(raw.users, raw.clean_sessions, raw.outcomes())
+    return metrics.life_stage_outcomes(raw.users, raw.clean_sessions, raw.outcome_rows())
 
 
 def latest_member_satisfaction_job(spark, raw_dir):
@@ -420,7 +425,8 @@ def session_calendar_enrichment_job(spark, raw_dir):
     """Every loaded session with its calendar attributes and the member's condition."""
     raw = RawTables(spark, raw_dir)
     days = cal.extend_calendar(cal.build_calendar(spark))
-    fact = ingest.with_session_keys(raw.clean_sessions)
+    clean = _write(raw.clean_sessions, f"{new_run_dir(spark, 'session_calendar')}/staged_sessions")
+    fact = ingest.with_session_keys(clean)
     joined = fact.join(days, "date_id", "left").join(raw.users.select("user_id", "condition_id"), "user_id", "left")
     return joined.select("session_id", "user_id", "date_id", "year", "quarter", "week", "is_weekend", "condition_id")
 
@@ -611,12 +617,46 @@ def build_initial_warehouse_job(spark, raw_dir):
     return _initial(spark, raw, new_run_dir(spark, "initial_warehouse")).summary()
 
 
+def unmigrated_warehouse(spark, raw: RawTables, out: str) -> warehouse.Warehouse:
+    """The loaded warehouse as it was before its migration.
+
+    The calendar ends with 2025, sessions carry the condition of their
+    record, and neither locations nor links to them exist.
+    """
+    _write(cal.build_calendar(spark), f"{out}/dim_date")
+    _write(dimensions.load_life_stages(raw.life_stages), f"{out}/dim_life_stage")
+    _write(dimensions.load_conditions(raw.care_conditions), f"{out}/dim_conditions")
+    _write(raw.users.drop("location_id"), f"{out}/dim_users")
+    clean = _write(ingest.with_record_columns(raw.clean_sessions, raw.sessions, ["condition_id"]), f"{out}/staged_sessions")
+    fact = assign_dense_keys(clean, ["user_id", "session_number"], "session_id")
+    _write(fact.select(*ingest.SESSION_COLUMNS, "condition_id"), f"{out}/fact_sessions")
+    _write(outcomes.build_outcomes(clean, raw.clean_surveys), f"{out}/fact_program_outcomes")
+    return warehouse.Warehouse(spark, {n: f"{out}/{n}" for n in specs.LOADED_SPECS}, specs.LOADED_SPECS)
+
+
+def _migrated(spark, raw: RawTables, name: str) -> tuple[warehouse.Warehouse, warehouse.Warehouse]:
+    out = new_run_dir(spark, name)
+    before = unmigrated_warehouse(spark, raw, f"{out}/loaded")
+    return before, warehouse.migrate_warehouse(before, f"{out}/migrated", raw.city_locations)
+
+
 def migrate_warehouse_job(spark, raw_dir):
-    """Build the first warehouse, migrate it, and report the migrated tables."""
+    """Load the warehouse, migrate it with all its sessions, and report the migrated tables."""
+    return _migrated(spark, RawTables(spark, raw_dir), "migrate_warehouse")[1].summary()
+
+
+def migration_reconciliation_job(spark, raw_dir):
+    """Migrate the loaded warehouse and account for rows, links and broken references per table."""
+    return warehouse.reconcile_migration(*_migrated(spark, RawTables(spark, raw_dir), "migration_reconciliation"))
+
+
+def append_session_years_job(spark, raw_dir):
+    """Create an empty session fact and append the loaded sessions one year at a time."""
     raw = RawTables(spark, raw_dir)
-    out = new_run_dir(spark, "migrate_warehouse")
-    first = _initial(spark, raw, f"{out}/initial")
-    return warehouse.migrate_warehouse(first, f"{out}/migrated", raw.city_locations).summary()
+    out = new_run_dir(spark, "append_session_years")
+    clean = _write(raw.clean_sessions, f"{out}/staged_sessions")
+    parents = {"dim_users": ingest.member_ids(raw.members), "dim_date": cal.extend_calendar(cal.build_calendar(spark))}
+    return warehouse.append_sessions_by_year(spark, f"{out}/fact_sessions", clean, parents)
 
 
 def reload_warehouse_job(spark, raw_dir):
@@ -654,6 +694,29 @@ def truncate_cascade_job(spark, raw_dir):
     return b.join(a, "table_name").select("table_name", "rows_before", "rows_after")
 
 
+# ------------------------------------------------------------------ planning and history reports
+
+
+def channel_outcome_bias_job(spark, raw_dir):
+    """Scores and relief per source channel and condition, to spot channels that report differently."""
+    raw = RawTables(spark, raw_dir)
+    sessions = ingest.with_record_columns(raw.clean_sessions, raw.sessions, ["source"])
+    return metrics.channel_outcome_bias(raw.users, sessions)
+
+
+def active_programmes_per_day_job(spark, raw_dir):
+    """Members in the middle of their programme per day and condition, to plan coaching capacity."""
+    raw = RawTables(spark, raw_dir)
+    return metrics.active_programmes_per_day(raw.users, raw.clean_sessions, cal.extend_calendar(cal.build_calendar(spark)))
+
+
+def session_member_as_of_job(spark, raw_dir):
+    """Every loaded session with its member's record as it stood on the day of the session."""
+    raw = RawTables(spark, raw_dir)
+    versions = raw.members.withColumnRenamed("updated_at", "valid_from")
+    return metrics.session_member_as_of(raw.clean_sessions, versions)
+
+
 # ------------------------------------------------------------------ approximate and chain reports
 
 
@@ -690,7 +753,7 @@ def satisfaction_model_job(spark, raw_dir):
     from cohortmart.plans import models
 
     raw = RawTables(spark, raw_dir)
-    return models.satisfaction_model(raw.users, raw.clean_sessions, raw.outcomes())
+    return models.satisfaction_model(raw.users, raw.clean_sessions, raw.outcome_rows())
 
 
 def member_trajectory_clusters_job(spark, raw_dir):
@@ -702,4 +765,4 @@ def member_trajectory_clusters_job(spark, raw_dir):
 def programme_kpis_job(spark, raw_dir):
     """Headline figures of the loaded programme in one row."""
     raw = RawTables(spark, raw_dir)
-    return metrics.programme_kpis(raw.users, raw.clean_sessions, raw.outcomes())
+    return metrics.programme_kpis(raw.users, raw.clean_sessions, raw.outcome_rows())

@@ -47,7 +47,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
 
 
 def _share(num, den):
-    return (F.col(num).cast("double") / F.col(den).cast("double"))
+    return F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
 
 
 def completion_rate(users: DataFrame, sessions: DataFrame, by: Sequence[str] = ("condition_id",), length: int = PROGRAMME_LENGTH) -> DataFrame:
@@ -530,3 +530,60 @@ def programme_kpis(users: DataFrame, sessions: DataFrame, outcomes: DataFrame, k
         _share("_scored", "users").alias("final_score_rate"),
         "mean_satisfaction",
     )
+
+
+def channel_outcome_bias(users: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per source channel and condition: sessions, mean score and the share with relief.
+
+    ``sessions`` carry the raw ``source`` of the record they were loaded from;
+    its case and surrounding spaces don't matter.
+    """
+    # One row per user, channel and condition before the join with users.
+    per_user = sessions.groupBy("user_id", F.lower(strip_space(F.col("source"))).alias("channel")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("pgic_score").alias("score"), F.count("pgic_score").alias("scored"),
+        F.count_if("pain_relief").alias("relieved"), F.count("pain_relief").alias("answered"),
+    )
+    totals = per_user.join(users.select("user_id", "condition_id"), "user_id").groupBy("channel", "condition_id").agg(
+        *[F.sum(c).alias(c) for c in ("n", "score", "scored", "relieved", "answered")]
+    )
+    return totals.select(
+        "channel", "condition_id", F.col("n").alias("sessions"),
+        _share("score", "scored").alias("mean_score"), _share("relieved", "answered").alias("relief_share"),
+    )
+
+
+def active_programmes_per_day(users: DataFrame, sessions: DataFrame, days: DataFrame) -> DataFrame:
+    """Per day and condition: programmes running, starting and ending.
+
+    A programme runs from a user's first to their last session day. Running
+    programmes are all started so far less those that ended before the day.
+    """
+    spans = sessions.groupBy("user_id").agg(F.min("date_id").alias("first"), F.max("date_id").alias("last"))
+    spans = users.select("user_id", "condition_id").join(spans, "user_id")
+    edges = spans.select("condition_id", F.explode(F.array(
+        F.struct(F.col("first").alias("date_id"), F.lit(1).alias("started"), F.lit(0).alias("ended")),
+        F.struct(F.col("last").alias("date_id"), F.lit(0).alias("started"), F.lit(1).alias("ended")),
+    )).alias("edge")).select("condition_id", "edge.*")
+    # Every day of every condition, so that quiet days show too: a few thousand rows.
+    grid = users.select("condition_id").distinct().join(days.select("date_id")).withColumns({"started": F.lit(0), "ended": F.lit(0)})
+    daily = edges.unionByName(grid).groupBy("condition_id", "date_id").agg(F.sum("started").alias("started"), F.sum("ended").alias("ended"))
+    so_far = Window.partitionBy("condition_id").orderBy("date_id")
+    return daily.select(
+        "date_id", "condition_id",
+        (F.sum(F.col("started") - F.col("ended")).over(so_far) + F.col("ended")).alias("active"), "started", "ended",
+    )
+
+
+def session_member_as_of(sessions: DataFrame, history: DataFrame) -> DataFrame:
+    """Each session with the member version in force at the end of its day, else the member's earliest.
+
+    Loaded sessions are at most 16 per member, so a member with very many
+    versions meets a few rows, and the versions are reduced in every task
+    before they move.
+    """
+    version = F.struct("valid_from", "city", "state", "life_stage_id", "condition_id", "location_id")
+    in_force = F.col("valid_from") < F.date_add("date_id", 1).cast("timestamp")
+    taken = sessions.join(history, "user_id").groupBy("source_session_id", "user_id", "date_id").agg(
+        F.coalesce(F.max(F.when(in_force, version)), F.min(version)).alias("version")
+    )
+    return taken.select("source_session_id", "user_id", "date_id", "version.*")

@@ -25,17 +25,11 @@ def completers(sessions: DataFrame, length: int = PROGRAMME_LENGTH) -> DataFrame
     return per_user.where(F.col("_done") == 1).drop("_done")
 
 
-def build_outcomes(sessions: DataFrame, surveys: DataFrame, start_id: int = 1) -> DataFrame:
-    """Outcomes of cleaned sessions, satisfaction from each member's latest scored survey.
-
-    ``outcome_id`` is dense from ``start_id`` in user_id order.
-    """
+def outcome_rows(sessions: DataFrame, surveys: DataFrame) -> DataFrame:
+    """Outcomes of cleaned sessions without ids, satisfaction from each member's latest scored survey."""
     done = completers(sessions)
     scores = latest_member_satisfaction(surveys).select("user_id", "satisfaction_score")
-    joined = done.join(scores, "user_id", "left")
-    keyed = assign_dense_keys(joined, ["user_id"], "outcome_id", start=start_id)
-    return keyed.select(
-        "outcome_id",
+    return done.join(scores, "user_id", "left").select(
         "user_id",
         F.col("total_sessions_completed").cast("int").alias("total_sessions_completed"),
         F.col("satisfaction_score").cast("decimal(3,1)").alias("satisfaction_score"),
@@ -43,8 +37,14 @@ def build_outcomes(sessions: DataFrame, surveys: DataFrame, start_id: int = 1) -
     )
 
 
+def build_outcomes(sessions: DataFrame, surveys: DataFrame, start_id: int = 1) -> DataFrame:
+    """``outcome_rows`` with an ``outcome_id``, dense from ``start_id`` in user_id order."""
+    rows = outcome_rows(sessions, surveys)
+    return assign_dense_keys(rows, ["user_id"], "outcome_id", start=start_id).select(*OUTCOME_COLUMNS)
+
+
 def upsert_outcomes(existing: DataFrame, current: DataFrame) -> DataFrame:
-    """Merge ``current`` outcomes into ``existing`` without changing existing keys.
+    """Merge ``current`` outcome rows (ids aren't needed) into ``existing`` without changing existing keys.
 
     Members already present keep their ``outcome_id`` and take the current
     values; new members get ids after the existing maximum, in user_id

@@ -518,6 +518,27 @@ EXPAND_MEMBER_STEPS_SQL = _US + """
 SELECT user_id, n::INT AS step FROM user_summary, range(1, least(last_session, 16) + 1) r(n)
 WHERE last_session >= 1"""
 
+CHANNEL_OUTCOME_BIAS_SQL = _with(CLEAN_USERS_CTE, CLEAN_SESSIONS_CTE) + f"""
+SELECT lower({_strip('r.source')}) AS channel, u.condition_id, count(*) AS sessions, avg(s.pgic_score)::DOUBLE AS mean_score,
+  count(*) FILTER (s.pain_relief)::DOUBLE / NULLIF(count(s.pain_relief), 0) AS relief_share
+FROM sessions s JOIN latest_record r ON r.session_id = s.source_session_id JOIN users u ON u.user_id = s.user_id GROUP BY 1, 2"""
+ACTIVE_PROGRAMMES_PER_DAY_SQL = _with(CLEAN_USERS_CTE, CLEAN_SESSIONS_CTE) + """,
+span AS (SELECT condition_id, min(date_id) AS a, max(date_id) AS b FROM sessions JOIN users USING (user_id) GROUP BY user_id, condition_id),
+day AS (SELECT range::DATE AS date_id FROM range(DATE '2023-01-01', DATE '2027-01-01', INTERVAL 1 DAY))
+SELECT d.date_id, c.condition_id, count(*) FILTER (d.date_id BETWEEN a AND b) AS active,
+  count(*) FILTER (d.date_id = a) AS started, count(*) FILTER (d.date_id = b) AS ended
+FROM day d CROSS JOIN (SELECT DISTINCT condition_id FROM users) c
+LEFT JOIN span s ON s.condition_id IS NOT DISTINCT FROM c.condition_id GROUP BY 1, 2"""
+SESSION_MEMBER_AS_OF_SQL = _with(CLEAN_SESSIONS_CTE) + """
+SELECT s.source_session_id, s.user_id, s.date_id, m.updated_at AS valid_from, m.city, m.state, m.life_stage_id, m.condition_id, m.location_id
+FROM sessions s JOIN members m USING (user_id)
+QUALIFY row_number() OVER (PARTITION BY s.source_session_id ORDER BY m.updated_at < s.date_id + 1 DESC,
+  CASE WHEN m.updated_at < s.date_id + 1 THEN -epoch_us(m.updated_at) ELSE epoch_us(m.updated_at) END) = 1"""
+APPEND_SESSION_YEARS_SQL = _with(CLEAN_SESSIONS_CTE) + """
+SELECT row_number() OVER (ORDER BY year(date_id), user_id, session_number) AS session_id,
+  source_session_id, user_id, date_id, session_number, pain_relief, pgic_score
+FROM sessions"""
+
 REFERENCE_SQL = {
     "ingest_members": INGEST_MEMBERS_SQL,
     "ingest_sessions": INGEST_SESSIONS_SQL,
@@ -590,4 +611,8 @@ REFERENCE_SQL = {
     "expand_weighted_cities": EXPAND_WEIGHTED_CITIES_SQL,
     "sample_weighted_cities": SAMPLE_WEIGHTED_CITIES_SQL,
     "expand_member_steps": EXPAND_MEMBER_STEPS_SQL,
+    "channel_outcome_bias": CHANNEL_OUTCOME_BIAS_SQL,
+    "active_programmes_per_day": ACTIVE_PROGRAMMES_PER_DAY_SQL,
+    "session_member_as_of": SESSION_MEMBER_AS_OF_SQL,
+    "append_session_years": APPEND_SESSION_YEARS_SQL,
 }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from cohortmart.operators.schema import ColumnSpec as C
 from cohortmart.operators.schema import ForeignKey, TableSpec
 
@@ -78,6 +80,12 @@ INITIAL_SPECS = {
     s.name: s for s in (DIM_DATE, DIM_LIFE_STAGE, DIM_CONDITIONS, DIM_USERS_INITIAL, FACT_SESSIONS_INITIAL, FACT_OUTCOMES_INITIAL)
 }
 
+# As loaded from the raw feeds, users keep their enrolment day and sessions the id of their record.
+LOADED_SPECS = INITIAL_SPECS | {
+    "dim_users": replace(DIM_USERS_INITIAL, columns=DIM_USERS_INITIAL.columns + (C("enrolled_on", "date"),)),
+    "fact_sessions": replace(FACT_SESSIONS_INITIAL, columns=FACT_SESSIONS_INITIAL.columns + (C("source_session_id", "bigint"),)),
+}
+
 # After migration: users link to locations, sessions lose the condition, end dates refer to the calendar.
 DIM_USERS = TableSpec(
     "dim_users",
@@ -103,3 +111,15 @@ FINAL_SPECS = {
     s.name: s
     for s in (DIM_DATE, DIM_LIFE_STAGE, DIM_CONDITIONS, DIM_LOCATIONS, DIM_USERS, FACT_SESSIONS, FACT_PROGRAM_OUTCOMES)
 }
+
+# The session fact as loaded, one row per user and session number.
+FACT_SESSIONS_BY_YEAR = TableSpec(
+    "fact_sessions",
+    (
+        C("session_id", "bigint"), C("source_session_id", "bigint"), C("user_id", "bigint"), C("date_id", "date"),
+        C("session_number", "int"), C("pain_relief", "boolean"), C("pgic_score", "int"),
+    ),
+    primary_key=("session_id",),
+    unique=(("user_id", "session_number"),),
+    foreign_keys=FACT_SESSIONS.foreign_keys,
+)

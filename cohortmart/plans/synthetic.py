@@ -125,9 +125,9 @@ def random_rank(ids: DataFrame, tag: str = "rank") -> DataFrame:
 
 
 def completer_quota(ids: DataFrame, percent: int, n: int, tag: str = "quota") -> DataFrame:
-    """Exactly ``percent * n // 100`` members flagged as planned completers."""
-    drawn = ids.select("user_id", _u(tag).alias("_u"))
-    return assign_quota(drawn, percent * n // 100, "_u", ["user_id"], out="completer").select("user_id", "completer")
+    """Exactly ``percent * n // 100`` members flagged as planned completers; other columns stay."""
+    drawn = ids.withColumn("_u", _u(tag))
+    return assign_quota(drawn, percent * n // 100, "_u", ["user_id"], out="completer").drop("_u")
 
 
 def sample_members(ids: DataFrame, n: int, tag: str = "sample") -> DataFrame:
@@ -190,11 +190,16 @@ def build_users(city_weights: DataFrame, n: int) -> DataFrame:
     return users.withColumn("location_id", F.lit(None).cast("bigint"))
 
 
-def build_users_uniform(city_weights: DataFrame, n_members: int) -> DataFrame:
-    """Users over distinct cities with equal shares: 25 pool copies per city, ``min(n, 25 C)`` drawn."""
+def build_users_uniform(city_weights: DataFrame, n_members: int, copies: int | None = UNIFORM_COPIES) -> DataFrame:
+    """Users over distinct cities with equal shares: ``copies`` pool rows per city, ``min(n, pool)`` drawn.
+
+    Without ``copies`` the pool is as large as the number of members needs.
+    """
     cities = distinct_cities(city_weights)
-    n = min(n_members, UNIFORM_COPIES * cities.count())
-    return _user_attributes(draw_from_pool(replicate_cities(cities), n))
+    n_cities = cities.count()
+    copies = copies or math.ceil(n_members / max(n_cities, 1))
+    pool = expand_weighted(cities.withColumn("w", F.lit(copies)), "w", 1).drop("w")
+    return _user_attributes(draw_from_pool(pool, min(n_members, copies * n_cities)))
 
 
 # ------------------------------------------------------------------ programme
@@ -203,11 +208,10 @@ def build_users_uniform(city_weights: DataFrame, n_members: int) -> DataFrame:
 def build_user_params(users: DataFrame, completer_percent: int = 75) -> DataFrame:
     """Per user: planned session count (exact completer quota), relief session and final score."""
     ids = users.select("user_id", "condition_id")
-    n = ids.count()
-    quota = completer_quota(ids.select("user_id"), completer_percent, n)
+    quota = completer_quota(ids, completer_percent, ids.count())
     cond = F.col("condition_id")
     final_high = _u("final") < 0.81
-    return ids.join(quota, "user_id").select(
+    return quota.select(
         "user_id",
         "condition_id",
         F.when(F.col("completer"), F.lit(PROGRAMME_LENGTH)).otherwise(draw_int(4, PROGRAMME_LENGTH - 1, _u("sessions"))).cast("int").alias("max_sessions"),

@@ -14,13 +14,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmart.operators.ranking import assign_dense_keys
 from cohortmart.operators.schema import (
     TableSpec,
     add_column,
     add_foreign_key,
+    append_rows,
     conform_schema,
+    create_table,
     drop_column,
-    empty_table,
     validate,
 )
 from cohortmart.plans import calendar as cal
@@ -81,7 +83,7 @@ def build_initial_warehouse(spark: SparkSession, out_dir: str, city_weights: Dat
     put("dim_date", cal.build_calendar(spark))
     put("dim_life_stage", dimensions.load_life_stages(life_stages))
     put("dim_conditions", dimensions.load_conditions(care_conditions))
-    put("dim_users", synthetic.build_users_uniform(city_weights, n_members))
+    put("dim_users", synthetic.build_users_uniform(city_weights, n_members, copies=None))
     params = synthetic.build_user_params(written["dim_users"], synthetic.INITIAL.completer_percent)
     put("fact_sessions", synthetic.build_sessions(params, keep_condition=True))
     put("fact_program_outcomes", synthetic.build_synthetic_outcomes(written["fact_sessions"]))
@@ -137,12 +139,13 @@ def referencing_closure(table_specs: Mapping[str, TableSpec], names) -> list[str
 def truncate_cascade(wh: Warehouse, out_dir: str, names) -> Warehouse:
     """Empty ``names`` and every table referring to them; parents stay as they are.
 
-    Emptied tables are written as new empty tables, so keys restart on the next load.
+    Emptied tables are written as new tables with the stored columns and types, so keys
+    restart on the next load and nothing else changes.
     """
     paths = dict(wh.paths)
     for name in referencing_closure(wh.specs, names):
         path = f"{out_dir}/{name}"
-        empty_table(wh.spark, wh.specs[name]).write.mode("errorifexists").parquet(path)
+        wh.table(name).limit(0).write.mode("errorifexists").parquet(path)
         paths[name] = path
     return Warehouse(wh.spark, paths, wh.specs)
 
@@ -167,3 +170,61 @@ def reload_warehouse(wh: Warehouse, out_dir: str, city_weights: DataFrame, n_use
     outcomes = synthetic.build_synthetic_outcomes(spark.read.parquet(paths["fact_sessions"]))
     paths["fact_program_outcomes"] = write_checked(outcomes, s["fact_program_outcomes"], f"{out_dir}/fact_program_outcomes", parents)
     return Warehouse(spark, paths, s)
+
+
+#: Columns that refer to another table wherever they occur: table and key they refer to.
+REFERENCES = {
+    "user_id": ("dim_users", "user_id"),
+    "life_stage_id": ("dim_life_stage", "life_stage_id"),
+    "condition_id": ("dim_conditions", "condition_id"),
+    "location_id": ("dim_locations", "location_id"),
+    "date_id": ("dim_date", "date_id"),
+    "program_end_date": ("dim_date", "date_id"),
+}
+
+
+def broken_rows(wh: Warehouse, name: str) -> DataFrame:
+    """Stored rows of one table, with the number of those that refer to a row that doesn't exist."""
+    table, broken = wh.table(name), F.lit(False)
+    refs = {c: ref for c, ref in REFERENCES.items() if c in table.columns and ref != (name, c)}
+    table = table.select(*refs)
+    for column, (parent, key) in refs.items():
+        known = wh.table(parent).select(F.col(key).alias(column), F.lit(True).alias(f"_known_{column}"))
+        table = table.join(known, column, "left")
+        broken = broken | (F.col(column).isNotNull() & F.col(f"_known_{column}").isNull())
+    return table.agg(F.count(F.lit(1)).alias("rows"), F.count_if(broken).alias("broken"))
+
+
+def reconcile_migration(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Per table: rows, broken references before and after a migration, and users linked to a location."""
+    out = None
+    for name in TABLE_ORDER:
+        new = broken_rows(after, name).select(F.col("rows").alias("rows_after"), F.col("broken").alias("broken_after"))
+        if name in before.paths:
+            old = broken_rows(before, name).select(F.col("rows").alias("rows_before"), F.col("broken").alias("broken_before"))
+        else:
+            old = before.spark.range(1).select(F.lit(None).cast("bigint").alias("rows_before"), F.lit(None).cast("bigint").alias("broken_before"))
+        linked = after.table(name).agg(F.count("location_id" if name == "dim_users" else F.lit(None)).alias("linked"))
+        # Three tables of one row each.
+        row = old.join(new).join(linked).select(
+            F.lit(name).alias("table_name"), "rows_before", "rows_after",
+            (F.col("linked") if name == "dim_users" else F.lit(None).cast("bigint")).alias("linked"), "broken_before", "broken_after",
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def append_sessions_by_year(spark: SparkSession, path: str, clean: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Create the session fact and append loaded sessions year by year, earliest first.
+
+    Keys go on after the highest stored one. An append that repeats a stored
+    (user, session number) or breaks a reference is refused whole.
+    """
+    spec = specs.FACT_SESSIONS_BY_YEAR
+    stored = create_table(spark, spec, path)
+    years = [r[0] for r in clean.select(F.year("date_id").alias("y")).distinct().orderBy("y").collect()]  # a few
+    for year in years:
+        top = stored.agg(F.max("session_id")).first()[0] or 0
+        rows = clean.where(F.year("date_id") == year)
+        stored = append_rows(assign_dense_keys(rows, ["user_id", "session_number"], "session_id", start=top + 1), spec, path, parents)
+    return stored

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from cohortmart.operators.dedupe import earliest_per_key, latest_per_key
 from cohortmart.operators.ranking import rank_by_uniform
 from cohortmart.functions.draws import draw_uniform
-from cohortmart.plans.ingest import SESSION_COLUMNS, member_ids, row_reason
+from cohortmart.plans.ingest import SESSION_COLUMNS, known_members, member_ids, row_reason
 
 RECORD_COLUMNS = [
     "session_id", "recorded_at", "user_id", "session_date", "session_number", "pain_relief", "pgic_score",
@@ -122,8 +122,7 @@ class SessionFactStore:
             fact = kept.select(*SESSION_COLUMNS).unionByName(fact)
         fact.write.mode("overwrite").parquet(f"{out}/fact")
 
-        known = member_ids(members).withColumn("_known", F.lit(True))
-        rej = row_reason(incoming).join(known, "user_id", "left")
+        rej = row_reason(incoming).join(known_members(members), "user_id", "left")
         reason = (
             F.when(F.col("user_id").isNull(), F.lit("null_user"))
             .when(F.col("_known").isNull(), F.lit("unknown_user"))

@@ -114,3 +114,14 @@ def test_surveys_cleaned(spark):
     got = {r.survey_id: (r.satisfaction_score, r.channel, r.comment) for r in loaded.table.collect()}
     assert {k: (None if v[0] is None else float(v[0]), v[1], v[2]) for k, v in got.items()} == {1: (9.5, "email", "Fine"), 3: (None, None, None)}
     assert {r.survey_id: r.reason for r in loaded.rejects.collect()} == {2: "unknown_user", 4: "null_user"}
+
+
+def test_channel_with_only_superseded_records_has_no_rejected_share(spark):
+    from cohortmart.plans.ingest import session_source_quality
+
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, 5, t.date(), 1, True, 4, t, "sms"), (1, 5, t.date(), 1, True, 5, t + dt.timedelta(hours=1), "app")]
+    sessions = spark.createDataFrame(rows, "session_id long, user_id long, session_date date, session_number int, pain_relief boolean, pgic_score int, recorded_at timestamp, source string")
+    found = {r.source: r for r in session_source_quality(sessions, spark.createDataFrame([(5,)], "user_id long")).collect()}
+    assert found["sms"].latest_records == 0 and found["sms"].rejected_share is None
+    assert found["app"].rejected_share == 0

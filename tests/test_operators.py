@@ -36,7 +36,7 @@ def test_rank_is_a_permutation_matching_a_global_sort(spark):
 def test_dense_keys_follow_the_order(spark):
     rows = [(u, n) for u in (5, 1, 9, 3) for n in (2, 1, 3)]
     df = spark.createDataFrame(rows, "user_id long, n int").repartition(5)
-    keyed = assign_dense_keys(df, ["user_id", "n"], "k", start=10, buckets=4).orderBy("k").collect()
+    keyed = assign_dense_keys(df, ["user_id", "n"], "k", start=10, ranges=4).orderBy("k").collect()
     assert [(r.user_id, r.n) for r in keyed] == sorted(rows)
     assert [r.k for r in keyed] == list(range(10, 22))
 
@@ -69,20 +69,23 @@ def test_expand_weighted_and_replicate(spark):
     assert replicate_rows(df, 25).count() == 100
 
 
-def test_expand_weighted_lookup_equals_explode(spark, monkeypatch):
+def test_expand_weighted_spreads_large_rows(spark, monkeypatch):
     from cohortmart.operators import expand
 
-    df = spark.createDataFrame(
-        [("a", 2), ("b", None), ("c", 0), ("a", 2), ("d", 7), (None, 1), ("e", -3)], "city string, w int"
-    )
-    def rows(out):
-        return sorted((tuple(r) for r in out.collect()), key=lambda r: (r[0] is None, r[0] or "", r[1], r[2]))
-
-    looked_up = rows(expand.expand_weighted(df, "w", 4))
-    monkeypatch.setattr(expand, "SMALL_WEIGHT_ROWS", 0)
-    exploded = rows(expand.expand_weighted(df, "w", 4))
-    assert looked_up == exploded
-    assert len(looked_up) == 4 * (2 + 2 + 7 + 1)
+    monkeypatch.setattr(expand, "CHUNK", 3)
+    weights = [("a", 2), ("b", None), ("c", 0), ("a", 2), ("d", 7), (None, 1), ("e", -3)]
+    rows = expand.expand_weighted(spark.createDataFrame(weights, "city string, w int"), "w", 4).collect()
+    want = [(city, w, copy + 1) for city, w in weights if w for copy in range(4 * w)]
+    assert sorted(map(str, (tuple(r) for r in rows))) == sorted(map(str, want))
+
+
+def test_dense_keys_are_spread_evenly_over_many_ranges(spark):
+    df = spark.range(20_000).select((F.col("id") * 7919 % 20_011).alias("k"), F.lit("x").alias("v"))
+    keyed = assign_dense_keys(df, ["k"], "n", ranges=40)
+    sizes = [r["count"] for r in keyed.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 4 * 20_000 / 40
+    rows = keyed.orderBy("k").collect()
+    assert [r.n for r in rows] == [*range(1, 20_001)]
 
 
 def test_latest_and_earliest_per_key(spark):

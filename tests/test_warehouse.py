@@ -1,8 +1,13 @@
 """Whole-warehouse jobs on the smallest tables."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
-from cohortmart.plans import jobs
+from cohortmart.operators import schema
+from cohortmart.operators.integrity import IntegrityError
+from cohortmart.plans import jobs, specs, warehouse
 
 
 def _counts(df):
@@ -15,17 +20,50 @@ def test_build_migrate_reload(spark, data_dir):
     assert first["dim_date"].rows == 1096 and "dim_locations" not in first
     assert first["fact_sessions"].columns == 7
     users = first["dim_users"].rows
+    members = spark.read.parquet(f"{raw}/members.parquet").select("user_id").distinct().count()
+    assert users == members
     assert first["fact_program_outcomes"].rows == 85 * users // 100
-    migrated = _counts(jobs.migrate_warehouse_job(spark, raw))
-    assert migrated["dim_date"].rows == 1461 and migrated["fact_sessions"].columns == 6
-    assert migrated["dim_users"].columns == 10 and migrated["dim_locations"].rows == 47
     reloaded = _counts(jobs.reload_warehouse_job(spark, raw))
-    members = spark.read.parquet(f"{raw}/members.parquet").select("user_id").distinct().count()
     assert reloaded["dim_users"].rows == members
     assert reloaded["fact_program_outcomes"].rows == 75 * members // 100
     assert reloaded["dim_date"].rows == 1461
 
 
+def test_migration_keeps_the_loaded_sessions_and_links_users(spark, data_dir):
+    raw = jobs.RawTables(spark, f"{data_dir}/sf0.001")
+    before, after = jobs._migrated(spark, raw, "migration_test")
+    assert "condition_id" in before.table("fact_sessions").columns
+    assert "condition_id" not in after.table("fact_sessions").columns
+    kept = [c for c in after.table("fact_sessions").columns]
+    assert not before.table("fact_sessions").select(kept).exceptAll(after.table("fact_sessions")).count()
+    rows = _counts(warehouse.reconcile_migration(before, after))
+    assert rows["fact_sessions"].rows_after == raw.clean_sessions.count() and rows["fact_sessions"].broken_before > 0
+    assert all(r.broken_after == 0 for r in rows.values())
+    assert all(r.rows_before == r.rows_after for name, r in rows.items() if name not in ("dim_date", "dim_locations"))
+    assert rows["dim_date"].rows_before == 1096 and rows["dim_date"].rows_after == 1461
+    assert 0 < rows["dim_users"].linked <= rows["dim_users"].rows_after and rows["dim_locations"].rows_before is None
+
+
+def test_truncated_tables_keep_their_columns(spark, data_dir, tmp_path):
+    full = jobs.loaded_warehouse(spark, jobs.RawTables(spark, f"{data_dir}/sf0.001"), f"{tmp_path}/full")
+    emptied = warehouse.truncate_cascade(full, f"{tmp_path}/emptied", ["dim_users"])
+    for name in full.paths:
+        assert emptied.table(name).dtypes == full.table(name).dtypes
+
+
+def test_refused_append_leaves_the_stored_table(spark, tmp_path):
+    rows = [(1, 10, 1, dt.date(2024, 5, 1), 1, True, 5), (2, 11, 1, dt.date(2024, 5, 2), 2, None, None)]
+    table = spark.createDataFrame(rows, specs.FACT_SESSIONS_BY_YEAR.struct())
+    path = f"{tmp_path}/fact"
+    schema.create_table(spark, specs.FACT_SESSIONS_BY_YEAR, path)
+    assert schema.append_rows(table, specs.FACT_SESSIONS_BY_YEAR, path).count() == 2
+    with pytest.raises(IntegrityError):
+        schema.append_rows(table.limit(1).withColumn("session_id", F.lit(9).cast("bigint")), specs.FACT_SESSIONS_BY_YEAR, path)
+    assert spark.read.parquet(path).count() == 2
+    with pytest.raises(Exception, match="(?i)exist"):
+        schema.create_table(spark, specs.FACT_SESSIONS_BY_YEAR, path)
+
+
 def test_truncate_cascade(spark, data_dir):
     rows = _counts(jobs.truncate_cascade_job(spark, f"{data_dir}/sf0.001"))
     for name in ("dim_users", "fact_sessions", "fact_program_outcomes"):
