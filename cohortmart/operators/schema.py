@@ -167,9 +167,7 @@ def write_table(
 ) -> DataFrame:
     """Check ``df`` against ``spec`` and write it; returns the stored table.
 
-    Checks run on the written copy when appending is not involved, so the
-    data is computed once; a failed check raises before the table is handed
-    back to the caller.
+    Checks run before anything is written, so a failed check leaves no table.
     """
     conformed = conform_schema(df, spec)
     validate(conformed, spec, parents)

@@ -192,13 +192,17 @@ def with_session_keys(clean: DataFrame) -> DataFrame:
 
 
 def rejected_sessions(sessions: DataFrame, members: DataFrame, kept: DataFrame) -> DataFrame:
-    """Latest records that were not loaded, with the first failing reason.
+    """Latest records of a raw feed that were not loaded, with the first failing reason."""
+    return rejected_records(latest_session_records(sessions), members, kept)
 
-    ``kept`` is the ``clean_sessions`` result. A valid record of a known
-    member that lost the per-(member, session number) choice is a
-    ``duplicate_step``.
+
+def rejected_records(latest: DataFrame, members: DataFrame, kept: DataFrame) -> DataFrame:
+    """Those of the ``latest`` records per session id that were not loaded, with the first failing reason.
+
+    ``kept`` holds the loaded sessions. A valid record of a known member that
+    lost the per-(member, session number) choice is a ``duplicate_step``.
     """
-    rec = row_reason(latest_session_records(sessions)).join(known_members(members), "user_id", "left")
+    rec = row_reason(latest).join(known_members(members), "user_id", "left")
     reason = (
         F.when(F.col("user_id").isNull(), F.lit("null_user"))
         .when(F.col("_known").isNull(), F.lit("unknown_user"))

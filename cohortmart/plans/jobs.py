@@ -3,8 +3,8 @@
 Each job takes a ``SparkSession`` and the folder holding the raw Parquet
 tables, runs one plan and returns its result as a DataFrame. Jobs that
 maintain a warehouse table write it (and any rejected rows) to a fresh
-folder below the warehouse root (see ``cohortmart.session``) after its
-checks pass, and return the stored table.
+folder below the warehouse root (see ``cohortmart.session``), and return the
+stored table once its checks have passed.
 """
 
 from __future__ import annotations

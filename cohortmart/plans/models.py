@@ -31,7 +31,7 @@ def _flag(c: str):
 
 
 def profile_features(users: DataFrame) -> DataFrame:
-    """Numeric profile: age (mean-filled, with a missing flag), flags, stage and condition codes."""
+    """Numeric profile: age (45 where it is missing, with a flag), flags, stage and condition codes."""
     return users.select(
         "user_id",
         F.coalesce(F.col("age").cast("double"), F.lit(45.0)).alias("age_f"),
@@ -170,10 +170,10 @@ def satisfaction_model(users: DataFrame, sessions: DataFrame, outcomes: DataFram
 
 
 def trajectory_vectors(sessions: DataFrame, length: int = PROGRAMME_LENGTH) -> DataFrame:
-    """Per member: score and relief at each session 1..16, carried forward past the last session.
+    """Per member: score and relief at each session 1..16.
 
-    A missing score takes the member's mean score, so gaps and dropouts do
-    not pull a trajectory towards zero.
+    A missing score, also past the last session, is the member's mean score,
+    so gaps and dropouts do not pull a trajectory towards zero.
     """
     aggs = [F.avg("pgic_score").alias("_mean")]
     for k in range(1, length + 1):

@@ -1,9 +1,8 @@
 """A versioned session fact maintained by merges of arriving records.
 
 State lives in a folder: ``v=<n>/records`` holds the latest record of every
-session id seen so far, ``v=<n>/fact`` the session fact derived from them
-under the load rules, and ``v=<n>/rejects`` the records of that merge that
-were not loaded. ``_progress`` is an append-only log of finished versions
+session id seen so far, and ``v=<n>/fact`` the session fact derived from
+them under the load rules. ``_progress`` is an append-only log of finished versions
 with a tag (a micro-batch id or a day); the current state is the version
 with the highest number in the log.
 
@@ -27,7 +26,7 @@ from pyspark.sql import types as T
 from cohortmart.operators.dedupe import earliest_per_key, latest_per_key
 from cohortmart.operators.ranking import rank_by_uniform
 from cohortmart.functions.draws import draw_uniform
-from cohortmart.plans.ingest import SESSION_COLUMNS, known_members, member_ids, row_reason
+from cohortmart.plans.ingest import SESSION_COLUMNS, member_ids, rejected_records, row_reason
 
 RECORD_COLUMNS = [
     "session_id", "recorded_at", "user_id", "session_date", "session_number", "pain_relief", "pgic_score",
@@ -72,8 +71,9 @@ class SessionFactStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(f"{self.root}/v={v}/fact")
 
-    def rejects(self) -> DataFrame | None:
-        return self._read(f"{self.root}/v=*/rejects")
+    def rejects(self, members: DataFrame) -> DataFrame:
+        """Current records that are not loaded, with the reason; a corrected record leaves them."""
+        return rejected_records(self.spark.read.parquet(f"{self.root}/v={self.current_version()}/records"), members, self.fact())
 
     # -------------------------------------------------------------- merging
 
@@ -122,16 +122,6 @@ class SessionFactStore:
             fact = kept.select(*SESSION_COLUMNS).unionByName(fact)
         fact.write.mode("overwrite").parquet(f"{out}/fact")
 
-        rej = row_reason(incoming).join(known_members(members), "user_id", "left")
-        reason = (
-            F.when(F.col("user_id").isNull(), F.lit("null_user"))
-            .when(F.col("_known").isNull(), F.lit("unknown_user"))
-            .otherwise(F.col("_row_reason"))
-        )
-        rej.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*RECORD_COLUMNS, "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/rejects")
-
         tags = [tags] if isinstance(tags, str) else list(tags)
         log_progress(spark, self.root, version, tags)
 

@@ -6,7 +6,7 @@ import uuid
 
 import pytest
 
-from cohortmart.plans.ingest import clean_sessions
+from cohortmart.plans.ingest import clean_sessions, rejected_sessions
 from cohortmart.session import shared_dir
 from cohortmart.streaming.store import SessionFactStore
 
@@ -48,6 +48,8 @@ def test_merges_equal_batch_load(spark, seed, batches):
     want = clean_sessions(spark.createDataFrame(rows, SESSIONS), members)
     assert sorted(tuple(r) for r in got.select(*COLS).collect()) == sorted(tuple(r) for r in want.select(*COLS).collect())
     assert got.select("session_id").distinct().count() == got.count()
+    rejected = lambda df: sorted((r.session_id, r.reason) for r in df.collect())
+    assert rejected(store.rejects(members)) == rejected(rejected_sessions(spark.createDataFrame(rows, SESSIONS), members, want))
 
 
 def test_replayed_batch_is_applied_once(spark):
