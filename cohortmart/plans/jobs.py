@@ -244,7 +244,7 @@ def upsert_outcomes_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def limit_outcomes_quota_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Outcomes with id at most 75% of the user count (the reference's outcome cap)."""
+    """Outcomes with id at most 75% of the user count, the planned number of completers."""
     raw = RawTables(spark, raw_dir)
     n_users = raw.users.count()
     return outcomes.limit_outcomes(raw.outcomes(), QUOTA_PERCENT * n_users // 100)

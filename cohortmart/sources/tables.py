@@ -54,6 +54,4 @@ def date_series(spark: SparkSession, start, end, name: str = "date_id") -> DataF
     """One row per day from ``start`` to ``end``, both included; empty when end < start."""
     first, last = _as_date(start), _as_date(end)
     days = max((last - first).days + 1, 0)
-    return spark.range(days).select(
-        F.date_add(F.lit(first), F.col("id").cast("int")).alias(name)
-    )
+    return int_series(spark, 0, days - 1).select(F.date_add(F.lit(first), F.col("n").cast("int")).alias(name))

@@ -125,3 +125,21 @@ def test_channel_with_only_superseded_records_has_no_rejected_share(spark):
     found = {r.source: r for r in session_source_quality(sessions, spark.createDataFrame([(5,)], "user_id long")).collect()}
     assert found["sms"].latest_records == 0 and found["sms"].rejected_share is None
     assert found["app"].rejected_share == 0
+
+
+def test_session_lists_are_ordered_by_number(spark):
+    rows = [(1, 3, dt.date(2024, 1, 9), None, 4), (1, 1, dt.date(2024, 1, 20), True, None), (2, 16, None, False, 7)]
+    sessions = spark.createDataFrame(rows, "user_id long, session_number int, date_id date, pain_relief boolean, pgic_score int")
+    found = {r.user_id: [tuple(x) for x in r.history] for r in metrics.member_session_history(sessions).collect()}
+    assert found == {1: [(1, dt.date(2024, 1, 20), True, None), (3, dt.date(2024, 1, 9), None, 4)], 2: [(16, None, False, 7)]}
+
+
+def test_long_run_scores_of_a_chain_solved_by_hand(spark):
+    from cohortmart.plans.chains import stationary_distribution
+
+    # Scores 1 and 2 alternate with chances 1/2 and 1/4 (long run 1:2); 3 moves to 2; the others stay.
+    moves = [(1, 1, 0.5), (1, 2, 0.5), (2, 1, 0.25), (2, 2, 0.75), (3, 2, 1.0)]
+    table = spark.createDataFrame(moves, "from_score int, to_score int, probability double")
+    found = {r.score: r.probability for r in stationary_distribution(table).collect()}
+    want = {1: 1 / 7, 2: 2 / 7, 3: 0.0, 4: 1 / 7, 5: 1 / 7, 6: 1 / 7, 7: 1 / 7}
+    assert all(abs(found[k] - want[k]) < 1e-9 for k in want)

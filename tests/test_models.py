@@ -27,3 +27,13 @@ def test_satisfaction_predictions_in_range(spark, data_dir):
     pred = models.satisfaction_model(raw.users, raw.clean_sessions, raw.outcomes())
     assert pred.count() == raw.outcomes().count()
     assert pred.where((F.col("predicted_satisfaction") < 0) | (F.col("predicted_satisfaction") > 10)).count() == 0
+
+
+def test_clusters_tell_opposite_trajectories_apart(spark):
+    import datetime as dt
+
+    # Made up: one group rises to high scores with relief, the other stays low without.
+    rows = [(u, n, dt.date(2024, 1, n), u % 2 == 0 and n > 3, min(7, 2 + n // 2) if u % 2 == 0 else 1 + n % 2) for u in range(60) for n in range(1, 17)]
+    sessions = spark.createDataFrame(rows, "user_id long, session_number int, date_id date, pain_relief boolean, pgic_score int")
+    found = {r.user_id: r.cluster for r in models.member_trajectory_clusters(sessions, k=2).collect()}
+    assert len(found) == 60 and {found[u] for u in range(0, 60, 2)}.isdisjoint({found[u] for u in range(1, 60, 2)})
