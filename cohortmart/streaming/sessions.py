@@ -35,45 +35,43 @@ def start_session_upsert(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, members, version=batch_id, tags=[f"batch:{batch_id}"])
+        store.merge(batch, members, tag=f"batch:{batch_id}")
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def arrival_days(sessions: DataFrame) -> list:
-    """The UTC days of ``recorded_at`` present, in order (one small row per day)."""
-    days = sessions.select(utc_date(F.col("recorded_at")).alias("day")).distinct().orderBy("day")
-    return [r["day"] for r in days.collect()]
+def land_by_arrival_day(sessions: DataFrame, landing_dir: str) -> int:
+    """Store raw records in one folder per UTC day of ``recorded_at``; returns the number of days."""
+    by_day = sessions.withColumn("arrival_day", utc_date(F.col("recorded_at")))
+    # Range partitions split a day that is much larger than the others.
+    by_day.repartitionByRange("arrival_day", "recorded_at").write.partitionBy("arrival_day").parquet(landing_dir)
+    return len(landed_days(sessions.sparkSession.read.parquet(landing_dir)))
+
+
+def landed_days(landed: DataFrame) -> list:
+    """The arrival days landed so far, in order (one small row per day)."""
+    return [r["arrival_day"] for r in landed.select("arrival_day").distinct().orderBy("arrival_day").collect()]
 
 
 def run_daily_batches(
     spark: SparkSession,
-    sessions: DataFrame,
+    landing_dir: str,
     members: DataFrame,
     state_dir: str,
     stop_after_days: int | None = None,
-    days_per_merge: int = 1,
 ) -> SessionFactStore:
-    """Merge records day by day, in order of arrival, skipping days already done.
+    """Merge landed records day by day, in order of arrival, skipping days already done.
 
-    Every processed day is logged in the store's progress; a restarted run
-    reads the log and continues with the first day not in it. Several
-    consecutive days may share one merge (``days_per_merge``); the merge
-    rules do not depend on how days are grouped. ``stop_after_days`` ends
-    the run early, as a stopped job would.
+    Each day is one merge, logged in the store's progress; a restarted run
+    reads the log and continues with the first day not in it.
+    ``stop_after_days`` ends the run early, as a stopped job would.
     """
     store = SessionFactStore(spark, state_dir)
     done = store.done_tags()
-    todo = [d for d in arrival_days(sessions) if f"day:{d.isoformat()}" not in done]
-    if stop_after_days is not None:
-        todo = todo[:stop_after_days]
-    version = (store.current_version() or 0) + 1
-    day_col = utc_date(F.col("recorded_at"))
-    for i in range(0, len(todo), days_per_merge):
-        group = todo[i:i + days_per_merge]
-        batch = sessions.where(day_col.isin(group))
-        store.merge(batch, members, version=version, tags=[f"day:{d.isoformat()}" for d in group])
-        version += 1
+    landed = spark.read.parquet(landing_dir)
+    todo = [d for d in landed_days(landed) if f"day:{d.isoformat()}" not in done]
+    for day in todo[:stop_after_days]:
+        store.merge(landed.where(F.col("arrival_day") == day), members, tag=f"day:{day.isoformat()}")
     return store

@@ -1,19 +1,21 @@
-"""A versioned session fact maintained by merges of arriving records.
-
-State lives in a folder: ``v=<n>/records`` holds the latest record of every
-session id seen so far, and ``v=<n>/fact`` the session fact derived from
-them under the load rules. ``_progress`` is an append-only log of finished versions
-with a tag (a micro-batch id or a day); the current state is the version
-with the highest number in the log.
-
-A merge recomputes the fact only for the (member, session number) keys its
-records affect; the other fact rows are carried over unchanged, keeping
-their keys. Plain Parquet has no in-place MERGE, so each version still
-rewrites the records and fact tables: the write grows with the state, and
-batches should be sized (a day, a few minutes of a busy stream) so the
-rewrite is amortised. Writing a version is idempotent: a replayed batch
-overwrites its own folder and logs the same version again, so a restart
-never applies a record twice.
+"""A session fact kept current by merges that write only what changed.
+
+The state is two logs of small Parquet tables, one table per merge:
+
+- ``records``: the latest record of every session id that the merge saw. If a
+  correction moved a record to another (member, session number), a second row
+  marks the old place as left (``here`` is false).
+- ``fact``: the sessions now loaded for the (member, session number) keys that
+  the merge touched. A key that lost its session has a row without one.
+
+Readers take the newest row of each key. Every ``FAN`` merges their tables are
+combined into one, every ``FAN`` of those into a larger one, and so on, so a
+reader opens few tables and a row is rewritten a few times at most. No table
+is ever changed once its merge is done.
+
+``progress`` names the finished merges. A merge that was cut off is not named
+there and is written again; a merge that is named there is skipped. So no
+record is applied twice.
 """
 
 from __future__ import annotations
@@ -21,122 +23,156 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortmart.operators.dedupe import earliest_per_key, latest_per_key
-from cohortmart.operators.ranking import rank_by_uniform
-from cohortmart.functions.draws import draw_uniform
 from cohortmart.plans.ingest import SESSION_COLUMNS, member_ids, rejected_records, row_reason
 
+FAN = 8  # tables of one size that are combined into the next size
+
+SLOT = ["user_id", "session_number"]
 RECORD_COLUMNS = [
     "session_id", "recorded_at", "user_id", "session_date", "session_number", "pain_relief", "pgic_score",
 ]
-_PROGRESS_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("tag", T.StringType()),
-])
+_PROGRESS = "version bigint, tag string"
+_SCHEMAS = {
+    "records": "session_id bigint, user_id bigint, session_number int, recorded_at timestamp, here boolean, "
+               "session_date date, pain_relief boolean, pgic_score int",
+    "fact": "user_id bigint, session_number int, version string, source_session_id bigint, date_id date, "
+            "pain_relief boolean, pgic_score int",
+}
+
+
+def covering_ranges(version: int) -> list[tuple[int, int]]:
+    """The stored tables that together hold merges 1 to ``version``, largest first."""
+    size, ranges, start = 1, [], 1
+    while size * FAN <= version:
+        size *= FAN
+    while size:
+        while start + size - 1 <= version:
+            ranges.append((start, start + size - 1))
+            start += size
+        size //= FAN
+    return ranges
 
 
 class SessionFactStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known = None
+        log = read_progress(spark, self.root)
+        self._done = {} if log is None else {r["tag"]: r["version"] for r in log.collect()}  # one row per merge
 
     # -------------------------------------------------------------- reading
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+    def done_tags(self) -> set[str]:
+        """Tags of the finished merges."""
+        return set(self._done)
+
+    def _path(self, log: str, first: int, last: int) -> str:
+        return f"{self.root}/{log}/{first}-{last}"
 
-    def progress(self) -> DataFrame:
-        log = self._read(f"{self.root}/_progress")
-        return log if log is not None else self.spark.createDataFrame([], _PROGRESS_SCHEMA)
+    def _read(self, log: str, ranges: list[tuple[int, int]]) -> DataFrame:
+        reader = self.spark.read.schema(_SCHEMAS[log])
+        if not ranges:
+            return self.spark.createDataFrame([], _SCHEMAS[log])
+        return reader.parquet(*[self._path(log, *r) for r in ranges])
 
-    def done_tags(self) -> set[str]:
-        """Tags of finished merges (small: one row per merge)."""
-        return {r["tag"] for r in self.progress().select("tag").distinct().collect()}
-
-    def current_version(self, below: int | None = None) -> int | None:
-        log = self.progress()
-        if below is not None:
-            log = log.where(F.col("version") < below)
-        return log.agg(F.max("version")).first()[0]
-
-    def fact(self, version: int | None = None) -> DataFrame:
-        v = self.current_version() if version is None else version
-        if v is None:
-            schema = "session_id bigint, source_session_id bigint, user_id bigint, date_id date, session_number int, pain_relief boolean, pgic_score int"
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.root}/v={v}/fact")
+    def records(self) -> DataFrame:
+        """The latest record of every session id."""
+        rows = self._read("records", covering_ranges(len(self._done))).where("here")
+        return latest_per_key(rows, ["session_id"], ["recorded_at"], columns=RECORD_COLUMNS)
+
+    def fact(self) -> DataFrame:
+        """The loaded sessions. A record is loaded once at most, so its id also serves as the key."""
+        rows = latest_per_key(self._read("fact", covering_ranges(len(self._done))), SLOT, ["version"])
+        return rows.where(F.col("source_session_id").isNotNull()).withColumn(
+            "session_id", F.col("source_session_id")).select(*SESSION_COLUMNS)
 
     def rejects(self, members: DataFrame) -> DataFrame:
         """Current records that are not loaded, with the reason; a corrected record leaves them."""
-        return rejected_records(self.spark.read.parquet(f"{self.root}/v={self.current_version()}/records"), members, self.fact())
+        return rejected_records(self.records(), members, self.fact())
 
     # -------------------------------------------------------------- merging
 
-    def merge(self, batch: DataFrame, members: DataFrame, version: int, tags) -> None:
-        """Merge raw session records into the state as ``version``, logging ``tags`` as done."""
-        spark = self.spark
-        incoming = latest_per_key(batch.select(*RECORD_COLUMNS), ["session_id"], ["recorded_at"], columns=RECORD_COLUMNS)
-        prev = self.current_version(below=version)
-        out = f"{self.root}/v={version}"
-        if prev is None:
-            records = incoming
-            old_fact = None
-            touched = incoming
-        else:
-            old_records = spark.read.parquet(f"{self.root}/v={prev}/records")
-            ids = incoming.select("session_id")
-            replaced = old_records.join(ids, "session_id", "left_semi")
-            merged = latest_per_key(replaced.unionByName(incoming), ["session_id"], ["recorded_at"], columns=RECORD_COLUMNS)
-            records = old_records.join(ids, "session_id", "left_anti").unionByName(merged)
-            old_fact = spark.read.parquet(f"{self.root}/v={prev}/fact")
-            touched = replaced.unionByName(incoming)
-        records.write.mode("overwrite").parquet(f"{out}/records")
-        records = spark.read.parquet(f"{out}/records")
-
-        keys = touched.where(F.col("user_id").isNotNull() & F.col("session_number").isNotNull()).select(
-            "user_id", "session_number"
-        ).distinct()
-        candidates = row_reason(records.join(keys, ["user_id", "session_number"], "left_semi"))
-        chosen = earliest_per_key(
-            candidates.where(F.col("_row_reason").isNull()),
-            ["user_id", "session_number"], ["recorded_at", "session_id"], columns=RECORD_COLUMNS,
-        ).join(member_ids(members), "user_id", "left_semi")
-        fresh = chosen.select(
-            F.col("session_id").alias("source_session_id"), "user_id",
-            F.col("session_date").alias("date_id"), "session_number", "pain_relief", "pgic_score",
-        )
-        if old_fact is None:
-            kept, start = None, 1
-        else:
-            kept = old_fact.join(keys, ["user_id", "session_number"], "left_anti")
-            start = (old_fact.agg(F.max("session_id")).first()[0] or 0) + 1
-        drawn = fresh.withColumn("_u", draw_uniform(["user_id", "session_number"], "session_key"))
-        keyed = rank_by_uniform(drawn, "_u", ["user_id", "session_number"], out="session_id", start=start)
-        fact = keyed.select(*SESSION_COLUMNS)
-        if kept is not None:
-            fact = kept.select(*SESSION_COLUMNS).unionByName(fact)
-        fact.write.mode("overwrite").parquet(f"{out}/fact")
-
-        tags = [tags] if isinstance(tags, str) else list(tags)
-        log_progress(spark, self.root, version, tags)
-
-
-def log_progress(spark: SparkSession, root: str, version: int, tags) -> None:
-    """Record ``version`` as finished, with its tags, in the append-only progress log."""
-    rows = [(version, t) for t in tags]
-    spark.createDataFrame(rows, _PROGRESS_SCHEMA).write.mode("append").parquet(f"{root}/_progress")
+    def merge(self, batch: DataFrame, members: DataFrame, tag: str) -> None:
+        """Merge raw session records into the state, once for each ``tag``."""
+        if tag in self._done:
+            return
+        version = len(self._done) + 1
+        before = covering_ranges(version - 1)
+        self._merge_records(batch, before, version)
+        self._merge_fact(self._known_ids(members), before, version)
+        self._combine(version)
+        log_progress(self.spark, self.root, version, tag)
+        self._done[tag] = version
+
+    def _known_ids(self, members: DataFrame) -> DataFrame:
+        """Member ids, written once for all merges of this run."""
+        if self._known is None:
+            path = f"{self.root}/members/{len(self._done) + 1}"
+            member_ids(members).write.mode("overwrite").parquet(path)
+            self._known = self.spark.read.parquet(path)
+        return self._known
+
+    def _merge_records(self, batch: DataFrame, before, version: int) -> None:
+        incoming = batch.select(*RECORD_COLUMNS)
+        stored = self._read("records", before).join(incoming.select("session_id"), "session_id", "left_semi")
+        record = F.struct("recorded_at", "user_id", "session_number", "session_date", "pain_relief", "pgic_score")
+        # Rows that mark a left place carry no record of their own.
+        seen = incoming.withColumn("here", F.lit(True)).unionByName(stored).groupBy("session_id").agg(
+            F.max(F.when(F.col("here"), record)).alias("r"), F.collect_set(F.struct(*SLOT)).alias("places"))
+        rows = seen.select("session_id", "r", F.explode("places").alias("place")).select(
+            "session_id", "place.*", "r.recorded_at",
+            F.col("place").eqNullSafe(F.struct("r.user_id", "r.session_number")).alias("here"),
+            "r.session_date", "r.pain_relief", "r.pgic_score")
+        rows.write.mode("overwrite").parquet(self._path("records", version, version))
+
+    def _merge_fact(self, known: DataFrame, before, version: int) -> None:
+        touched = self._read("records", [(version, version)]).select(*SLOT).dropna()
+        rivals = self._read("records", [*before, (version, version)]).join(touched, SLOT, "left_semi")
+        current = latest_per_key(rivals, ["session_id", *SLOT], ["recorded_at"])
+        # A record that may not be loaded sorts last and leaves its key without a session.
+        ranked = row_reason(current).withColumn("_barred", ~F.col("here") | F.col("_row_reason").isNotNull())
+        first = earliest_per_key(ranked, SLOT, ["_barred", "recorded_at", "session_id"])
+        # As text, the version stays out of the generated code, which all merges then share.
+        rows = first.join(known, "user_id").select(
+            *SLOT, F.lit(f"{version:012d}").alias("version"),
+            F.when(~F.col("_barred"), F.col("session_id")).alias("source_session_id"),
+            F.col("session_date").alias("date_id"), "pain_relief", "pgic_score")
+        rows.write.mode("overwrite").parquet(self._path("fact", version, version))
+
+    def _combine(self, version: int) -> None:
+        """Combine the last ``FAN`` tables of each size that ``version`` completes."""
+        size = 1
+        while version % (size * FAN) == 0:
+            parts = [(last - size + 1, last) for last in range(version - size * (FAN - 1), version + 1, size)]
+            target = (parts[0][0], version)
+            latest_per_key(self._read("records", parts), ["session_id", *SLOT], ["recorded_at"]).write.mode(
+                "overwrite").parquet(self._path("records", *target))
+            latest_per_key(self._read("fact", parts), SLOT, ["version"]).write.mode(
+                "overwrite").parquet(self._path("fact", *target))
+            size *= FAN
+
+
+def read_progress(spark: SparkSession, root: str) -> DataFrame | None:
+    """The log of finished merges below ``root``, or None before the first."""
+    try:
+        return spark.read.schema(_PROGRESS).parquet(f"{root}/_progress")
+    except AnalysisException:
+        return None
+
+
+def log_progress(spark: SparkSession, root: str, version: int, tag: str) -> None:
+    """Record ``version`` as finished in the append-only progress log."""
+    row = spark.range(1).select(F.lit(version).cast("bigint").alias("version"), F.lit(tag).alias("tag"))
+    row.coalesce(1).write.mode("append").parquet(f"{root}/_progress")
 
 
 def latest_logged_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
     """Highest finished version in ``root``'s progress log (optionally below a bound)."""
-    try:
-        log = spark.read.parquet(f"{root}/_progress")
-    except AnalysisException:
+    log = read_progress(spark, root)
+    if log is None:
         return None
     if below is not None:
         log = log.where(F.col("version") < below)

@@ -1,6 +1,7 @@
 """Merging session records batch by batch ends where one batch load ends."""
 
 import datetime as dt
+import os
 import random
 import uuid
 
@@ -8,7 +9,8 @@ import pytest
 
 from cohortmart.plans.ingest import clean_sessions, rejected_sessions
 from cohortmart.session import shared_dir
-from cohortmart.streaming.store import SessionFactStore
+from cohortmart.streaming.sessions import land_by_arrival_day, run_daily_batches
+from cohortmart.streaming.store import FAN, SessionFactStore, covering_ranges
 
 SESSIONS = "session_id long, user_id long, session_date date, session_number int, condition_id long, pain_relief boolean, pgic_score int, recorded_at timestamp, source string, note string"
 COLS = ["source_session_id", "user_id", "date_id", "session_number", "pain_relief", "pgic_score"]
@@ -33,7 +35,7 @@ def feed(seed: int, n: int = 120):
     return rows
 
 
-@pytest.mark.parametrize("seed,batches", [(1, 3), (2, 5), (3, 1)])
+@pytest.mark.parametrize("seed,batches", [(1, 3), (2, 20), (3, 1)])
 def test_merges_equal_batch_load(spark, seed, batches):
     rows = feed(seed)
     members = spark.createDataFrame([(u,) for u in (1, 2, 3, 4)], "user_id long")
@@ -43,7 +45,7 @@ def test_merges_equal_batch_load(spark, seed, batches):
     for i in range(batches):
         part = ordered[i * size:(i + 1) * size]
         if part:
-            store.merge(spark.createDataFrame(part, SESSIONS), members, version=i, tags=[f"batch:{i}"])
+            store.merge(spark.createDataFrame(part, SESSIONS), members, tag=f"batch:{i}")
     got = store.fact()
     want = clean_sessions(spark.createDataFrame(rows, SESSIONS), members)
     assert sorted(tuple(r) for r in got.select(*COLS).collect()) == sorted(tuple(r) for r in want.select(*COLS).collect())
@@ -57,8 +59,40 @@ def test_replayed_batch_is_applied_once(spark):
     members = spark.createDataFrame([(u,) for u in (1, 2, 3, 4)], "user_id long")
     store = SessionFactStore(spark, f"{shared_dir(spark)}/test-store-{uuid.uuid4().hex}")
     first, second = rows[:80], rows[80:]
-    store.merge(spark.createDataFrame(first, SESSIONS), members, version=0, tags=["batch:0"])
-    store.merge(spark.createDataFrame(second, SESSIONS), members, version=1, tags=["batch:1"])
-    store.merge(spark.createDataFrame(second, SESSIONS), members, version=1, tags=["batch:1"])
+    store.merge(spark.createDataFrame(first, SESSIONS), members, tag="batch:0")
+    store.merge(spark.createDataFrame(second, SESSIONS), members, tag="batch:1")
+    store.merge(spark.createDataFrame(second, SESSIONS), members, tag="batch:1")
     want = clean_sessions(spark.createDataFrame(rows, SESSIONS), members)
     assert sorted(tuple(r) for r in store.fact().select(*COLS).collect()) == sorted(tuple(r) for r in want.select(*COLS).collect())
+
+
+def test_covering_ranges_are_gapless_and_few():
+    for version in range(600):
+        ranges = covering_ranges(version)
+        assert [v for first, last in ranges for v in range(first, last + 1)] == list(range(1, version + 1))
+        assert len(ranges) <= (FAN - 1) * 4
+
+
+def stored_files(root):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(root) for f in files}
+
+
+def test_days_are_merged_singly_and_stored_files_stay(spark):
+    rows = [r[:7] + (r[7].replace(month=1, day=1 + r[7].day % 5),) + r[8:] for r in feed(11, 60)]
+    members = spark.createDataFrame([(u,) for u in (1, 2, 3, 4)], "user_id long")
+    root = f"{shared_dir(spark)}/test-daily-{uuid.uuid4().hex}"
+    raw = spark.createDataFrame(rows, SESSIONS).dropDuplicates(["session_id", "recorded_at"])
+    raw.write.parquet(f"{root}/raw")
+    raw = spark.read.parquet(f"{root}/raw")
+    days = land_by_arrival_day(raw, f"{root}/landing")
+    assert days == 5
+    first = run_daily_batches(spark, f"{root}/landing", members, f"{root}/state", stop_after_days=2)
+    assert len(first.done_tags()) == 2
+    before = stored_files(f"{root}/state")
+    second = run_daily_batches(spark, f"{root}/landing", members, f"{root}/state")
+    after = stored_files(f"{root}/state")
+    # The log's own success marker is the only file written again.
+    assert all(after[f] == t for f, t in before.items() if "_SUCCESS" not in f)
+    assert len(second.done_tags()) == second.spark.read.parquet(f"{root}/state/_progress").count() == days
+    want = clean_sessions(raw, members)
+    assert sorted(map(tuple, second.fact().select(*COLS).collect())) == sorted(map(tuple, want.select(*COLS).collect()))
