@@ -25,7 +25,7 @@ from cohortmart.operators.integrity import (
 from cohortmart.plans import calendar as cal
 from cohortmart.operators.expand import expand_steps
 from cohortmart.operators.ranking import assign_dense_keys
-from cohortmart.plans import checks, dimensions, ingest, metrics, outcomes, specs, synthetic, warehouse
+from cohortmart.plans import checks, dimensions, fact_history, ingest, metrics, outcomes, research, specs, synthetic, warehouse
 from cohortmart.session import new_run_dir
 from cohortmart.sources.tables import scan_table
 
@@ -717,6 +717,32 @@ def session_member_as_of_job(spark, raw_dir):
     return metrics.session_member_as_of(raw.clean_sessions, versions)
 
 
+def session_fact_history_job(spark, raw_dir):
+    """Write every state the session fact has had, so that any past report can be reproduced."""
+    raw = RawTables(spark, raw_dir)
+    history = fact_history.session_fact_history(raw.sessions, raw.members)
+    return _write(history.select(*fact_history.HISTORY_COLUMNS), f"{new_run_dir(spark, 'session_fact_history')}/history")
+
+
+def research_export_job(spark, raw_dir):
+    """Write the results to publish for research, and beside them the number of users withheld."""
+    raw = RawTables(spark, raw_dir)
+    out = new_run_dir(spark, "research_export")
+    results = _write(research.member_results(raw.users, raw.outcome_rows()), f"{out}/results")
+    published, withheld = research.research_export(results)
+    _write(withheld.agg(F.count(F.lit(1)).alias("withheld_users")), f"{out}/withheld")
+    return _write(published, f"{out}/export")
+
+
+def synthetic_target_report_job(spark, raw_dir):
+    """Generate programmes, sessions and outcomes and compare them with the generator's targets."""
+    raw = RawTables(spark, raw_dir)
+    out = new_run_dir(spark, "synthetic_target_report")
+    params = _write(synthetic.build_user_params(raw.users, QUOTA_PERCENT), f"{out}/user_params")
+    sessions = _write(synthetic.build_sessions(params), f"{out}/fact_sessions")
+    return metrics.synthetic_target_report(params, sessions, synthetic.build_synthetic_outcomes(sessions))
+
+
 # ------------------------------------------------------------------ approximate and chain reports
 
 

@@ -37,7 +37,7 @@ def users_with_summary(users: DataFrame, sessions: DataFrame, by: Sequence[str])
     return users.select("user_id", *by).join(member_summary(sessions), "user_id", "left")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
     cond = None
     for c in cols:
@@ -68,7 +68,7 @@ def dropout_curve(users: DataFrame, sessions: DataFrame, by: Sequence[str] = ("c
     grid = hist.groupBy(*by).agg(F.max("session_number").alias("_top")).select(
         *by, F.explode(F.sequence(F.lit(1), F.col("_top"))).alias("session_number")
     )
-    curve = _null_safe_join(grid, hist, [*by, "session_number"]).fillna(0, ["stopped"])
+    curve = null_safe_join(grid, hist, [*by, "session_number"]).fillna(0, ["stopped"])
     down = Window.partitionBy(*by).orderBy(F.col("session_number").desc()).rowsBetween(Window.unboundedPreceding, 0)
     return curve.select(
         *by,
@@ -247,7 +247,7 @@ def relief_survival_curve(users: DataFrame, sessions: DataFrame, by: Sequence[st
         *by, F.col("first_relief_session").alias("session_number")
     ).agg(F.count(F.lit(1)).alias("events"))
     grid = s.select(*by).distinct().select(*by, F.explode(F.sequence(F.lit(1), F.lit(length))).alias("session_number"))
-    table = _null_safe_join(_null_safe_join(grid, at_risk, [*by, "session_number"]), events, [*by, "session_number"])
+    table = null_safe_join(null_safe_join(grid, at_risk, [*by, "session_number"]), events, [*by, "session_number"])
     table = table.fillna(0, ["at_risk", "events"])
     factor = F.when(F.col("at_risk") > 0, F.lit(1.0) - F.col("events").cast("double") / F.col("at_risk").cast("double")).otherwise(F.lit(1.0))
     upto = Window.partitionBy(*by).orderBy("session_number").rowsBetween(Window.unboundedPreceding, 0)
@@ -587,3 +587,38 @@ def session_member_as_of(sessions: DataFrame, history: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(in_force, version)), F.min(version)).alias("version")
     )
     return taken.select("source_session_id", "user_id", "date_id", "version.*")
+
+
+def synthetic_target_report(users: DataFrame, sessions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Generated sessions and outcomes against the targets that the generator is meant to meet.
+
+    One row per target: the users or outcomes covered, the stated and the
+    measured value, and their difference (null if nothing is covered).
+    """
+    per_user = users_with_summary(users, sessions, ["condition_id"])
+    second = F.col("condition_id") == 2
+
+    def share(flag):
+        return F.avg(F.coalesce(flag, F.lit(False)).cast("double"))
+
+    of_users = per_user.agg(
+        F.count(F.lit(1)).alias("users"), F.count_if(second).alias("second"),
+        share(F.col("completed")).alias("completion"),
+        F.avg(F.when(second, F.coalesce(F.col("first_relief_session") <= 9, F.lit(False)).cast("double"))).alias("relief"),
+        share(F.col("last_score") >= 5).alias("final"),
+    )
+    of_outcomes = outcomes.agg(
+        F.count("satisfaction_score").alias("outcomes"), F.avg(F.col("satisfaction_score").cast("double")).alias("satisfaction"))
+    targets = [
+        ("completion", "users", 0.75, "completion"),
+        ("relief_by_session_9", "second", 0.67, "relief"),
+        ("final_score_at_least_5", "users", 0.81, "final"),
+        ("mean_satisfaction", "outcomes", 9.0, "satisfaction"),
+    ]
+    rows = F.array(*[
+        F.struct(F.lit(name).alias("target"), F.col(n).alias("counted"), F.lit(stated).alias("stated"), F.col(value).alias("measured"))
+        for name, n, stated, value in targets
+    ])
+    # Both sides are single rows.
+    report = of_users.join(of_outcomes, how="cross").select(F.explode(rows).alias("t")).select("t.*")
+    return report.withColumn("difference", F.col("measured") - F.col("stated"))

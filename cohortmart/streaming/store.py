@@ -167,13 +167,3 @@ def log_progress(spark: SparkSession, root: str, version: int, tag: str) -> None
     """Record ``version`` as finished in the append-only progress log."""
     row = spark.range(1).select(F.lit(version).cast("bigint").alias("version"), F.lit(tag).alias("tag"))
     row.coalesce(1).write.mode("append").parquet(f"{root}/_progress")
-
-
-def latest_logged_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """Highest finished version in ``root``'s progress log (optionally below a bound)."""
-    log = read_progress(spark, root)
-    if log is None:
-        return None
-    if below is not None:
-        log = log.where(F.col("version") < below)
-    return log.agg(F.max("version")).first()[0]
