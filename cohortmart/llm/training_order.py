@@ -123,9 +123,9 @@ def write_training_order(
             if len(ends) > 1:
                 yield piece(at, ends, data)
                 at += len(data)
+        if read and at + len(rest) == total:  # the last bytes may all have gone out as the end of an earlier task's sequence
+            rest = np.append(rest, np.full(-total % length, END, np.uint8))
         if len(rest):
-            if at + len(rest) == total:
-                rest = np.append(rest, np.full(-total % length, END, np.uint8))
             yield piece(at, np.array([0, len(rest)]), rest)
         if read != held.value[1].get(part, 0):
             raise RuntimeError(f"partition {part} of the documents changed while they were read")
@@ -142,10 +142,14 @@ def write_training_order(
             whole = []
             for tokens in batch.column(0).to_pylist():
                 rest = rest + tokens if rest else tokens
+                if len(rest) > length:
+                    raise RuntimeError("a sequence lacks some of its parts")
                 if len(rest) == length:
                     whole.append(rest)
                     rest = b""
             yield pa.RecordBatch.from_arrays([pa.array(whole, pa.binary())], ["tokens"])
+        if rest:
+            raise RuntimeError("a sequence lacks some of its parts")
 
     (
         packed.mapInArrow(cut, "slot long, at long, tokens binary")

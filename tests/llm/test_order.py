@@ -58,6 +58,16 @@ def test_sequences_in_corpus_order_give_the_texts_back(spark, table, odd):
         assert file.read(64) == next(r.tokens for r in rows if r.slot == 230)
 
 
+@pytest.mark.parametrize("sizes", [[500, 10], [10, 10], [3], [500, 10, 0], [0, 70, 1, 0, 2], [60, 4], [64, 64, 1]])
+def test_small_last_partitions_lose_nothing(spark, table, sizes):
+    texts = {k: chr(97 + k) * n for k, n in enumerate(sizes)}
+    documents = table(texts).repartitionById(len(sizes), F.col("doc_id").cast("int")).checkpoint()
+    made = order.write_training_order(documents, F.encode("text", "UTF-8"), length=64)
+    rows = sorted(order.read_training_order(spark, made).collect(), key=lambda r: r.sequence)
+    stream = "".join(texts.values()).encode()
+    assert b"".join(r.tokens for r in rows) == stream + b"\xff" * (-len(stream) % 64)
+
+
 def test_no_documents_give_no_sequences(spark, table):
     made = order.write_training_order(table({}), order.byte_tokens(F.col("text")))
     assert made.size == 0 and order.read_training_order(spark, made).count() == 0
