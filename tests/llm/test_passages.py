@@ -46,21 +46,30 @@ def test_no_items_and_no_documents(spark, table, odd):
     assert decontaminate.contaminated_passages(table({}), some).count() == 0
 
 
-def _best_passages(text, templates, containment):
+def _passages(text, containment):
+    """Every matching passage by trying each place; overlapping ones of a label are joined."""
     found, out = plain.words(text), []
-    for label, template in sorted(templates.items()):
-        held, n = set(template.split()), len(template.split())
-        scores = [(len(held & set(found[k : k + n])) / len(held), -k) for k in range(max(len(found) - n, 0) + 1 if found else 0)]
-        if scores and max(scores)[0] >= containment - 1e-9:
-            out.append((label, -max(scores)[1], max(scores)[0]))
-    return out
+    for label, template, needs, bars in licences.TEMPLATES:
+        template = plain.words(template)
+        held, n = set(template), len(template)
+        for k in range(max(len(found) - n, 0) + 1 if found else 0):
+            here = set(found[k : k + n])
+            if len(held & here) / len(held) >= containment - 1e-9 and set(needs.split()) <= here and not here & set(bars.split()):
+                out.append((label, k, min(k + n, len(found)), len(held & here) / len(held)))
+    joined = []
+    for label, start, end, share in sorted(out):
+        if joined and joined[-1][0] == label and start < joined[-1][2]:
+            _, first, last, best = joined.pop()
+            start, end, share = first, max(last, end), max(best, share)
+        joined.append((label, start, end, share))
+    return joined
 
 
 def test_licence_passages_equal_brute_force(table, odd):
     rng = random.Random(13)
     texts = dict(odd)
     for k in range(80):
-        passage = rng.choice([*licences.TEMPLATES.values(), *licences.PHRASES]).split()
+        passage = rng.choice([*[x.text for x in licences.TEMPLATES], *licences.PHRASES]).split()
         if k % 3:
             passage[rng.randrange(len(passage))] = rng.choice(["license", "the", "other"])
         found = rng.choices(["the", "license", "cc", "by", "under", "word", "reserved", "0"], k=rng.choice([0, 3, 40]))
@@ -68,8 +77,29 @@ def test_licence_passages_equal_brute_force(table, odd):
     rows = licences.scan_licences(table(texts)).collect()
     assert {r.doc_id: r.n_words for r in rows} == {i: len(plain.words(t)) for i, t in texts.items()}
     assert {r.doc_id: [tuple(x) for x in r.places] for r in rows} == {i: plain.phrases(t, licences.PHRASES) for i, t in texts.items()}
-    got = {r.doc_id: [(x.label, x.place, x.containment) for x in r.matches] for r in rows}
-    assert got == {i: _best_passages(t, licences.TEMPLATES, 0.8) for i, t in texts.items()}
+    got = {r.doc_id: [tuple(x) for x in r.matches] for r in rows}
+    assert got == {i: _passages(t, 0.8) for i, t in texts.items()}
+
+
+def test_licences_are_told_from_their_neighbours(table):
+    notice = next(x.text for x in licences.TEMPLATES if x.label == "mit" and "charge" in x.text)
+    wanted = {
+        notice: "mit",
+        "Released under the BSD license": "bsd",
+        "Licensed under CC BY-SA 4.0": "cc-by-sa",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "Licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "This work is licensed under the GNU General Public License, version 2": "gpl-2",
+        "This work is licensed under the GNU Lesser General Public License, version 3": "lgpl-3",
+    }
+    rows = licences.scan_licences(table(enumerate(wanted))).collect()
+    assert {r.doc_id: [x.label for x in r.matches] for r in rows} == {k: [x] for k, x in enumerate(wanted.values())}
+
+
+def test_each_copy_of_a_notice_is_found(table):
+    line, between = "Released under the MIT License. ", "other words " * 20
+    row = licences.scan_licences(table({1: (line + between) * 3})).first()
+    assert [x.label for x in row.matches] == ["mit"] * 3 and all(x.containment == 1 for x in row.matches)
 
 
 def test_licences_of_no_documents(table):
