@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ ORDER = 4
 CLASSES = 48
 #: Symbols of average trusted text added to each document, so that a few odd letters don't decide.
 PRIOR = 100
-#: Share of trusted texts of a language that must pass.
+#: Share of trusted texts that must pass.
 PASSING = 0.995
 
 
@@ -150,9 +151,11 @@ def classify_quality(documents: DataFrame, trusted_ids: DataFrame, passing: floa
     """Score every document against the documents named by ``trusted_ids`` (doc_id).
 
     One row per input row: doc_id, lang, perplexity, threshold, accepted. The
-    threshold is the ``passing`` quantile of the trusted texts of the same
-    lang, null lang included; a lang without trusted texts takes that of all,
-    and without any trusted text everything is accepted. Null and empty texts
+    threshold is the mean of the trusted texts of the same lang, null lang
+    included, plus a spread that lets the share ``passing`` of the trusted texts
+    of all languages pass, so a few texts never decide alone. A lang without
+    trusted texts takes the threshold of all; with fewer than two trusted texts
+    everything is accepted. Null and empty texts
     have average perplexity. Rows that repeat a doc_id are scored alike. Other
     columns are left out.
     """
@@ -164,13 +167,19 @@ def classify_quality(documents: DataFrame, trusted_ids: DataFrame, passing: floa
     known = scored.join(trusted_ids, "doc_id", "left_semi")
     usual = known.agg(F.sum("bits") / F.sum("n_symbols")).first()[0] or 0.0
     perplexity = F.pow(F.lit(2.0), (F.col("bits") + PRIOR * usual) / (F.col("n_symbols") + PRIOR))
-    limit = F.percentile_approx("perplexity", F.lit(passing), F.lit(10_000))
-    known = known.withColumn("perplexity", perplexity)
-    by_lang = known.groupBy(F.col("lang").alias("of")).agg(limit.alias("own"))
-    overall = known.agg(limit).first()[0]
+    level, normal = F.log2(perplexity), NormalDist().inv_cdf(passing)
+    known = known.select("lang", level.alias("level"))
+    by_lang = known.groupBy(F.col("lang").alias("of")).agg(F.avg("level").alias("mean"), F.count("level").alias("n")).checkpoint()
+    # Distances from means of few texts are too small by this factor.
+    off = (F.col("level") - F.col("mean")) * F.sqrt(F.col("n") / (F.col("n") - 1))
+    offs = known.join(by_lang, F.col("lang").eqNullSafe(F.col("of"))).where("n > 1").select(off.alias("off"))
+    quantile = lambda name: F.percentile_approx(name, F.lit(passing), F.lit(10_000))
+    spread = offs.agg(F.greatest(quantile("off"), normal * F.sqrt(F.avg(F.col("off") ** 2)))).first()[0]
+    overall = known.agg(F.when(F.count("level") > 1, F.greatest(quantile("level"), F.avg("level") + normal * F.stddev("level")))).first()[0]
+    own = F.col("mean") + F.lit(spread).cast("double") * F.sqrt(1 + 1 / F.col("n"))  # the mean itself is uncertain
     return (
         scored.withColumn("perplexity", perplexity)
         .join(by_lang, F.col("lang").eqNullSafe(F.col("of")), "left")
-        .withColumn("threshold", F.coalesce("own", F.lit(overall).cast("double")))
+        .withColumn("threshold", F.pow(F.lit(2.0), F.coalesce(own, F.lit(overall).cast("double"))))
         .select("doc_id", "lang", "perplexity", "threshold", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("accepted"))
     )

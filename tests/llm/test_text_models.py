@@ -66,6 +66,14 @@ def test_odd_looking_texts_are_rejected_and_usual_ones_kept(spark, table):
     assert len(rejected & set(good)) <= 6
 
 
+def test_few_trusted_texts_of_a_language_reject_no_usual_ones(spark, table):
+    many = table({k: _text("en", k) for k in range(200)}, lang="en")
+    few = table({1000 + k: _text("en", 1000 + k) for k in range(100)}, lang="rare")
+    trusted = spark.createDataFrame([(k,) for k in [*range(150), 1000, 1001]], "doc_id long")
+    rows = quality.classify_quality(many.union(few), trusted).where("lang = 'rare'").collect()
+    assert len(rows) == 100 and sum(not r.accepted for r in rows) <= 5
+
+
 def test_without_trusted_texts_everything_is_accepted(spark, table, odd):
     none = spark.createDataFrame([], "doc_id long")
     assert all(r.accepted for r in quality.classify_quality(table(odd), none).collect())
