@@ -17,7 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortmart.llm import bpe, chat, decontaminate, exact_dedup, language, licences, quality, sharding, simhash, training_order
+from cohortmart.llm import (
+    bpe,
+    chat,
+    decontaminate,
+    divergence,
+    exact_dedup,
+    infill,
+    language,
+    licences,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    training_order,
+)
 from cohortmart.sources.tables import scan_table
 
 SHARDS = 16
@@ -145,3 +159,28 @@ def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         text_digest(F.array_join("item_ids", ",")).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def compare_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compare the wording of all sources of each language."""
+    return divergence.source_divergence(scan_table(spark, sf_dir, "documents"))
+
+
+def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draw a mix of all documents in which sources have weights 1, 2, 3 in turn."""
+    mix = mixing.mix_sources(scan_table(spark, sf_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def make_infill_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Turn half of the documents into fill-in-the-middle examples and rebuild the texts from them."""
+    made = infill.fill_in_middle(scan_table(spark, sf_dir, "documents"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        text_digest("output").alias("output_sha256"),
+        text_digest(infill.restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
