@@ -34,7 +34,8 @@ def _block_counts(batch: pa.RecordBatch, groups: dict[tuple[str, str], int]) ->
     """group, term, n and docs of one block; the empty term counts the documents of a group."""
     lang, source, text = batch.columns
     at = pa.array([groups.setdefault(pair, len(groups)) for pair in zip(lang.to_pylist(), source.to_pylist())], pa.int32())
-    split = pc.split_pattern_regex(pc.ascii_lower(text.cast(pa.large_string())), BETWEEN)
+    whole = pa.concat_arrays([text.cast(pa.large_string())])  # a copy: ascii_lower misreads slices of longer arrays
+    split = pc.split_pattern_regex(pc.ascii_lower(whole), BETWEEN)
     found = pa.table({"doc": pc.list_parent_indices(split), "term": pc.list_flatten(split)}).filter(pc.field("term") != "")
     coded = pa.concat_arrays(found["term"].chunks).dictionary_encode() if len(found) else pa.array([], pa.large_string()).dictionary_encode()
     by_doc = pa.table({"doc": found["doc"], "code": coded.indices}).group_by(["doc", "code"], use_threads=False).aggregate([([], "count_all")])
@@ -76,7 +77,8 @@ def term_counts(documents: DataFrame) -> DataFrame:
 
     texts = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     partial = texts.mapInArrow(run, "lang string, source string, term string, n long, docs long")
-    return partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # One shuffle serves this grouping and the later one by term.
+    return partial.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def shares(counts: np.ndarray, total: np.ndarray, n_terms: int) -> np.ndarray:

@@ -23,7 +23,7 @@ from cohortmart.llm.text import binary, blocks
 from cohortmart.session import ensure_checkpoint_dir
 
 #: Documents that are decided together; each bucket leaves at most two to the next level.
-BUCKET = 20_000
+BUCKET = 4_000
 _TINY = 1e-9
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

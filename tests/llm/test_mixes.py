@@ -63,6 +63,15 @@ def test_divergence_in_many_shards_and_without_terms(table, odd, monkeypatch):
     assert {tuple(r) for r in divergence.source_divergence(documents, least_docs=12, best=3).collect()} == want
 
 
+def test_terms_of_texts_cut_into_blocks(table, monkeypatch):
+    texts = {k: f"Öl WORT{chr(97 + k % 26)} é" * 3 for k in range(400)}
+    whole = {tuple(r) for r in divergence.term_counts(table(texts)).collect()}
+    cut = divergence.blocks
+    monkeypatch.setattr(divergence, "blocks", lambda batches: cut(batches, limit=500))
+    assert {tuple(r) for r in divergence.term_counts(table(texts)).collect()} == whole
+    assert {term for _, _, term, _, _ in whole} >= {"", "Öl", "worta", "é"}
+
+
 def test_shares_of_huge_counts():
     counts, total = [0, 10**15 // 3, 10**15 - 7], 10**15
     want = [1 + 10**9 * (c + 2) // (total + 6) for c in counts]
