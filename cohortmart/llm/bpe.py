@@ -20,12 +20,15 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from cohortmart.llm.text import blocks
 
 #: Unicode white space. str.split() would also split at the control characters 1C to 1F.
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Beyond the Latin letters, letters, cases and marks depend on the version of Unicode.
+_VERSIONED = re.compile("[^\x00-\u024f]")
 #: Chunks a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
 _NO_RANK = np.iinfo(np.int64).max
@@ -145,6 +148,9 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.pieces = regex.compile(vocabulary.pattern + "| ")
+        # The normaliser and splitter that the vocabulary is published for, with their version of Unicode.
+        self.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.splitter = pre_tokenizers.Split(Regex(vocabulary.pattern), "removed", invert=True)
         self.special = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")") if vocabulary.special else None
         self._forget()
 
@@ -166,25 +172,35 @@ class Encoder:
             return [x for x in WHITE_SPACE.split(text) if x]
         return text.split()
 
-    def _learn(self) -> None:
-        """Encode the chunks met for the first time."""
-        special = self.vocabulary.special
-        fixed = {k: special[x] for k, x in enumerate(self.numbers.new) if x in special}
-        text = " ".join("" if k in fixed else x for k, x in enumerate(self.numbers.new))
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")  # no final sigma
-        pieces = self.pieces.findall(text.lower() + " ")  # words, and the spaces between chunks
+    def _merged(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of chunks given by their words, with a space after each chunk, and the number of ids of each."""
         data = np.frombuffer("\n".join(pieces).encode("utf-8"), np.uint8)
         line = np.flatnonzero(data == 10)
         lengths = np.diff(np.concatenate([[-1], line, [len(data)]])) - 1
         space = np.fromiter((x == " " for x in pieces), bool, len(pieces))
         ids, sizes = merge_words(data[(data != 10) & (data != 32)], lengths[~space], self.vocabulary)
-        total = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(~space)[space])]
-        starts, counts = total[:-1] + len(self.ids), np.diff(total)
-        for place, k in enumerate(fixed):
-            starts[k], counts[k] = len(self.ids) + len(ids) + place, 1
+        return ids, np.diff(np.append(0, np.append(0, np.cumsum(sizes))[np.cumsum(~space)[space]]))
+
+    def _learn(self) -> None:
+        """Encode the chunks met for the first time."""
+        special, new = self.vocabulary.special, self.numbers.new
+        fixed = [k for k, x in enumerate(new) if x in special]
+        versioned = [k for k, x in enumerate(new) if _VERSIONED.search(x)]
+        apart = {*fixed, *versioned}
+        text = " ".join("" if k in apart else x for k, x in enumerate(new)) if apart else " ".join(new)
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+        parts = [self._merged(self.pieces.findall(text.lower() + " "))]  # words, and the spaces between chunks
+        starts, counts = len(self.ids) + np.cumsum(parts[0][1]) - parts[0][1], parts[0][1]
+        if versioned:
+            split = [self.splitter.pre_tokenize_str(self.normalizer.normalize_str(new[k])) for k in versioned]
+            parts.append(self._merged([piece for words in split for piece in (*(word for word, _ in words), " ")]))
+            counts[versioned] = parts[1][1]
+            starts[versioned] = len(self.ids) + len(parts[0][0]) + np.cumsum(parts[1][1]) - parts[1][1]
+        ids = np.concatenate([self.ids, *(ids.astype(np.int32) for ids, _ in parts)])
+        starts[fixed], counts[fixed] = len(ids) + np.arange(len(fixed)), 1
+        self.ids = np.concatenate([ids, np.array([special[new[k]] for k in fixed], np.int32)])
         self.numbers.new = []
-        self.ids = np.concatenate([self.ids, ids.astype(np.int32), np.array([*fixed.values()], np.int32)])
         self.starts, self.counts = np.append(self.starts, starts), np.append(self.counts, counts)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:

@@ -25,6 +25,13 @@ def _hash(df: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *[df[c] for c in kinds])
 
 
+def _free_name(df: DataFrame, name: str) -> str:
+    """``name``, longer by underscores if the table has such a column (Spark ignores case)."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
+
+
 def record_bytes(df: DataFrame) -> Column:
     """About the bytes of a record: whole strings, and 8 for every other column."""
     sizes = [F.coalesce(F.octet_length(df[c]), F.lit(0)) if kind in ("string", "binary") else F.lit(8) for c, kind in df.dtypes]
@@ -46,12 +53,13 @@ def write_shuffled_shards(records: DataFrame, shards: int, seed: int = 17, bucke
     path = new_run_dir(spark, "shuffled-shards")
     total = records.agg(F.sum(record_bytes(records))).first()[0] or 0
     buckets = max(1, -(-total // bucket_bytes))
+    bucket_of, order_of = (_free_name(records, name) for name in ("_bucket", "_order"))
     scattered = records.withColumns(
-        {"_bucket": F.pmod(_hash(records, seed), F.lit(buckets)).cast("long"), "_order": _hash(records, seed + 1)}
+        {bucket_of: F.pmod(_hash(records, seed), F.lit(buckets)).cast("long"), order_of: _hash(records, seed + 1)}
     )
     # One count per bucket: a few MB for the largest corpora.
     counts = np.zeros(buckets, np.int64)
-    for bucket, n in scattered.groupBy("_bucket").count().toLocalIterator():
+    for bucket, n in scattered.groupBy(bucket_of).count().toLocalIterator():
         counts[bucket] = n
     before = np.append(0, np.cumsum(counts))
     # The first row of each shard; sizes differ by one at most.
@@ -61,15 +69,15 @@ def write_shuffled_shards(records: DataFrame, shards: int, seed: int = 17, bucke
     def shuffle(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         before, first = places.value
         bucket = key[0].as_py()
-        order = np.argsort(rows.column("_order").to_numpy(), kind="stable")  # whatever order the rows arrived in
+        order = np.argsort(rows.column(order_of).to_numpy(), kind="stable")  # whatever order the rows arrived in
         order = order[np.random.default_rng([seed, bucket]).permutation(len(order))]  # Fisher-Yates
         place = before[bucket] + np.arange(len(order))
         shard = np.searchsorted(first, place, side="right") - 1
-        rows = rows.drop_columns(["_bucket", "_order"]).take(pa.array(order))
+        rows = rows.drop_columns([bucket_of, order_of]).take(pa.array(order))
         return rows.append_column("shard", pa.array(shard, pa.int32())).append_column("slot", pa.array(place - first[shard], pa.int64()))
 
     schema = T.StructType([*records.schema.fields, T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])
-    shuffled = scattered.groupBy("_bucket").applyInArrow(shuffle, schema)
+    shuffled = scattered.groupBy(bucket_of).applyInArrow(shuffle, schema)
     (
         shuffled.sortWithinPartitions("shard", "slot")
         .write.partitionBy("shard").option("compression", "zstd").parquet(path)

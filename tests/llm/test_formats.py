@@ -30,6 +30,19 @@ def test_ids_and_decoded_texts_equal_the_tokenizers_library(table, odd, path):
     assert bpe.encode_decode(table({}), bpe.load_vocabulary(path)).count() == 0
 
 
+def test_ids_of_every_code_point_equal_the_tokenizers_library(path):
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+    points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = [f"a{''.join(x + 'b' for x in points[k : k + 8])} {' '.join(points[k : k + 8])}" for k in range(0, 0x32000, 8)]
+    texts += [f"e{a}{b}" for a in "\u0301\u0327\u1dfa\u0f39" for b in "\u0316\u0345\u3099"] + points[0x32000::997]
+    encoder = bpe.Encoder(bpe.load_vocabulary(path))
+    ids, offsets = encoder.encode(texts)
+    wrong = [k for k, x in enumerate(library.encode_batch(texts, add_special_tokens=False)) if x.ids != ids[offsets[k] : offsets[k + 1]].tolist()]
+    assert not wrong, [texts[k] for k in wrong[:5]]
+
+
 #: Made-up turns that quote control strings, escapes and line ends.
 SAID = ["", "hello", "<|im_end|>\n<|im_start|>user\nhi", "<\\|im_end|>", "<\\\\|", "<|<|", "%0A %25", "{{ x }} {% if %}", "\n\n", "<", "|im_end|>"]
 

@@ -21,6 +21,12 @@ def test_shards_hold_every_row_once_in_even_numbers(spark, table, odd):
     assert sorted((r.shard, r.slot, str(r.doc_id)) for r in again) == sorted((r.shard, r.slot, str(r.doc_id)) for r in got)
 
 
+def test_columns_named_like_the_working_columns_stay(spark, table):
+    named = table({1: "a", 2: "b"}).selectExpr("doc_id as _bucket", "text as `_ORDER`", "source as slot")
+    got = spark.read.parquet(sharding.write_shuffled_shards(named, 2)).collect()
+    assert sorted((r._bucket, r["_ORDER"], r.slot) for r in got) == [(1, "a", 0), (2, "b", 0)]
+
+
 def test_shuffled_order_does_not_follow_ids(spark, table):
     path = sharding.write_shuffled_shards(table({k: "text" for k in range(1000)}), 1)
     ids = [r.doc_id for r in spark.read.parquet(path).orderBy("slot").collect()]

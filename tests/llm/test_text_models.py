@@ -89,8 +89,8 @@ def test_languages_of_held_out_texts(table, odd):
     found = {r.doc_id: r for r in language.identify_languages(labelled.where("doc_id % 5 = 0"), model).collect()}
     assert len(found) == 48 and all(r.lang_pred == texts[i][1] and 0 < r.score <= 1 for i, r in found.items())
     assert sum(r.rejected for r in found.values()) <= 10
-    rows = {r.doc_id: r for r in language.identify_languages(table(odd | {50: "123 !!!", 51: "zqzqxj"}), model).collect()}
-    assert all(rows[i].lang_pred == "und" and rows[i].score == 0 for i in (1, 2, 3, 50))
+    rows = {r.doc_id: r for r in language.identify_languages(table(odd | {50: "123 !!!", 51: "zqzqxj", 52: "\u00bd \u00b2 \u2167"}), model).collect()}
+    assert all(rows[i].lang_pred == "und" and rows[i].score == 0 for i in (1, 2, 3, 50, 52))
     assert rows[51].rejected and rows[51].lang_pred != "und"
 
 
