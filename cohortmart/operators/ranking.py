@@ -47,6 +47,10 @@ def _number_buckets(df: DataFrame, numbered: DataFrame, out: str, start: int) ->
     ).drop(_BUCKET, _ROW, _OFFSET)
 
 
+def _in_buckets(df: DataFrame, u: str, buckets: int) -> DataFrame:
+    return df.withColumn(_BUCKET, F.least(F.floor(F.col(u) * buckets), F.lit(buckets - 1)).cast("int"))
+
+
 def rank_by_uniform(
     df: DataFrame,
     u: str,
@@ -60,8 +64,7 @@ def rank_by_uniform(
     ``u`` lies in [0, 1), so ``floor(u * B)`` is a bucket that is monotone in
     the order and spreads rows evenly.
     """
-    b = buckets or default_buckets(df)
-    bucketed = df.withColumn(_BUCKET, F.least(F.floor(F.col(u) * b), F.lit(b - 1)).cast("int"))
+    bucketed = _in_buckets(df, u, buckets or default_buckets(df))
     in_bucket = Window.partitionBy(_BUCKET).orderBy(*_asc([u, *tie_cols]))
     return _number_buckets(bucketed, bucketed.withColumn(_ROW, F.row_number().over(in_bucket)), out, start)
 
@@ -100,8 +103,16 @@ def assign_quota(
 def sample_exact(
     df: DataFrame, n: int, u: str, tie_cols: Sequence[str], out: str = "position"
 ) -> DataFrame:
-    """Exactly ``min(n, N)`` rows, first in ``(u, tie_cols)`` order, numbered 1..n."""
-    return rank_by_uniform(df, u, tie_cols, out=out).where(F.col(out) <= F.lit(n))
+    """Exactly ``min(n, N)`` rows, first in ``(u, tie_cols)`` order, numbered 1..n.
+
+    The bucket counts tell which buckets can hold one of them; the rows of all
+    others are left behind before anything is shuffled or sorted.
+    """
+    bucketed = _in_buckets(df, u, default_buckets(df))
+    needed = _offsets(bucketed).where(F.col(_OFFSET) < n)
+    kept = bucketed.join(F.broadcast(needed), _BUCKET)  # one row per bucket
+    place = F.col(_OFFSET) + F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*_asc([u, *tie_cols])))
+    return kept.withColumn(out, place.cast("bigint")).where(F.col(out) <= n).drop(_BUCKET, _OFFSET)
 
 
 def shuffle_rows(df: DataFrame, u: str, tie_cols: Sequence[str]) -> DataFrame:

@@ -582,7 +582,8 @@ def session_member_as_of(sessions: DataFrame, history: DataFrame) -> DataFrame:
     before they move.
     """
     version = F.struct("valid_from", "city", "state", "life_stage_id", "condition_id", "location_id")
-    in_force = F.col("valid_from") < F.date_add("date_id", 1).cast("timestamp")
+    # The end of the day in UTC, whatever the session's time zone.
+    in_force = F.col("valid_from") < F.timestamp_seconds((F.unix_date("date_id") + 1).cast("bigint") * 86400)
     taken = sessions.join(history, "user_id").groupBy("source_session_id", "user_id", "date_id").agg(
         F.coalesce(F.max(F.when(in_force, version)), F.min(version)).alias("version")
     )

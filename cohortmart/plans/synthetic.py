@@ -29,7 +29,7 @@ from cohortmart.functions.draws import (
 from cohortmart.functions.scalar import clamp, flag_event, strip_space
 from cohortmart.operators.expand import expand_steps, expand_weighted, replicate_rows
 from cohortmart.operators.integrity import IntegrityError
-from cohortmart.operators.ranking import assign_dense_keys, assign_quota, rank_by_uniform
+from cohortmart.operators.ranking import assign_dense_keys, assign_quota, rank_by_uniform, sample_exact
 from cohortmart.plans.ingest import PROGRAMME_LENGTH
 
 # Age band (youngest, oldest) of each life stage 1..6.
@@ -133,7 +133,7 @@ def completer_quota(ids: DataFrame, percent: int, n: int, tag: str = "quota") ->
 def sample_members(ids: DataFrame, n: int, tag: str = "sample") -> DataFrame:
     """Exactly ``min(n, N)`` members uniformly without replacement, with their position."""
     drawn = ids.select("user_id", _u(tag).alias("_u"))
-    return rank_by_uniform(drawn, "_u", ["user_id"], out="position").where(F.col("position") <= n).select("user_id", "position")
+    return sample_exact(drawn, n, "_u", ["user_id"]).select("user_id", "position")
 
 
 # ------------------------------------------------------------------ city pools
@@ -152,8 +152,7 @@ def draw_from_pool(pool: DataFrame, n: int, tag: str = "pool") -> DataFrame:
     """``min(n, pool size)`` pool rows without replacement, numbered 1.. in draw order."""
     keys = ("city", "state", "copy")
     drawn = pool.withColumn("_u", _u(tag, keys))
-    ranked = rank_by_uniform(drawn, "_u", list(keys), out="position")
-    return ranked.where(F.col("position") <= n).drop("_u")
+    return sample_exact(drawn, n, "_u", list(keys)).drop("_u")
 
 
 def distinct_cities(city_weights: DataFrame) -> DataFrame:

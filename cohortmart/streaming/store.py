@@ -1,67 +1,55 @@
-"""A session fact kept current by merges that write only what changed.
+"""A session fact kept current by merges into plain, partitioned Parquet.
 
-The state is two logs of small Parquet tables, one table per merge:
+One folder holds three kinds of rows, partitioned by kind and by a hash of the
+member:
 
-- ``records``: the latest record of every session id that the merge saw. If a
-  correction moved a record to another (member, session number), a second row
-  marks the old place as left (``here`` is false).
-- ``fact``: the sessions now loaded for the (member, session number) keys that
-  the merge touched. A key that lost its session has a row without one.
+- ``record``: the latest record of every session id so far;
+- ``fact``: the sessions now loaded, one per member and session number;
+- ``merge``: one row per finished merge, in a partition of its own.
 
-Readers take the newest row of each key. Every ``FAN`` merges their tables are
-combined into one, every ``FAN`` of those into a larger one, and so on, so a
-reader opens few tables and a row is rewritten a few times at most. No table
-is ever changed once its merge is done.
-
-``progress`` names the finished merges. A merge that was cut off is not named
-there and is written again; a merge that is named there is skipped. So no
-record is applied twice.
+A merge reads the parts of the members it concerns and replaces them in one
+write with dynamic partition overwrite, together with its own ``merge`` row. A
+merge that was cut off has no such row and is done again from its batch, which
+gives the same result; a merge that has one is skipped.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmart.operators.dedupe import earliest_per_key, latest_per_key
 from cohortmart.plans.ingest import SESSION_COLUMNS, member_ids, rejected_records, row_reason
 
-FAN = 8  # tables of one size that are combined into the next size
+PARTS = 16  # hash parts of the members; choose more for more data than a few hundred GB
 
-SLOT = ["user_id", "session_number"]
 RECORD_COLUMNS = [
     "session_id", "recorded_at", "user_id", "session_date", "session_number", "pain_relief", "pgic_score",
 ]
-_PROGRESS = "version bigint, tag string"
-_SCHEMAS = {
-    "records": "session_id bigint, user_id bigint, session_number int, recorded_at timestamp, here boolean, "
-               "session_date date, pain_relief boolean, pgic_score int",
-    "fact": "user_id bigint, session_number int, version string, source_session_id bigint, date_id date, "
-            "pain_relief boolean, pgic_score int",
-}
-
-
-def covering_ranges(version: int) -> list[tuple[int, int]]:
-    """The stored tables that together hold merges 1 to ``version``, largest first."""
-    size, ranges, start = 1, [], 1
-    while size * FAN <= version:
-        size *= FAN
-    while size:
-        while start + size - 1 <= version:
-            ranges.append((start, start + size - 1))
-            start += size
-        size //= FAN
-    return ranges
+_SCHEMA = (
+    "session_id bigint, recorded_at timestamp, user_id bigint, session_date date, session_number int, "
+    "pain_relief boolean, pgic_score int, tag string, kind string, part int"
+)
 
 
 class SessionFactStore:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, parts: int = PARTS):
+        self.spark, self.root, self.parts = spark, root.rstrip("/"), parts
         self._known = None
-        log = read_progress(spark, self.root)
-        self._done = {} if log is None else {r["tag"]: r["version"] for r in log.collect()}  # one row per merge
+        self._done = {r["tag"] for r in self._rows("merge").select("tag").collect()}  # one row per merge
+
+    def _rows(self, kind: str) -> DataFrame:
+        """Stored rows of one kind; none before the first merge."""
+        try:
+            return self.spark.read.schema(_SCHEMA).parquet(f"{self.root}/state").where(F.col("kind") == kind)
+        except AnalysisException:
+            return self.spark.createDataFrame([], _SCHEMA)
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64("user_id"), F.lit(self.parts)).cast("int")
 
     # -------------------------------------------------------------- reading
 
@@ -69,25 +57,15 @@ class SessionFactStore:
         """Tags of the finished merges."""
         return set(self._done)
 
-    def _path(self, log: str, first: int, last: int) -> str:
-        return f"{self.root}/{log}/{first}-{last}"
-
-    def _read(self, log: str, ranges: list[tuple[int, int]]) -> DataFrame:
-        reader = self.spark.read.schema(_SCHEMAS[log])
-        if not ranges:
-            return self.spark.createDataFrame([], _SCHEMAS[log])
-        return reader.parquet(*[self._path(log, *r) for r in ranges])
-
     def records(self) -> DataFrame:
         """The latest record of every session id."""
-        rows = self._read("records", covering_ranges(len(self._done))).where("here")
-        return latest_per_key(rows, ["session_id"], ["recorded_at"], columns=RECORD_COLUMNS)
+        return self._rows("record").select(*RECORD_COLUMNS)
 
     def fact(self) -> DataFrame:
         """The loaded sessions. A record is loaded once at most, so its id also serves as the key."""
-        rows = latest_per_key(self._read("fact", covering_ranges(len(self._done))), SLOT, ["version"])
-        return rows.where(F.col("source_session_id").isNotNull()).withColumn(
-            "session_id", F.col("source_session_id")).select(*SESSION_COLUMNS)
+        return self._rows("fact").select(
+            "*", F.col("session_id").alias("source_session_id"), F.col("session_date").alias("date_id")
+        ).select(*SESSION_COLUMNS)
 
     def rejects(self, members: DataFrame) -> DataFrame:
         """Current records that are not loaded, with the reason; a corrected record leaves them."""
@@ -99,71 +77,27 @@ class SessionFactStore:
         """Merge raw session records into the state, once for each ``tag``."""
         if tag in self._done:
             return
-        version = len(self._done) + 1
-        before = covering_ranges(version - 1)
-        self._merge_records(batch, before, version)
-        self._merge_fact(self._known_ids(members), before, version)
-        self._combine(version)
-        log_progress(self.spark, self.root, version, tag)
-        self._done[tag] = version
+        incoming = batch.select(*RECORD_COLUMNS, self._part().alias("part"))
+        stored = self._rows("record").select(*RECORD_COLUMNS, "part")
+        # A correction may have moved a record from another member, so its old part is concerned too.
+        moved = stored.select("session_id", "part").join(incoming.select("session_id"), "session_id", "left_semi")
+        concerned = [r[0] for r in incoming.select("part").union(moved.select("part")).distinct().collect()]  # ``parts`` at most
+        rows = stored.where(F.col("part").isin(concerned)).unionByName(incoming)
+        latest = latest_per_key(rows, ["session_id"], ["recorded_at"])
+        valid = row_reason(latest).where(F.col("_row_reason").isNull())
+        chosen = earliest_per_key(valid, ["user_id", "session_number"], ["recorded_at", "session_id"], columns=[*RECORD_COLUMNS, "part"])
+        loaded = chosen.join(self._known_ids(members), "user_id", "left_semi")
+        # ``merge`` rows go to a part named by their tag, so that none replaces another.
+        done = self.spark.createDataFrame([(tag, zlib.crc32(tag.encode("utf-8")) >> 1)], "tag string, part int").withColumn("kind", F.lit("merge"))
+        every = latest.withColumn("kind", F.lit("record")).unionByName(loaded.withColumn("kind", F.lit("fact")))
+        every = every.unionByName(done, allowMissingColumns=True)
+        every.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("kind", "part").parquet(f"{self.root}/state")
+        self._done.add(tag)
 
     def _known_ids(self, members: DataFrame) -> DataFrame:
         """Member ids, written once for all merges of this run."""
         if self._known is None:
-            path = f"{self.root}/members/{len(self._done) + 1}"
+            path = f"{self.root}/members/{len(self._done)}"
             member_ids(members).write.mode("overwrite").parquet(path)
             self._known = self.spark.read.parquet(path)
         return self._known
-
-    def _merge_records(self, batch: DataFrame, before, version: int) -> None:
-        incoming = batch.select(*RECORD_COLUMNS)
-        stored = self._read("records", before).join(incoming.select("session_id"), "session_id", "left_semi")
-        record = F.struct("recorded_at", "user_id", "session_number", "session_date", "pain_relief", "pgic_score")
-        # Rows that mark a left place carry no record of their own.
-        seen = incoming.withColumn("here", F.lit(True)).unionByName(stored).groupBy("session_id").agg(
-            F.max(F.when(F.col("here"), record)).alias("r"), F.collect_set(F.struct(*SLOT)).alias("places"))
-        rows = seen.select("session_id", "r", F.explode("places").alias("place")).select(
-            "session_id", "place.*", "r.recorded_at",
-            F.col("place").eqNullSafe(F.struct("r.user_id", "r.session_number")).alias("here"),
-            "r.session_date", "r.pain_relief", "r.pgic_score")
-        rows.write.mode("overwrite").parquet(self._path("records", version, version))
-
-    def _merge_fact(self, known: DataFrame, before, version: int) -> None:
-        touched = self._read("records", [(version, version)]).select(*SLOT).dropna()
-        rivals = self._read("records", [*before, (version, version)]).join(touched, SLOT, "left_semi")
-        current = latest_per_key(rivals, ["session_id", *SLOT], ["recorded_at"])
-        # A record that may not be loaded sorts last and leaves its key without a session.
-        ranked = row_reason(current).withColumn("_barred", ~F.col("here") | F.col("_row_reason").isNotNull())
-        first = earliest_per_key(ranked, SLOT, ["_barred", "recorded_at", "session_id"])
-        # As text, the version stays out of the generated code, which all merges then share.
-        rows = first.join(known, "user_id").select(
-            *SLOT, F.lit(f"{version:012d}").alias("version"),
-            F.when(~F.col("_barred"), F.col("session_id")).alias("source_session_id"),
-            F.col("session_date").alias("date_id"), "pain_relief", "pgic_score")
-        rows.write.mode("overwrite").parquet(self._path("fact", version, version))
-
-    def _combine(self, version: int) -> None:
-        """Combine the last ``FAN`` tables of each size that ``version`` completes."""
-        size = 1
-        while version % (size * FAN) == 0:
-            parts = [(last - size + 1, last) for last in range(version - size * (FAN - 1), version + 1, size)]
-            target = (parts[0][0], version)
-            latest_per_key(self._read("records", parts), ["session_id", *SLOT], ["recorded_at"]).write.mode(
-                "overwrite").parquet(self._path("records", *target))
-            latest_per_key(self._read("fact", parts), SLOT, ["version"]).write.mode(
-                "overwrite").parquet(self._path("fact", *target))
-            size *= FAN
-
-
-def read_progress(spark: SparkSession, root: str) -> DataFrame | None:
-    """The log of finished merges below ``root``, or None before the first."""
-    try:
-        return spark.read.schema(_PROGRESS).parquet(f"{root}/_progress")
-    except AnalysisException:
-        return None
-
-
-def log_progress(spark: SparkSession, root: str, version: int, tag: str) -> None:
-    """Record ``version`` as finished in the append-only progress log."""
-    row = spark.range(1).select(F.lit(version).cast("bigint").alias("version"), F.lit(tag).alias("tag"))
-    row.coalesce(1).write.mode("append").parquet(f"{root}/_progress")

@@ -10,7 +10,7 @@ import pytest
 from cohortmart.plans.ingest import clean_sessions, rejected_sessions
 from cohortmart.session import shared_dir
 from cohortmart.streaming.sessions import land_by_arrival_day, run_daily_batches
-from cohortmart.streaming.store import FAN, SessionFactStore, covering_ranges
+from cohortmart.streaming.store import SessionFactStore
 
 SESSIONS = "session_id long, user_id long, session_date date, session_number int, condition_id long, pain_relief boolean, pgic_score int, recorded_at timestamp, source string, note string"
 COLS = ["source_session_id", "user_id", "date_id", "session_number", "pain_relief", "pgic_score"]
@@ -66,18 +66,26 @@ def test_replayed_batch_is_applied_once(spark):
     assert sorted(tuple(r) for r in store.fact().select(*COLS).collect()) == sorted(tuple(r) for r in want.select(*COLS).collect())
 
 
-def test_covering_ranges_are_gapless_and_few():
-    for version in range(600):
-        ranges = covering_ranges(version)
-        assert [v for first, last in ranges for v in range(first, last + 1)] == list(range(1, version + 1))
-        assert len(ranges) <= (FAN - 1) * 4
+def test_a_merge_replaces_only_the_parts_it_concerns(spark):
+    """The last record moves from one member to another, whose parts alone are written again."""
+    at = lambda day: dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc)
+    record = lambda sid, user, day: (sid, user, dt.date(2024, 2, 1), 1, None, True, 5, at(day), "app", None)
+    members = spark.range(1, 41).withColumnRenamed("id", "user_id")
+    store = SessionFactStore(spark, f"{shared_dir(spark)}/test-parts-{uuid.uuid4().hex}", parts=8)
+    store.merge(spark.createDataFrame([record(u, u, 1) for u in range(1, 40)], SESSIONS), members, tag="a")
+    before = stored_files(f"{store.root}/state/kind=record")
+    store.merge(spark.createDataFrame([record(7, 40, 2)], SESSIONS), members, tag="b")
+    after = stored_files(f"{store.root}/state/kind=record")
+    assert sum(f not in after for f in before) in (1, 2) and SessionFactStore(spark, store.root).done_tags() == {"a", "b"}
+    got = {r.source_session_id: r.user_id for r in store.fact().collect()}
+    assert got == {u: u for u in range(1, 40)} | {7: 40}
 
 
 def stored_files(root):
-    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(root) for f in files}
+    return {os.path.join(d, f) for d, _, files in os.walk(root) for f in files if f.endswith(".parquet")}
 
 
-def test_days_are_merged_singly_and_stored_files_stay(spark):
+def test_days_are_merged_singly_and_once(spark):
     rows = [r[:7] + (r[7].replace(month=1, day=1 + r[7].day % 5),) + r[8:] for r in feed(11, 60)]
     members = spark.createDataFrame([(u,) for u in (1, 2, 3, 4)], "user_id long")
     root = f"{shared_dir(spark)}/test-daily-{uuid.uuid4().hex}"
@@ -88,11 +96,10 @@ def test_days_are_merged_singly_and_stored_files_stay(spark):
     assert days == 5
     first = run_daily_batches(spark, f"{root}/landing", members, f"{root}/state", stop_after_days=2)
     assert len(first.done_tags()) == 2
-    before = stored_files(f"{root}/state")
+    merges = f"{root}/state/state/kind=merge"
+    before = stored_files(merges)
     second = run_daily_batches(spark, f"{root}/landing", members, f"{root}/state")
-    after = stored_files(f"{root}/state")
-    # The log's own success marker is the only file written again.
-    assert all(after[f] == t for f, t in before.items() if "_SUCCESS" not in f)
-    assert len(second.done_tags()) == second.spark.read.parquet(f"{root}/state/_progress").count() == days
+    assert len(before) == 2 and before <= stored_files(merges)
+    assert len(second.done_tags()) == len(stored_files(merges)) == days
     want = clean_sessions(raw, members)
     assert sorted(map(tuple, second.fact().select(*COLS).collect())) == sorted(map(tuple, want.select(*COLS).collect()))

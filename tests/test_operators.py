@@ -55,6 +55,15 @@ def test_sample_exact(spark):
     assert sample_exact(df, 1000, "u", ["id"]).count() == 100
 
 
+def test_sample_is_the_start_of_the_global_order(spark):
+    rows = [(k, (k * 7919 % 1000) // 2 / 500) for k in range(1000)]  # draws repeat
+    df = spark.createDataFrame(rows, "id long, u double")
+    order = [i for i, _ in sorted(rows, key=lambda r: (r[1], r[0]))]
+    for n in (0, 1, 63, 999, 5000):
+        got = {r.position: r.id for r in sample_exact(df, n, "u", ["id"]).collect()}
+        assert got == {k + 1: i for k, i in enumerate(order[:n])}
+
+
 def test_expand_steps_edges(spark):
     df = spark.createDataFrame([(1, None), (2, 0), (3, 2), (4, 20)], "id int, b int")
     counts = {r.id: r.c for r in expand_steps(df, "b", 16).groupBy("id").agg(F.count("*").alias("c")).collect()}
