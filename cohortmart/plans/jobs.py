@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmart.functions.draws import draw_uniform
 from cohortmart.operators.integrity import (
     check_foreign_key,
     check_primary_key,
@@ -24,10 +25,30 @@ from cohortmart.operators.integrity import (
 )
 from cohortmart.plans import calendar as cal
 from cohortmart.operators.expand import expand_steps
+from cohortmart.operators.quotas import assign_group_quotas
 from cohortmart.operators.ranking import assign_dense_keys
-from cohortmart.plans import checks, dimensions, fact_history, ingest, metrics, outcomes, research, specs, synthetic, warehouse
+from cohortmart.plans import (
+    calibration,
+    changes,
+    checks,
+    dimensions,
+    disclosure,
+    erasure,
+    fact_history,
+    forecast,
+    ingest,
+    matching,
+    metrics,
+    outcomes,
+    reference_search,
+    research,
+    rolling,
+    specs,
+    synthetic,
+    warehouse,
+)
 from cohortmart.session import new_run_dir
-from cohortmart.sources.tables import scan_table
+from cohortmart.sources.tables import RAW_TABLES, scan_table
 
 UPSERT_CUTOFF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 QUOTA_PERCENT = 75  # share of members planned to complete, as a whole percentage
@@ -792,3 +813,113 @@ def programme_kpis_job(spark, raw_dir):
     """Headline figures of the loaded programme in one row."""
     raw = RawTables(spark, raw_dir)
     return metrics.programme_kpis(raw.users, raw.clean_sessions, raw.outcome_rows())
+
+
+# ------------------------------------------------------------------ protection, planning and exchange
+
+
+RETENTION_DATE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+CHANGES_SINCE = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+FORECAST_FROM = dt.date(2026, 1, 1)
+TRIAL_PERCENT = 25
+
+
+def assign_trial_arms_job(spark, raw_dir):
+    """Assign a quarter of all users at random to a trial, in proportion to every life stage and condition."""
+    users = _write(RawTables(spark, raw_dir).users, f"{new_run_dir(spark, 'assign_trial_arms')}/dim_users")
+    drawn = users.select("user_id", "life_stage_id", "condition_id", draw_uniform(["user_id"], "trial").alias("_u"))
+    return assign_group_quotas(drawn, ["life_stage_id", "condition_id"], TRIAL_PERCENT, "_u", ["user_id"], "trial").drop("_u")
+
+
+def link_misspelt_cities_job(spark, raw_dir):
+    """Write the users linked to the location nearest to their city, and the cities left in doubt."""
+    raw = RawTables(spark, raw_dir)
+    out = new_run_dir(spark, "link_misspelt_cities")
+    linked = _write(matching.link_misspelt_cities(raw.users, raw.city_locations), f"{out}/dim_users")
+    _write(matching.doubtful_cities(linked), f"{out}/doubtful_cities")
+    return linked.select("user_id", "location_id", "distance")
+
+
+def find_reference_candidates_job(spark, raw_dir):
+    """Columns that could refer to another table's key; the values that would break the reference are written."""
+    raw = RawTables(spark, raw_dir)
+    out = new_run_dir(spark, "find_reference_candidates")
+    tables = {name: raw.table(name) for name in RAW_TABLES} | {"dim_date": cal.extend_calendar(cal.build_calendar(spark))}
+    values = _write(reference_search.column_values(tables), f"{out}/values")
+    found = _write(reference_search.reference_candidates(tables, values), f"{out}/candidates")
+    _write(reference_search.unmatched_values(values, found), f"{out}/unmatched_values")
+    return found
+
+
+def erase_inactive_members_job(spark, raw_dir):
+    """Erase everyone without activity since the retention date from the raw tables and the warehouse loaded from them."""
+    raw = RawTables(spark, raw_dir)
+    out = new_run_dir(spark, "erase_inactive_members")
+    erased = _write(erasure.inactive_people(raw.members, raw.sessions, raw.surveys, RETENTION_DATE), f"{out}/erased")
+    users, clean = _write(raw.users, f"{out}/loaded/dim_users"), _write(raw.clean_sessions, f"{out}/loaded/staged_sessions")
+    facts = {
+        "fact_sessions": _write(ingest.with_session_keys(clean), f"{out}/loaded/fact_sessions"),
+        "fact_program_outcomes": _write(outcomes.build_outcomes(clean, raw.clean_surveys), f"{out}/loaded/fact_program_outcomes"),
+    }
+    tables = {"members": raw.members, "therapy_sessions": raw.sessions, "satisfaction_surveys": raw.surveys, "dim_users": users, **facts}
+    erasure.erase_people(tables, erased, f"{out}/kept")
+    counted = {"loaded_sessions": facts["fact_sessions"], "loaded_outcomes": facts["fact_program_outcomes"]}
+    return _write(erasure.erasure_receipt(erased, counted), f"{out}/receipt")
+
+
+def publish_warehouse_changes_job(spark, raw_dir):
+    """Write what changed in users, sessions and outcomes since 2025-01-01, checked by applying it to the earlier state."""
+    raw = RawTables(spark, raw_dir)
+    out = new_run_dir(spark, "publish_warehouse_changes")
+    sessions, surveys = outcomes.recorded_before(raw.sessions, raw.surveys, CHANGES_SINCE)
+    earlier = RawTables(spark, raw_dir)
+    earlier.members, earlier.sessions, earlier.surveys = raw.members.where(F.col("updated_at") < F.lit(CHANGES_SINCE)), sessions, surveys
+    tables = {
+        "dim_users": (["user_id"], ingest.USER_COLUMNS[1:]),
+        "fact_sessions": (["user_id", "session_number"], ["source_session_id", "date_id", "pain_relief", "pgic_score"]),
+        "fact_program_outcomes": (["user_id"], ["total_sessions_completed", "satisfaction_score", "program_end_date"]),
+    }
+    states = []
+    for name, state in (("earlier", earlier), ("later", raw)):
+        clean = _write(state.clean_sessions, f"{out}/{name}/fact_sessions")
+        results = outcomes.outcome_rows(clean, state.clean_surveys)
+        states.append({"dim_users": _write(state.users, f"{out}/{name}/dim_users"), "fact_sessions": clean,
+                       "fact_program_outcomes": _write(results, f"{out}/{name}/fact_program_outcomes")})
+    report, checked = None, []
+    for name, (keys, columns) in tables.items():
+        before, after = (state[name] for state in states)
+        found = _write(changes.table_changes(before, after, keys, columns), f"{out}/changes/{name}")
+        applied = changes.apply_changes(before, found, keys, columns)
+        checked.append((changes.table_changes(applied, after, keys, columns), f"{name}: the changes don't lead to the later state"))
+        number = F.col("session_number") if "session_number" in keys else F.lit(None).cast("int")
+        rows = found.select(F.lit(name).alias("table_name"), "user_id", number.alias("session_number"), "change", "changed_columns")
+        report = rows if report is None else report.unionByName(rows)
+    require_all_empty(checked)
+    return report
+
+
+def calibrate_generator_job(spark, raw_dir):
+    """Estimate the generator's parameters from the loaded sessions."""
+    raw = RawTables(spark, raw_dir)
+    return calibration.calibrate_generator(raw.users, raw.clean_sessions)
+
+
+def publishable_member_counts_job(spark, raw_dir):
+    """Users per state and condition with all totals, small counts safely hidden."""
+    return disclosure.publishable_counts(RawTables(spark, raw_dir).users)
+
+
+def rolling_active_members_job(spark, raw_dir):
+    """Store a summary of the active members of every day; answer 7, 28 and 91 days from the summaries."""
+    raw = RawTables(spark, raw_dir)
+    summaries = _write(rolling.daily_summaries(raw.clean_sessions), f"{new_run_dir(spark, 'rolling_active_members')}/daily_summaries")
+    return rolling.active_members(summaries, cal.extend_calendar(cal.build_calendar(spark)), (7, 28, 91))
+
+
+def forecast_remaining_sessions_job(spark, raw_dir):
+    """Forecast the sessions of members in the programme for six weeks, beside those that came."""
+    raw = RawTables(spark, raw_dir)
+    start = F.lit(dt.datetime(*FORECAST_FROM.timetuple()[:3], tzinfo=dt.timezone.utc)).cast("timestamp")
+    path = new_run_dir(spark, "forecast_remaining_sessions")
+    known = _write(ingest.clean_sessions(raw.sessions.where(F.col("recorded_at") < start), raw.members), f"{path}/known_sessions")
+    return forecast.forecast_remaining_sessions(raw.users, known, raw.clean_sessions, FORECAST_FROM)

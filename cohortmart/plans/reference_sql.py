@@ -539,6 +539,75 @@ SELECT row_number() OVER (ORDER BY year(date_id), user_id, session_number) AS se
   source_session_id, user_id, date_id, session_number, pain_relief, pgic_score
 FROM sessions"""
 
+# ---------------------------------------------------------------- protection, planning and exchange
+
+ASSIGN_TRIAL_ARMS_SQL = _with(CLEAN_USERS_CTE) + f""",
+total AS (SELECT count(*) AS n, 25 * count(*) // 100 AS places FROM users),
+shares AS (
+  SELECT life_stage_id, condition_id, any_value(t.places) AS places,
+    any_value(t.places) * count(*) // any_value(t.n) AS base, any_value(t.places) * count(*) % any_value(t.n) AS rest
+  FROM users, total t GROUP BY 1, 2
+),
+quotas AS (
+  SELECT *, base + (row_number() OVER (ORDER BY rest DESC, life_stage_id NULLS LAST, condition_id NULLS LAST)
+                    <= places - sum(base) OVER ())::INT AS quota FROM shares
+)
+SELECT u.user_id, u.life_stage_id, u.condition_id,
+  row_number() OVER (PARTITION BY u.life_stage_id, u.condition_id ORDER BY {_u('trial', 'u.user_id')}, u.user_id) <= q.quota AS trial
+FROM users u JOIN quotas q
+  ON u.life_stage_id IS NOT DISTINCT FROM q.life_stage_id AND u.condition_id IS NOT DISTINCT FROM q.condition_id"""
+
+LINK_MISSPELT_CITIES_SQL = _with(CLEAN_USERS_CTE) + f""",
+near AS (
+  SELECT u.user_id, l.location_id, levenshtein(lower({_strip('u.city')}), lower({_strip('l.city')})) AS distance
+  FROM users u JOIN (SELECT DISTINCT location_id, city, state FROM city_locations) l
+    ON u.state IS NULL OR lower({_strip('u.state')}) = lower({_strip('l.state')})
+),
+taken AS (
+  SELECT user_id, min(location_id) AS location_id, min(distance) AS distance FROM
+    (SELECT * FROM near WHERE distance <= 2 QUALIFY distance = min(distance) OVER (PARTITION BY user_id))
+  GROUP BY user_id HAVING count(*) = 1
+)
+SELECT u.user_id, coalesce(t.location_id, u.location_id) AS location_id, t.distance FROM users u LEFT JOIN taken t USING (user_id)"""
+
+ERASE_INACTIVE_MEMBERS_SQL = _with(CLEAN_SESSIONS_CTE, CLEAN_SURVEYS_CTE, OUTCOMES_CTE) + """,
+activity AS (
+  SELECT user_id, updated_at AS seen, 1 AS m, 0 AS s, 0 AS a FROM members
+  UNION ALL SELECT user_id, recorded_at, 0, 1, 0 FROM therapy_sessions
+  UNION ALL SELECT user_id, submitted_at, 0, 0, 1 FROM satisfaction_surveys
+)
+SELECT user_id, max(seen) AS last_activity, sum(m) AS member_rows, sum(s) AS session_rows, sum(a) AS survey_rows,
+  (SELECT count(*) FROM sessions x WHERE x.user_id = activity.user_id) AS loaded_sessions,
+  (SELECT count(*) FROM outcomes x WHERE x.user_id = activity.user_id) AS loaded_outcomes
+FROM activity WHERE user_id IS NOT NULL GROUP BY user_id HAVING max(seen) < TIMESTAMPTZ '2024-01-01 00:00:00+00'"""
+
+
+def _earlier(table: str, ctes: tuple, before: str = "TIMESTAMPTZ '2025-01-01 00:00:00+00'") -> str:
+    """A table as loaded from the raw rows written before a point in time."""
+    raw = [f"{name} AS (SELECT * FROM main.{name} WHERE {at} < {before})" for name, at in (
+        ("members", "updated_at"), ("therapy_sessions", "recorded_at"), ("satisfaction_surveys", "submitted_at"))]
+    return f"({_with(*raw, *ctes)}SELECT * FROM {table})"
+
+
+def _changes(table: str, name: str, ctes: tuple, columns: list[str], number: str = "NULL::INT") -> str:
+    keys = "a.user_id = b.user_id" + (" AND a.session_number = b.session_number" if number != "NULL::INT" else "")
+    differing = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in sorted(columns))
+    return f"""
+SELECT '{name}' AS table_name, coalesce(a.user_id, b.user_id) AS user_id, {number} AS session_number,
+  CASE WHEN a.user_id IS NULL THEN 'insert' WHEN b.user_id IS NULL THEN 'delete' ELSE 'update' END AS change,
+  CASE WHEN a.user_id IS NOT NULL AND b.user_id IS NOT NULL THEN concat_ws(',', {differing}) END AS changed_columns
+FROM {_earlier(table, ctes)} a FULL JOIN ({_with(*ctes)}SELECT * FROM {table}) b ON {keys}"""
+
+
+PUBLISH_WAREHOUSE_CHANGES_SQL = "SELECT * FROM (" + " UNION ALL ".join([
+    _changes("users", "dim_users", (CLEAN_USERS_CTE,), [
+        "age", "city", "state", "married", "has_children", "hometown_living", "life_stage_id", "condition_id", "location_id", "enrolled_on"]),
+    _changes("sessions", "fact_sessions", (CLEAN_SESSIONS_CTE,), ["source_session_id", "date_id", "pain_relief", "pgic_score"],
+             "coalesce(a.session_number, b.session_number)"),
+    _changes("outcomes", "fact_program_outcomes", (CLEAN_SESSIONS_CTE, CLEAN_SURVEYS_CTE, OUTCOMES_CTE), [
+        "total_sessions_completed", "satisfaction_score", "program_end_date"]),
+]) + ") WHERE changed_columns IS DISTINCT FROM ''"
+
 REFERENCE_SQL = {
     "ingest_members": INGEST_MEMBERS_SQL,
     "ingest_sessions": INGEST_SESSIONS_SQL,
@@ -615,4 +684,8 @@ REFERENCE_SQL = {
     "active_programmes_per_day": ACTIVE_PROGRAMMES_PER_DAY_SQL,
     "session_member_as_of": SESSION_MEMBER_AS_OF_SQL,
     "append_session_years": APPEND_SESSION_YEARS_SQL,
+    "assign_trial_arms": ASSIGN_TRIAL_ARMS_SQL,
+    "link_misspelt_cities": LINK_MISSPELT_CITIES_SQL,
+    "erase_inactive_members": ERASE_INACTIVE_MEMBERS_SQL,
+    "publish_warehouse_changes": PUBLISH_WAREHOUSE_CHANGES_SQL,
 }
