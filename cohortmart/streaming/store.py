@@ -44,7 +44,7 @@ class SessionFactStore:
     def _rows(self, kind: str) -> DataFrame:
         """Stored rows of one kind; none before the first merge."""
         try:
-            return self.spark.read.schema(_SCHEMA).parquet(f"{self.root}/state").where(F.col("kind") == kind)
+            return self.spark.read.schema(_SCHEMA).option("basePath", f"{self.root}/state").parquet(f"{self.root}/state/kind={kind}")
         except AnalysisException:
             return self.spark.createDataFrame([], _SCHEMA)
 
