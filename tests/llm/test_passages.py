@@ -3,6 +3,8 @@
 import random
 
 import plain
+import pytest
+
 from cohortmart.llm import decontaminate, licences
 
 WORDS = [f"w{k}" for k in range(40)]
@@ -23,20 +25,22 @@ def _planted():
     return items, texts | {100: None, 101: "", 102: items[3], 103: "w1 w2 w3 w1 w2 w3"}
 
 
-def _compare(spark, table, limit):
+@pytest.mark.parametrize("bits", [1 << 26, 1 << 7])
+def test_benchmark_passages_equal_brute_force(spark, table, bits):
+    """Also with a filter so small that it lets nearly everything through."""
     items, texts = _planted()
     stored = spark.createDataFrame([*items.items()], "item_id long, text string")
-    rows = decontaminate.contaminated_passages(table(texts), stored, limit=limit).collect()
+    rows = decontaminate.contaminated_passages(table(texts), stored, filter_bits=bits).collect()
     got = {r.doc_id: (r.n_words, sum(s.end - s.start for s in r.spans), r.item_ids) for r in rows}
     assert got == plain.contamination(texts, items)
 
 
-def test_benchmark_passages_equal_brute_force(spark, table):
-    _compare(spark, table, limit=1 << 20)
-
-
-def test_benchmark_items_in_several_passes(spark, table):
-    _compare(spark, table, limit=300)
+def test_rows_with_null_and_repeated_ids_stay(spark, table):
+    item = "one two three four five six seven eight nine ten eleven"  # made up
+    rows = [(None, item), (None, "x"), (7, "so " + item), (7, "so " + item), (7, None)]
+    found = decontaminate.contaminated_passages(table(rows), spark.createDataFrame([(None, item)], "item_id long, text string")).collect()
+    got = sorted((str(r.doc_id), r.n_words, [tuple(s) for s in r.spans], r.item_ids) for r in found)
+    assert got == [("7", 0, [], []), ("7", 12, [(1, 12)], [""]), ("7", 12, [(1, 12)], [""]), ("None", 1, [], []), ("None", 11, [(0, 11)], [""])]
 
 
 def test_no_items_and_no_documents(spark, table, odd):
