@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     def star(pairs: DataFrame, large: bool) -> DataFrame:
         both = pairs.union(pairs.select("b", "a")) if large else pairs
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+        # Written, so that both sides of the join are plain shuffles and Spark can split a node with very many links.
+        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least")).checkpoint()
         moved = both.join(least, "a")
         if large:
             return moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()

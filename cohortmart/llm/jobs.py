@@ -35,6 +35,7 @@ from cohortmart.llm import (
 from cohortmart.sources.tables import scan_table
 
 SHARDS = 16
+SEQUENCE = 2048  # token ids
 
 
 def text_digest(text: Column) -> Column:
@@ -57,10 +58,12 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def order_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store all documents as byte tokens in training order and read the sequences back."""
-    order = training_order.write_training_order(scan_table(spark, sf_dir, "documents"), training_order.byte_tokens(F.col("text")))
+    """Store the token ids of all documents in training order, in sequences of 2,048, and read them back."""
+    ranks = training_order.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    ids = training_order.write_token_ids(scan_table(spark, sf_dir, "documents"), ranks)
+    order = training_order.write_training_order(ids, F.col("tokens"), length=2 * SEQUENCE)
     stored = training_order.read_training_order(spark, order)
-    return stored.select("slot", "shard", "sequence", F.length("tokens").cast("long").alias("n_tokens"), F.crc32("tokens").alias("tokens_crc32"))
+    return stored.select("slot", "shard", "sequence", (F.length("tokens") / 2).cast("long").alias("n_tokens"), F.crc32("tokens").alias("tokens_crc32"))
 
 
 def classify_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

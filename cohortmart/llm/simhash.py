@@ -170,7 +170,9 @@ def near_links(distinct: DataFrame, radius: int, block: int = BLOCK) -> DataFram
             yield links(rest)
 
     group = ["band", "value", "i", "j"]
-    return split.repartition(*group).sortWithinPartitions(*group).mapInArrow(compare, "a long, b long")
+    # The work lies in the comparisons, not in the bytes by which Spark would merge small partitions.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return split.repartition(tasks, *group).sortWithinPartitions(*group).mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
@@ -188,8 +190,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) ->
     named = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
-    components = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    # Written, so that both sides of the last join are plain shuffles and Spark can split a huge group of copies.
+    # Both written, so that the sides of the joins are plain shuffles and Spark can split a huge group of copies.
+    components = named.groupBy("root").agg(F.min("least").alias("component_id")).checkpoint()
     by_print = named.join(components, "root").select("fingerprint", "component_id").checkpoint()
     return marked.join(by_print, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"

@@ -10,16 +10,18 @@ so a reader that stopped at a slot computes where to go on.
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmart.llm.text import binary
+from cohortmart.llm.text import binary, blocks
 from cohortmart.session import new_run_dir
 
 #: Token bytes of a sequence.
@@ -27,6 +29,8 @@ LENGTH = 2048
 SHARD_BYTES = 16 * 1024 * 1024
 #: Ends every document and fills the last sequence; no UTF-8 text holds this byte.
 END = 255
+#: The pattern by which texts are split before byte pairs are merged; it belongs to the published rank files.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ROUNDS = 4
 
 
@@ -83,6 +87,32 @@ def byte_tokens(text: Column) -> Column:
     return F.concat(F.encode(F.coalesce(text, F.lit("")), "UTF-8"), F.lit(bytes([END])))
 
 
+def load_ranks(path: str) -> dict[bytes, int]:
+    """Tokens and their ids from a file of byte-pair ranks; about 50,000, whatever the corpus."""
+    with open(path, "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+
+
+def write_token_ids(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Encode every text once and return the stored column tokens: ids of two bytes, the lower byte first.
+
+    Every document ends with the first id after the vocabulary; null counts as
+    empty. The ids give the text back exactly.
+    """
+    spark = documents.sparkSession
+    path, held = new_run_dir(spark, "token-ids"), spark.sparkContext.broadcast(ranks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=held.value, special_tokens={})
+        end = len(held.value)
+        for batch in blocks(batches):
+            found = [np.array([*encoding.encode_ordinary(text or ""), end], "<u2").tobytes() for text in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["tokens"])
+
+    documents.select("text").mapInArrow(run, "tokens binary").write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_training_order(
     documents: DataFrame, tokens: Column, key: int = 17, length: int = LENGTH, shard_bytes: int = SHARD_BYTES
 ) -> TrainingOrder:
@@ -93,7 +123,7 @@ def write_training_order(
     are stored, so the table must be one that reads the same each time; a task
     that meets other rows than were measured fails. Repeated rows repeat, other
     columns are left out, and an empty table has no sequences. The last
-    sequence is filled up with END bytes.
+    sequence is filled up with END bytes, which in ids of two bytes make 65535.
     """
     spark = documents.sparkSession
     packed = documents.select(tokens.alias("tokens"))

@@ -6,10 +6,11 @@ from collections import Counter
 import plain
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortmart.llm import jobs, licences
+from cohortmart.llm import jobs, licences, training_order
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -31,8 +32,10 @@ def test_shards(spark, folder, stored):
 
 
 def test_training_order(spark, folder, stored):
+    ranks = training_order.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoding = tiktoken.Encoding("test", pat_str=training_order.PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows = jobs.order_documents(spark, folder).collect()
-    size = sum(len((t or "").encode("utf-8")) + 1 for t in stored.values())
+    size = sum(len(encoding.encode_ordinary(t or "")) + 1 for t in stored.values())
     assert len(rows) == -(-size // 2048) == len({r.sequence for r in rows}) and {r.n_tokens for r in rows} == {2048}
 
 

@@ -1,9 +1,11 @@
 """Shuffled shards and files in training order."""
 
 import glob
+import os
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from cohortmart.llm import sharding, training_order as order
@@ -77,3 +79,15 @@ def test_small_last_partitions_lose_nothing(spark, table, sizes):
 def test_no_documents_give_no_sequences(spark, table):
     made = order.write_training_order(table({}), order.byte_tokens(F.col("text")))
     assert made.size == 0 and order.read_training_order(spark, made).count() == 0
+
+
+def test_stored_ids_decode_to_the_texts(spark, table, odd):
+    ranks = order.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoding = tiktoken.Encoding("test", pat_str=order.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    made = order.write_training_order(order.write_token_ids(table(odd), ranks), F.col("tokens"), length=128)
+    rows = sorted(order.read_training_order(spark, made).collect(), key=lambda r: r.sequence)
+    ids = np.frombuffer(b"".join(r.tokens for r in rows), "<u2")
+    ids = ids[ids != 65535]
+    ends = np.flatnonzero(ids == len(ranks))
+    texts = [encoding.decode(part[part != len(ranks)].tolist()) for part in np.split(ids, ends + 1)[:-1]]
+    assert ends[-1] == len(ids) - 1 and sorted(texts) == sorted(t or "" for t in odd.values())
