@@ -76,12 +76,6 @@ def known_members(members: DataFrame) -> DataFrame:
     return member_ids(members).withColumn("_known", F.lit(True)).checkpoint()
 
 
-def with_record_columns(clean: DataFrame, sessions: DataFrame, columns: list[str]) -> DataFrame:
-    """Loaded sessions with raw ``columns`` of the record that each was loaded from."""
-    kept = latest_per_key(sessions, ["session_id"], ["recorded_at"], columns=["session_id", "recorded_at", *columns])
-    return clean.join(kept.select(F.col("session_id").alias("source_session_id"), *columns), "source_session_id")
-
-
 # ---------------------------------------------------------------- members
 
 
@@ -145,9 +139,9 @@ _RECORD_COLUMNS = [
 ]
 
 
-def latest_session_records(sessions: DataFrame) -> DataFrame:
-    """Per session_id, the record with the latest ``recorded_at`` (corrections applied)."""
-    return latest_per_key(sessions, ["session_id"], ["recorded_at"], columns=_RECORD_COLUMNS)
+def latest_session_records(sessions: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Per session_id, the record with the latest ``recorded_at`` (corrections applied), with ``also`` other columns."""
+    return latest_per_key(sessions, ["session_id"], ["recorded_at"], columns=[*_RECORD_COLUMNS, *also])
 
 
 def row_reason(rec: DataFrame) -> DataFrame:
@@ -162,16 +156,21 @@ def row_reason(rec: DataFrame) -> DataFrame:
     return rec.withColumn("_row_reason", reason)
 
 
-def clean_sessions(sessions: DataFrame, members: DataFrame) -> DataFrame:
+def clean_sessions(sessions: DataFrame, members: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Loadable sessions, one per (user_id, session_number), without surrogate keys.
 
     Columns: source_session_id, user_id, date_id, session_number,
-    pain_relief, pgic_score, recorded_at.
+    pain_relief, pgic_score, recorded_at, and ``also`` other ones of the record.
     """
-    valid = row_reason(latest_session_records(sessions)).where(F.col("_row_reason").isNull())
+    return loadable_records(latest_session_records(sessions, also), members, also)
+
+
+def loadable_records(latest: DataFrame, members: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """``clean_sessions`` from the latest record per session id."""
+    valid = row_reason(latest).where(F.col("_row_reason").isNull())
     chosen = earliest_per_key(
         valid, ["user_id", "session_number"], ["recorded_at", "session_id"],
-        columns=["user_id", "session_number", "recorded_at", "session_id", "session_date", "pain_relief", "pgic_score"],
+        columns=["user_id", "session_number", "recorded_at", "session_id", "session_date", "pain_relief", "pgic_score", *also],
     )
     known = chosen.join(member_ids(members), "user_id", "left_semi")
     return known.select(
@@ -182,6 +181,7 @@ def clean_sessions(sessions: DataFrame, members: DataFrame) -> DataFrame:
         "pain_relief",
         "pgic_score",
         "recorded_at",
+        *also,
     )
 
 

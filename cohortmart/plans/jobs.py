@@ -145,8 +145,9 @@ def ingest_sessions_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write ``fact_sessions`` and its rejected records; keys and references checked first."""
     raw = RawTables(spark, raw_dir)
     out = new_run_dir(spark, "ingest_sessions")
-    # Staged once: the key assignment reads it twice (a sample for the ranges, then all rows).
-    clean = _write(raw.clean_sessions, f"{out}/staged_sessions")
+    # Both staged once: the rejects come from the same records, and the key assignment reads the sessions twice.
+    latest = _write(ingest.latest_session_records(raw.sessions), f"{out}/latest_records")
+    clean = _write(ingest.loadable_records(latest, raw.members), f"{out}/staged_sessions")
     fact = ingest.with_session_keys(clean)
     days = cal.extend_calendar(cal.build_calendar(spark))
     require_all_empty([
@@ -156,7 +157,7 @@ def ingest_sessions_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     ])
     stored = _write(fact, f"{out}/fact_sessions")
     require_empty(check_primary_key(stored, ["session_id"]), "fact_sessions.session_id")
-    _write(ingest.rejected_sessions(raw.sessions, raw.members, clean), f"{out}/fact_sessions_rejects")
+    _write(ingest.rejected_records(latest, raw.members, clean), f"{out}/fact_sessions_rejects")
     return stored
 
 
@@ -648,7 +649,7 @@ def unmigrated_warehouse(spark, raw: RawTables, out: str) -> warehouse.Warehouse
     _write(dimensions.load_life_stages(raw.life_stages), f"{out}/dim_life_stage")
     _write(dimensions.load_conditions(raw.care_conditions), f"{out}/dim_conditions")
     _write(raw.users.drop("location_id"), f"{out}/dim_users")
-    clean = _write(ingest.with_record_columns(raw.clean_sessions, raw.sessions, ["condition_id"]), f"{out}/staged_sessions")
+    clean = _write(ingest.clean_sessions(raw.sessions, raw.members, ("condition_id",)), f"{out}/staged_sessions")
     fact = assign_dense_keys(clean, ["user_id", "session_number"], "session_id")
     _write(fact.select(*ingest.SESSION_COLUMNS, "condition_id"), f"{out}/fact_sessions")
     _write(outcomes.build_outcomes(clean, raw.clean_surveys), f"{out}/fact_program_outcomes")
@@ -676,7 +677,8 @@ def append_session_years_job(spark, raw_dir):
     raw = RawTables(spark, raw_dir)
     out = new_run_dir(spark, "append_session_years")
     clean = _write(raw.clean_sessions, f"{out}/staged_sessions")
-    parents = {"dim_users": ingest.member_ids(raw.members), "dim_date": cal.extend_calendar(cal.build_calendar(spark))}
+    users = _write(ingest.member_ids(raw.members), f"{out}/member_ids")  # checked against once per year
+    parents = {"dim_users": users, "dim_date": cal.extend_calendar(cal.build_calendar(spark))}
     return warehouse.append_sessions_by_year(spark, f"{out}/fact_sessions", clean, parents)
 
 
@@ -721,7 +723,7 @@ def truncate_cascade_job(spark, raw_dir):
 def channel_outcome_bias_job(spark, raw_dir):
     """Scores and relief per source channel and condition, to spot channels that report differently."""
     raw = RawTables(spark, raw_dir)
-    sessions = ingest.with_record_columns(raw.clean_sessions, raw.sessions, ["source"])
+    sessions = ingest.clean_sessions(raw.sessions, raw.members, ("source",))
     return metrics.channel_outcome_bias(raw.users, sessions)
 
 

@@ -61,6 +61,12 @@ class Warehouse:
         return out
 
 
+def _stored_params(users: DataFrame, percent: int, path: str) -> DataFrame:
+    """The users' drawn parameters, written because numbering the sessions reads them twice."""
+    synthetic.build_user_params(users, percent).write.mode("errorifexists").parquet(path)
+    return users.sparkSession.read.parquet(path)
+
+
 def write_checked(df: DataFrame, spec: TableSpec, path: str, parents: Mapping[str, DataFrame]) -> str:
     """Conform ``df`` to ``spec``, write it, then enforce its keys and references on the stored copy."""
     conformed = conform_schema(df, spec)
@@ -84,7 +90,7 @@ def build_initial_warehouse(spark: SparkSession, out_dir: str, city_weights: Dat
     put("dim_life_stage", dimensions.load_life_stages(life_stages))
     put("dim_conditions", dimensions.load_conditions(care_conditions))
     put("dim_users", synthetic.build_users_uniform(city_weights, n_members, copies=None))
-    params = synthetic.build_user_params(written["dim_users"], synthetic.INITIAL.completer_percent)
+    params = _stored_params(written["dim_users"], synthetic.INITIAL.completer_percent, f"{out_dir}/user_params")
     put("fact_sessions", synthetic.build_sessions(params, keep_condition=True))
     put("fact_program_outcomes", synthetic.build_synthetic_outcomes(written["fact_sessions"]))
     return Warehouse(spark, paths, s)
@@ -164,7 +170,7 @@ def reload_warehouse(wh: Warehouse, out_dir: str, city_weights: DataFrame, n_use
         users = dimensions.backfill_user_locations(users, emptied.table("dim_locations"))
     paths["dim_users"] = write_checked(users, s["dim_users"], f"{out_dir}/dim_users", parents)
     parents["dim_users"] = spark.read.parquet(paths["dim_users"])
-    params = synthetic.build_user_params(parents["dim_users"], synthetic.RELOAD.completer_percent)
+    params = _stored_params(parents["dim_users"], synthetic.RELOAD.completer_percent, f"{out_dir}/user_params")
     sessions = synthetic.build_sessions(params, keep_condition="condition_id" in s["fact_sessions"].column_names)
     paths["fact_sessions"] = write_checked(sessions, s["fact_sessions"], f"{out_dir}/fact_sessions", parents)
     outcomes = synthetic.build_synthetic_outcomes(spark.read.parquet(paths["fact_sessions"]))

@@ -37,3 +37,13 @@ def test_clusters_tell_opposite_trajectories_apart(spark):
     sessions = spark.createDataFrame(rows, "user_id long, session_number int, date_id date, pain_relief boolean, pgic_score int")
     found = {r.user_id: r.cluster for r in models.member_trajectory_clusters(sessions, k=2).collect()}
     assert len(found) == 60 and {found[u] for u in range(0, 60, 2)}.isdisjoint({found[u] for u in range(1, 60, 2)})
+
+
+def test_satisfaction_model_learns_what_the_sessions_say(spark, data_dir):
+    """Made up: every score follows the member's mean session score, so predicting the mean is far worse."""
+    raw = jobs.RawTables(spark, f"{data_dir}/sf0.01")
+    means = raw.clean_sessions.groupBy("user_id").agg(F.avg("pgic_score").alias("mean"))
+    said = raw.outcome_rows().join(means, "user_id").withColumn("satisfaction_score", F.round(2 + F.col("mean"), 1).cast("decimal(3,1)")).drop("mean")
+    held = models.satisfaction_model(raw.users, raw.clean_sessions, said).where("not in_training and satisfaction_score is not null")
+    error, spread = held.agg(F.avg((F.col("satisfaction_score") - F.col("predicted_satisfaction")) ** 2), F.var_pop(F.col("satisfaction_score").cast("double"))).first()
+    assert error < 0.5 * spread
