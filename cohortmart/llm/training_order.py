@@ -163,7 +163,7 @@ def write_training_order(
 
     def piece(at: int, ends: np.ndarray, data: np.ndarray) -> pa.RecordBatch:
         """Pieces travel compressed: packed ids shrink by a third, which the shuffle's own codec doesn't achieve."""
-        where, compress = at + ends[:-1], zstandard.ZstdCompressor(level=1).compress
+        where, compress = at + ends[:-1], zstandard.ZstdCompressor(level=3).compress
         held = pa.array([compress(data[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(permutation.slots(where // length)), pa.array(where % length), held], ["slot", "at", "tokens"])
 
