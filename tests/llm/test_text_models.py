@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cohortmart.llm import language, quality
@@ -21,11 +22,22 @@ def _text(lang, seed, n=60):
     return " ".join(random.Random(f"{lang}{seed}").choices(LISTS[lang].split(), k=n))
 
 
+def _discounts(counts):
+    n1, n2, n3, n4 = (max(sum(c == i for c in counts.values()), 1) for i in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2)
+    return [min(max(d, 0.1), i) for i, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
+
+
+def _symbols(text):
+    """Start symbols, then the classes of a text's bytes, each word with one space after it."""
+    spelled = "".join(word + " " for word in text.split())
+    return [0] * (quality.ORDER - 1) + [int(quality.SYMBOLS[b]) for b in spelled.encode("utf-8")]
+
+
 def _kneser_ney(texts):
-    """{gram: p} for every n-gram seen, by the textbook formula with dictionaries."""
+    """{gram: p} for every n-gram of letters seen, by the textbook formula with dictionaries."""
     grams = Counter()
-    for text in texts:
-        symbols = [0] * (quality.ORDER - 1) + [int(quality.SYMBOLS[b]) for b in text.encode("utf-8")]
+    for symbols in map(_symbols, texts):
         grams.update(tuple(symbols[k : k + quality.ORDER]) for k in range(len(symbols) - quality.ORDER + 1))
     levels = {quality.ORDER: grams}
     for n in range(quality.ORDER - 1, 0, -1):
@@ -33,10 +45,7 @@ def _kneser_ney(texts):
     below = defaultdict(lambda: 1 / quality.CLASSES)
     for n in range(1, quality.ORDER + 1):
         counts = levels[n]
-        n1, n2, n3, n4 = (max(sum(c == i for c in counts.values()), 1) for i in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        off = [min(max(d, 0.1), i) for i, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
-        total, left = Counter(), Counter()
+        off, total, left = _discounts(counts), Counter(), Counter()
         for gram, c in counts.items():
             total[gram[:-1]] += c
             left[gram[:-1]] += off[min(c, 3) - 1]
@@ -44,9 +53,39 @@ def _kneser_ney(texts):
     return below
 
 
-def test_model_equals_the_formula_and_sums_to_one(table):
+def _word_surprise(trusted, letters):
+    """A function that gives the bits of a text by words and by letters, with the probability of every word in turn."""
+    line = lambda text: ["", *text.split(), ""] if text.split() else []
+    pairs = Counter(pair for text in trusted for pair in zip(line(text), line(text)[1:]))
+    before, total = Counter(word for _, word in pairs), Counter()
+    for (first, _), n in pairs.items():
+        total[first] += n
+    off, last = _discounts(before), _discounts(pairs)[2]
+    unseen = sum(off[min(n, 3) - 1] for n in before.values()) / len(pairs)
+    kept = Counter()
+    for (first, _), n in pairs.items():
+        kept[first] += (n - last) * (n >= quality.KEPT)
+
+    def bits(text):
+        symbols, at, by_words, by_letters = _symbols(text), 0, 0.0, 0.0
+        for first, word in zip(line(text), line(text)[1:]):
+            spelled = 0.0
+            for _ in range(len((word + " ").encode("utf-8")) if word else 0):
+                code = sum(s * quality.CLASSES**k for k, s in enumerate(reversed(symbols[at : at + quality.ORDER])))
+                spelled, at = spelled + float(letters[code]), at + 1
+            share = (before[word] - off[min(before[word], 3) - 1]) / len(pairs) if before[word] else unseen * 2**-spelled
+            left = 1 - kept[first] / total[first] if total[first] else 1
+            n = pairs[first, word]
+            by_words -= np.log2((n - last) / total[first] * (n >= quality.KEPT) + left * share if total[first] else share)
+            by_letters += spelled
+        return (by_words + by_letters) / 2
+
+    return bits
+
+
+def test_letter_model_equals_the_formula_and_sums_to_one(table):
     texts = [_text(lang, k, 30) for lang in LISTS for k in range(3)] + ["", "A 1-2, x.\n"]
-    surprise = quality.train(table(enumerate(texts))).astype(float)
+    surprise = quality.letter_model(quality.count_grams(table(enumerate(texts)))).astype(float)
     p = 2.0**-surprise
     assert np.allclose(p.reshape(-1, quality.CLASSES).sum(axis=1), 1, atol=1e-3)
     for gram, wanted in _kneser_ney(texts).items():
@@ -54,6 +93,20 @@ def test_model_equals_the_formula_and_sums_to_one(table):
         assert abs(p[code] - wanted) < 1e-5
 
 
+@pytest.mark.parametrize("frequent", [quality.FREQUENT, 40, 0])
+def test_surprise_of_texts_equals_the_formula_however_many_words_the_tasks_hold(table, odd, monkeypatch, frequent):
+    monkeypatch.setattr(quality, "FREQUENT", frequent)
+    trusted = [_text(lang, k, 80) for lang in LISTS for k in range(4)]
+    texts = dict(enumerate([*trusted[::3], _text("en", 99), "the the the the", "unseen words\n\n  that And this"])) | {100 + k: t for k, t in odd.items() if k < 9}
+    bits = _word_surprise(trusted, quality.letter_model(quality.count_grams(table(enumerate(trusted)))))
+    rows = quality.surprises(table(texts), table(enumerate(trusted))).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = texts[row.doc_id] or ""
+        assert row.n_symbols == sum(len(w.encode("utf-8")) + 1 for w in text.split())
+        assert abs(row.bits - bits(text)) < 1e-3 * max(1, row.n_symbols)
+
+
 def test_odd_looking_texts_are_rejected_and_usual_ones_kept(spark, table):
     good = {k: _text("en", k) for k in range(300)}
     junk = {1000 + k: good[k].upper() for k in range(5)} | {2000 + k: " ".join(["zqx"] * 60) for k in range(5)} | {3000: good[1].replace(" ", "### ")}
