@@ -32,8 +32,8 @@ ORDER = 4
 CLASSES = 48
 #: Word pairs seen less often in trusted texts are left to the second word alone.
 KEPT = 3
-#: Most frequent words and pairs that every task holds: 12 MB.
-FREQUENT = 1 << 20
+#: Most frequent words and pairs that every task holds: 3 MB.
+FREQUENT = 1 << 18
 #: Bits of the filter of all words and pairs of the model: 8 MB. A fuller filter sends more rows into the join.
 FILTER_BITS = 1 << 26
 #: Word pairs gathered in a task before they are passed on.
@@ -194,7 +194,7 @@ def smoothed(counts: DataFrame) -> DataFrame:
 
 def surprise_table(model: DataFrame) -> np.ndarray:
     """-log2 p of every possible n-gram, unseen ones included; 48**4 numbers at most."""
-    rows = model.toPandas()
+    rows = model.toArrow().to_pandas()
     table = np.full(1, 1 / CLASSES)
     for k in range(1, ORDER + 1):
         held = rows[rows["length"] == k]
@@ -255,8 +255,8 @@ def frequent_and_rare(model: DataFrame) -> tuple[np.ndarray, np.ndarray, DataFra
         if room < 0:
             break
         lowest = row["level"]
-    held = model.where(level >= lowest).select("gram", "weight").toPandas().sort_values("gram")
-    return held["gram"].to_numpy(np.int64), held["weight"].to_numpy(np.float32), model.where(level < lowest)
+    held = model.where(level >= lowest).select("gram", F.col("weight").cast("float")).toArrow().sort_by("gram")
+    return held["gram"].to_numpy(), held["weight"].to_numpy(), model.where(level < lowest)
 
 
 def _places(gram: Column) -> tuple[Column, Column]:
@@ -267,9 +267,9 @@ def filter_of(grams: DataFrame) -> np.ndarray:
     """A filter of FILTER_BITS bits that lets every one of ``grams`` through."""
     bits = grams.select(F.explode(F.array(*_places(F.col("gram")))).alias("bit"))
     mask = F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))")
-    held = bits.groupBy(F.shiftright("bit", 6).alias("at")).agg(mask.alias("mask")).toPandas()  # FILTER_BITS / 64 rows at most
+    held = bits.groupBy(F.shiftright("bit", 6).alias("at")).agg(mask.alias("mask")).toArrow()  # FILTER_BITS / 64 rows at most
     found = np.zeros(FILTER_BITS // 64, np.int64)
-    found[held["at"].to_numpy(np.int64)] = held["mask"].to_numpy(np.int64)
+    found[held["at"].to_numpy()] = held["mask"].to_numpy()
     return found.view(np.uint8)
 
 
