@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmart.llm.text import blocks, sums, utf8
-from cohortmart.session import ensure_checkpoint_dir
+from cohortmart.session import ensure_checkpoint_dir, new_run_dir
 
 ORDER = 4
 CLASSES = 48
@@ -207,28 +207,50 @@ def surprise_table(model: DataFrame) -> np.ndarray:
     return -np.log2(np.maximum(table, 1e-12)).astype(np.float32)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written below the shared folder as a table and read back; smaller than a checkpoint."""
+    path = new_run_dir(rows.sparkSession, "quality")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _first() -> Column:
+    return F.shiftright("gram", 31)
+
+
+def _second() -> Column:
+    return F.col("gram").bitwiseAND((1 << 31) - 1)
+
+
+def summed(counts: DataFrame) -> DataFrame:
+    """What the models need of the counts: n-grams of letters, word pairs seen KEPT times or more, and words.
+
+    A word, numbered -1 - key, has the count n of what follows it, how many of
+    its pairs occur ``one`` time or ``two``, and how many words stand ``before`` it.
+    """
+    names, n, no = ("n", "one", "two", "before"), F.col("n"), F.lit(0)
+    part = lambda gram, *values: F.struct(gram.alias("gram"), *(v.cast("long").alias(c) for c, v in zip(names, values)))
+    itself = part(F.col("gram"), n, no, no, no)
+    of_words = part(-1 - _first(), n, n == 1, n == 2, no), part(-1 - _second(), no, no, no, F.lit(1))
+    parts = F.when(F.col("gram") >= LETTERS, F.array(itself)).when(n >= KEPT, F.array(*of_words, itself)).otherwise(F.array(*of_words))
+    return counts.select(F.explode(parts).alias("part")).select("part.*").groupBy("gram").agg(*(F.sum(c).alias(c) for c in names))
+
+
 def letter_model(counts: DataFrame) -> np.ndarray:
     """The surprise table of the letters in ``counts``; uniform if there are none."""
     letters = counts.where(F.col("gram") >= LETTERS)
     return surprise_table(smoothed(letters.select((F.col("gram") - LETTERS).alias("gram"), "n")))
 
 
-def word_model(counts: DataFrame) -> tuple[DataFrame, float]:
+def word_model(sums: DataFrame) -> tuple[DataFrame, float]:
     """gram, n and weight of every word and frequent pair, and the bits that announce a spelled word.
 
     Weights are log2 of factors. A word, numbered -1 - key, has its share of all
     words, times what it leaves to words that don't usually follow it. A pair
     has the factor by which it is likelier than that.
     """
-    first, second, n = F.shiftright("gram", 31), F.col("gram").bitwiseAND((1 << 31) - 1), F.col("n")
-    names = ("n", "one", "two", "before")
-    part = lambda gram, *values: F.struct(gram.alias("gram"), *(v.cast("long").alias(c) for c, v in zip(names, values)))
-    no, yes = F.lit(0), F.lit(1)
-    of_words = part(-1 - first, n, n == 1, n == 2, no), part(-1 - second, no, no, no, yes)
-    counts = counts.where(F.col("gram") < LETTERS)
-    parts = F.when(n >= KEPT, F.array(*of_words, part(F.col("gram"), n, no, no, no))).otherwise(F.array(*of_words))
-    sums = counts.select(F.explode(parts).alias("part")).select("part.*").groupBy("gram").agg(*(F.sum(c).alias(c) for c in names)).checkpoint()
-    held, pairs = sums.where("gram < 0"), sums.where("gram >= 0")
+    first, second, n = _first(), _second(), F.col("n")
+    held, pairs = sums.where("gram < 0"), sums.where(F.col("gram").between(0, LETTERS - 1))
     times = lambda c, k: F.sum((F.col(c) == k).cast("long"))
     *sizes, n1, n2, total = held.agg(*(times("before", k) for k in (1, 2, 3, 4)), F.sum("one"), F.sum("two"), F.sum("before")).first()
     off, total = discounts_of(*sizes), total or 1
@@ -237,12 +259,13 @@ def word_model(counts: DataFrame) -> tuple[DataFrame, float]:
     stays = n - discounts_of(n1, n2, *pairs.agg(times("n", 3), times("n", 4)).first())[2]
     kept = pairs.groupBy((-1 - first).alias("gram")).agg(F.sum(stays).alias("kept"))
     left = 1 - F.coalesce("kept", F.lit(0)) / n
-    held = held.join(kept, "gram", "left").select("gram", "n", ((F.col("before") - taken) / total).alias("share"), left.alias("left")).checkpoint()
+    held = stored(held.join(kept, "gram", "left").select("gram", "n", ((F.col("before") - taken) / total).alias("share"), left.alias("left")))
     context = held.select(F.col("gram").alias("first"), F.col("n").alias("total"), "left")
     word = held.select(F.col("gram").alias("second"), "share")
     likelier = pairs.select("gram", "n", (-1 - first).alias("first"), (-1 - second).alias("second")).join(context, "first").join(word, "second")
     factor = 1 + stays / F.col("total") / (F.col("left") * F.col("share"))
-    return held.select("gram", "n", F.log2(F.col("share") * F.col("left")).alias("weight")).union(likelier.select("gram", "n", F.log2(factor).alias("weight"))).checkpoint(), announced
+    alone = held.select("gram", "n", F.log2(F.col("share") * F.col("left")).alias("weight"))
+    return stored(alone.union(likelier.select("gram", "n", F.log2(factor).alias("weight")))), announced
 
 
 def frequent_and_rare(model: DataFrame) -> tuple[np.ndarray, np.ndarray, DataFrame]:
@@ -259,6 +282,21 @@ def frequent_and_rare(model: DataFrame) -> tuple[np.ndarray, np.ndarray, DataFra
     return held["gram"].to_numpy(), held["weight"].to_numpy(), model.where(level < lowest)
 
 
+def texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents named by ``ids``.
+
+    A bit per id, in FILTER_BITS / 64 rows at most, tells most other texts
+    before any text is shuffled.
+    """
+    bit = F.xxhash64("doc_id").bitwiseAND(FILTER_BITS - 1)
+    word, mask = F.shiftright(bit, 6), F.expr("shiftleft(1L, cast(xxhash64(doc_id) & 63 as int))")
+    held = ids.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("mask"))
+    texts = documents.select("doc_id", "text")
+    likely = texts.join(F.broadcast(held), (word == F.col("word")) & (F.col("mask").bitwiseAND(mask) != 0), "left_semi")
+    # The ids are few bytes beside the texts: they are hashed, the texts needn't be sorted.
+    return likely.join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
+
+
 def _places(gram: Column) -> tuple[Column, Column]:
     return gram.bitwiseAND(FILTER_BITS - 1), F.shiftright(gram, 17).bitwiseAND(FILTER_BITS - 1)
 
@@ -275,7 +313,7 @@ def filter_of(grams: DataFrame) -> np.ndarray:
 
 def surprises(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """doc_id, lang, n_symbols and bits (the total surprise) of every whole text, by models of all trusted texts."""
-    counts = count_grams(trusted).checkpoint()
+    counts = stored(summed(count_grams(trusted)))
     table = letter_model(counts)
     model, announced = word_model(counts)
     grams, weights, rare = frequent_and_rare(model)
@@ -331,11 +369,9 @@ def classify_quality(documents: DataFrame, trusted_ids: DataFrame, passing: floa
     columns are left out.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    trusted_ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
+    trusted_ids = trusted_ids.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType)).where("doc_id is not null").distinct()
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    # The ids are few bytes beside the texts: they are hashed, the texts needn't be sorted.
-    trusted = documents.select("doc_id", "text").join(trusted_ids.where(~held_out).hint("shuffle_hash"), "doc_id", "left_semi")
-    scored = surprises(documents, trusted).checkpoint()
+    scored = surprises(documents, texts_of(documents, trusted_ids.where(~held_out))).checkpoint()
     known = scored.join(trusted_ids.where(held_out), "doc_id", "left_semi")
     usual = known.agg(F.sum("bits") / F.sum("n_symbols")).first()[0] or 0.0
     perplexity = F.pow(F.lit(2.0), (F.col("bits") + PRIOR * usual) / (F.col("n_symbols") + PRIOR))
