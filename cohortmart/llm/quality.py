@@ -32,8 +32,8 @@ ORDER = 4
 CLASSES = 48
 #: Word pairs seen less often in trusted texts are left to the second word alone.
 KEPT = 3
-#: Most frequent words and pairs that every task holds: 3 MB.
-FREQUENT = 1 << 18
+#: Most frequent words and pairs that every task holds: 12 MB.
+FREQUENT = 1 << 20
 #: Bits of the filter of all words and pairs of the model: 8 MB. A fuller filter sends more rows into the join.
 FILTER_BITS = 1 << 26
 #: Word pairs gathered in a task before they are passed on.
@@ -327,7 +327,7 @@ def surprises(documents: DataFrame, trusted: DataFrame) -> DataFrame:
             line, of = sequences(word_keys(spelled, at), texts)
             own = np.zeros(len(line))
             letters = sums(table[ngrams(spelled, at[texts])], at)
-            own[line > 0] = letters + announced
+            own[line > 0] = np.round((letters + announced) * 1024) / 1024  # short numbers take less room in the shuffle
             found, own, of = np.concatenate([-1 - line, word_pairs(line)]), np.append(own, np.zeros(len(line))), np.append(of, of)
             place = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
             hit = known[place] == found if len(known) else np.zeros(len(found), bool)
