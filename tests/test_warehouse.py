@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cohortmart import session
 from cohortmart.operators import schema
 from cohortmart.operators.integrity import IntegrityError
 from cohortmart.plans import jobs, specs, warehouse
@@ -82,3 +83,17 @@ def test_upsert_keeps_existing_keys(spark, data_dir):
         (F.col("f.program_end_date") != F.col("m.program_end_date")) | (F.col("f.total_sessions_completed") != F.col("m.total_sessions_completed"))
     )
     assert same.count() == 0
+
+
+def test_tasks_stay_small_when_tables_grow(spark, data_dir, monkeypatch):
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum", "spark.sql.adaptive.coalescePartitions.minPartitionNum")
+    before = {key: spark.conf.get(key, None) for key in keys}
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    try:
+        rows = jobs.RawTables(spark, f"{data_dir}/sf0.001").sessions.count()
+        assert all(int(spark.conf.get(key)) >= rows / 20 > 8 for key in keys)
+        session.fit_tasks(spark, 1)
+        assert int(spark.conf.get(keys[0])) > 8  # never lowered
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
