@@ -38,6 +38,8 @@ FREQUENT = 1 << 20
 FILTER_BITS = 1 << 26
 #: Word pairs gathered in a task before they are passed on.
 GATHERED = 4_000_000
+#: Bytes of text handled at once inside a task; working arrays are up to 50 times as large.
+BLOCK = 1 << 20
 #: One trusted text in so many sets the thresholds instead of training the model.
 HELD_OUT = 4
 #: With so many held-out texts, a language's own quantile counts as much as the spread in all languages.
@@ -129,14 +131,17 @@ def count_grams(texts: DataFrame) -> DataFrame:
         letters, parts = np.zeros(CLASSES**ORDER, np.int64), []
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
-            grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-            return grams, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
+            grams, counts = (np.concatenate(column) for column in zip(*parts))
+            order = np.argsort(grams)
+            grams = grams[order]
+            first = np.flatnonzero(np.diff(grams, prepend=-1))
+            return grams[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
         def rows(grams: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
             for k in range(0, len(grams), 100_000):
                 yield pa.RecordBatch.from_arrays([pa.array(grams[k : k + 100_000]), pa.array(counts[k : k + 100_000])], ["gram", "n"])
 
-        for batch in blocks(batches):
+        for batch in blocks(batches, limit=BLOCK):
             spelled, at, of = words(batch.column(0))
             grams, counts = np.unique(ngrams(spelled, at[of]), return_counts=True)
             letters[grams] += counts
@@ -322,7 +327,7 @@ def surprises(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, known, weights, passing = held.value
         passes = lambda bit: (passing[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
-        for batch in blocks(batches):
+        for batch in blocks(batches, limit=BLOCK):
             spelled, at, texts = words(batch.column(3))
             line, of = sequences(word_keys(spelled, at), texts)
             own = np.zeros(len(line))

@@ -107,6 +107,14 @@ def test_surprise_of_texts_equals_the_formula_however_many_words_the_tasks_hold(
         assert abs(row.bits - bits(text)) < 1e-3 * max(1, row.n_symbols)
 
 
+def test_counts_are_the_same_in_blocks_of_any_size(table, monkeypatch):
+    texts = table({k: _text(lang, k) for k, lang in enumerate([*LISTS] * 5)}).coalesce(1)
+    whole = {tuple(r) for r in quality.count_grams(texts).collect()}
+    monkeypatch.setattr(quality, "BLOCK", 500)
+    monkeypatch.setattr(quality, "GATHERED", 50)
+    assert {tuple(r) for r in quality.count_grams(texts).collect()} == whole
+
+
 def test_odd_looking_texts_are_rejected_and_usual_ones_kept(spark, table):
     good = {k: _text("en", k) for k in range(300)}
     junk = {1000 + k: good[k].upper() for k in range(5)} | {2000 + k: " ".join(["zqx"] * 60) for k in range(5)} | {3000: good[1].replace(" ", "### ")}
