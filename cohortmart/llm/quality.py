@@ -32,7 +32,7 @@ ORDER = 4
 CLASSES = 48
 #: Word pairs seen less often in trusted texts are left to the second word alone.
 KEPT = 3
-#: Most frequent words and pairs that every task holds: 12 MB.
+#: Most frequent words and pairs that every task holds: 12 MB at most. Those seen KEPT times or less are always joined.
 FREQUENT = 1 << 20
 #: Bits of the filter of all words and pairs of the model: 8 MB. A fuller filter sends more rows into the join.
 FILTER_BITS = 1 << 26
@@ -274,9 +274,13 @@ def word_model(sums: DataFrame) -> tuple[DataFrame, float]:
 
 
 def frequent_and_rare(model: DataFrame) -> tuple[np.ndarray, np.ndarray, DataFrame]:
-    """At most FREQUENT of the commonest grams, sorted, with their weights; and the others."""
+    """At most FREQUENT of the commonest grams, sorted, with their weights; and the others.
+
+    However small the model, its rare grams stay out of the tasks, so the rows
+    that are joined grow with the texts and the model never moves as a whole.
+    """
     level = F.floor(8 * F.log2("n"))
-    sizes = model.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()  # 512 rows at most
+    sizes = model.where(F.col("n") > KEPT).groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()  # 512 rows at most
     room, lowest = FREQUENT, math.inf
     for row in sizes:
         room -= row["count"]
@@ -357,7 +361,8 @@ def surprises(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     parts = texts.mapInArrow(run, f"row long, doc_id {kind}, lang string, gram long, n long, bits double, n_symbols long, letter_bits double")
     # A text's own row has a gram that no other has. The others correct what was taken for unknown.
     change = F.when(F.col("n").isNull(), F.col("bits")).when(F.col("weight").isNotNull(), -F.col("weight") * F.col("n") - F.col("bits")).otherwise(0.0)
-    joined = parts.join(rare.select("gram", "weight"), "gram", "left").select("row", "doc_id", "lang", "n_symbols", "letter_bits", change.alias("bits"))
+    rare = rare.select("gram", F.col("weight").cast("float").cast("double").alias("weight"))  # as exact as those in the tasks
+    joined = parts.join(rare, "gram", "left").select("row", "doc_id", "lang", "n_symbols", "letter_bits", change.alias("bits"))
     return joined.groupBy("row").agg(*(F.max(c).alias(c) for c in ("doc_id", "lang", "n_symbols")), ((F.sum("bits") + F.max("letter_bits")) / 2).alias("bits"))
 
 

@@ -107,6 +107,13 @@ def test_surprise_of_texts_equals_the_formula_however_many_words_the_tasks_hold(
         assert abs(row.bits - bits(text)) < 1e-3 * max(1, row.n_symbols)
 
 
+def test_rare_words_are_joined_however_small_the_model(spark):
+    model = spark.createDataFrame([(-n, n, -float(n)) for n in range(1, 9)], "gram long, n long, weight double")
+    grams, weights, rare = quality.frequent_and_rare(model)
+    assert grams.tolist() == weights.tolist() == [-8, -7, -6, -5, -4]
+    assert {r.gram for r in rare.collect()} == {-1, -2, -3}
+
+
 def test_counts_are_the_same_in_blocks_of_any_size(table, monkeypatch):
     texts = table({k: _text(lang, k) for k, lang in enumerate([*LISTS] * 5)}).coalesce(1)
     whole = {tuple(r) for r in quality.count_grams(texts).collect()}
