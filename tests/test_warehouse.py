@@ -97,3 +97,14 @@ def test_tasks_stay_small_when_tables_grow(spark, data_dir, monkeypatch):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def _joins_after_grouping(df):
+    """Whether the outermost join of the optimized plan stands above all grouping."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return "Join" in plan and plan.index("Join") < plan.index("Aggregate")
+
+
+def test_repeated_keys_are_reduced_before_joins(spark, data_dir):
+    raw = jobs.RawTables(spark, f"{data_dir}/sf0.001")
+    assert _joins_after_grouping(raw.clean_sessions.select("user_id", "pgic_score"))
