@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortmart import session
 from cohortmart.operators import schema
-from cohortmart.operators.integrity import IntegrityError
+from cohortmart.operators.integrity import IntegrityError, check_foreign_key
 from cohortmart.plans import jobs, specs, warehouse
 
 
@@ -108,3 +108,4 @@ def _joins_after_grouping(df):
 def test_repeated_keys_are_reduced_before_joins(spark, data_dir):
     raw = jobs.RawTables(spark, f"{data_dir}/sf0.001")
     assert _joins_after_grouping(raw.clean_sessions.select("user_id", "pgic_score"))
+    assert _joins_after_grouping(check_foreign_key(raw.sessions, raw.members, {"user_id": "user_id"}))
