Number all sessions at once in append_session_years

Symptom: append_session_years read the staged sessions twice for every year and worked out the numbered rows again for each check.
Evidence: On 5.1 million session records it read 76.6 million rows in 80 scans (files and checkpoints), with 95 exchanges, 800 MB shuffled and 96 CPU seconds.
Fix: Sessions are numbered once, by year first, and stored in parts by year. Each append checks and reads its own part; the highest stored key is no longer looked up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2018 -> 1653 s, shuffle 7.36 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 10.06 -> 3.19 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 345 -> 429 MB; at 6 GB of input CPU 10273 -> 7746 s, shuffle 54.64 -> 48.85 GB, spill 0.00 -> 0.00 GB, read 52.03 -> 19.12 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 2028 -> 1519 s, shuffle 6.39 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 2.88 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 295 -> 379 MB.

@@ -681,10 +681,9 @@ def append_session_years_job(spark, raw_dir):
     """Create an empty session fact and append the loaded sessions one year at a time."""
     raw = RawTables(spark, raw_dir)
     out = new_run_dir(spark, "append_session_years")
-    clean = _write(raw.clean_sessions, f"{out}/staged_sessions")
     users = _write(ingest.member_ids(raw.members), f"{out}/member_ids")  # checked against once per year
     parents = {"dim_users": users, "dim_date": cal.extend_calendar(cal.build_calendar(spark))}
-    return warehouse.append_sessions_by_year(spark, f"{out}/fact_sessions", clean, parents)
+    return warehouse.append_sessions_by_year(spark, out, raw.clean_sessions, parents)
 
 
 def reload_warehouse_job(spark, raw_dir):

@@ -220,17 +220,21 @@ def reconcile_migration(before: Warehouse, after: Warehouse) -> DataFrame:
     return out
 
 
-def append_sessions_by_year(spark: SparkSession, path: str, clean: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+def append_sessions_by_year(spark: SparkSession, out_dir: str, clean: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Create the session fact and append loaded sessions year by year, earliest first.
 
-    Keys go on after the highest stored one. An append that repeats a stored
-    (user, session number) or breaks a reference is refused whole.
+    All sessions are numbered at once, by year first, so the keys of each year go
+    on after those of the year before. They are stored in parts by year, and an
+    append reads its own part alone. An append that repeats a stored (user,
+    session number) or breaks a reference is refused whole.
     """
     spec = specs.FACT_SESSIONS_BY_YEAR
-    stored = create_table(spark, spec, path)
-    years = [r[0] for r in clean.select(F.year("date_id").alias("y")).distinct().orderBy("y").collect()]  # a few
-    for year in years:
-        top = stored.agg(F.max("session_id")).first()[0] or 0
-        rows = clean.where(F.year("date_id") == year)
-        stored = append_rows(assign_dense_keys(rows, ["user_id", "session_number"], "session_id", start=top + 1), spec, path, parents)
+    stored = create_table(spark, spec, f"{out_dir}/fact_sessions")
+    dated = clean.where(F.col("date_id").isNotNull()).withColumn("year", F.year("date_id"))
+    dated = dated.select(*[c for c in spec.column_names if c != "session_id"], "year")
+    keyed = assign_dense_keys(dated, ["year", "user_id", "session_number"], "session_id")
+    keyed.write.mode("errorifexists").partitionBy("year").parquet(f"{out_dir}/keyed_sessions")
+    keyed = spark.read.schema(keyed.schema).parquet(f"{out_dir}/keyed_sessions")
+    for (year,) in keyed.select("year").distinct().orderBy("year").collect():  # a few
+        stored = append_rows(keyed.where(F.col("year") == year), spec, f"{out_dir}/fact_sessions", parents)
     return stored

@@ -1,6 +1,7 @@
 """Whole-warehouse jobs on the smallest tables."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortmart import session
 from cohortmart.operators import schema
 from cohortmart.operators.integrity import IntegrityError, check_foreign_key
+from cohortmart.plans import calendar as cal
 from cohortmart.plans import jobs, specs, warehouse
 
 
@@ -65,6 +67,39 @@ def test_refused_append_leaves_the_stored_table(spark, tmp_path):
         schema.create_table(spark, specs.FACT_SESSIONS_BY_YEAR, path)
 
 
+def _appended(spark, rows, out, monkeypatch):
+    """Append sessions of users 1 and 2 by year; the stored table and the folders that each append read."""
+    read = []
+
+    def append(df, *args):
+        read.append({os.path.basename(os.path.dirname(r[0])) for r in df.select("_metadata.file_path").distinct().collect()})
+        return schema.append_rows(df, *args)
+
+    monkeypatch.setattr(warehouse, "append_rows", append)
+    clean = spark.createDataFrame(rows, "source_session_id long, user_id long, date_id date, session_number int, pain_relief boolean, pgic_score int")
+    parents = {"dim_users": spark.createDataFrame([(1,), (2,)], "user_id long"), "dim_date": cal.build_calendar(spark)}
+    return warehouse.append_sessions_by_year(spark, out, clean, parents), read
+
+
+def test_every_append_reads_its_own_year_alone(spark, tmp_path, monkeypatch):
+    day = dt.date
+    rows = [(7, 2, day(2024, 1, 5), 1, None, None), (8, 1, day(2025, 3, 1), 2, True, 4), (9, 1, day(2024, 6, 1), 1, False, 7),
+            (5, 2, day(2023, 9, 9), 3, True, None), (6, 1, None, 4, True, 1)]
+    stored, read = _appended(spark, rows, f"{tmp_path}/out", monkeypatch)
+    assert read == [{"year=2023"}, {"year=2024"}, {"year=2025"}]
+    assert sorted((r.session_id, r.source_session_id, r.pgic_score) for r in stored.collect()) == [(1, 5, None), (2, 9, 7), (3, 7, None), (4, 8, 4)]
+    assert _appended(spark, [], f"{tmp_path}/none", monkeypatch)[0].count() == 0
+
+
+@pytest.mark.parametrize("user,number", [(1, 1), (3, 1)])
+def test_a_refused_year_leaves_the_years_before(spark, tmp_path, monkeypatch, user, number):
+    """The second year repeats a stored session number, or names an unknown user."""
+    rows = [(7, 1, dt.date(2024, 1, 5), 1, None, None), (8, user, dt.date(2025, 1, 5), number, None, None), (9, 2, dt.date(2025, 1, 5), 1, None, None)]
+    with pytest.raises(IntegrityError):
+        _appended(spark, rows, f"{tmp_path}/out", monkeypatch)
+    assert [r.source_session_id for r in spark.read.parquet(f"{tmp_path}/out/fact_sessions").collect()] == [7]
+
+
 def test_truncate_cascade(spark, data_dir):
     rows = _counts(jobs.truncate_cascade_job(spark, f"{data_dir}/sf0.001"))
     for name in ("dim_users", "fact_sessions", "fact_program_outcomes"):
