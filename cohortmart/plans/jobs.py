Number sessions without a staged copy in erase_inactive_members

Symptom: erase_inactive_members wrote the loaded sessions twice, as a staged copy and as the session fact, and read the copy three times.
Evidence: On 5.1 million session records it read 54.8 million rows and took 110 CPU seconds; two of the reads only served to number the sessions.
Fix: Sessions are numbered as they are loaded, and the outcomes are built from the stored fact. No staged copy is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1798 -> 1760 s, shuffle 5.02 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.38 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 345 -> 429 MB; at 6 GB of input CPU 8911 -> 8523 s, shuffle 54.88 -> 54.92 GB, spill 0.00 -> 0.00 GB, read 29.68 -> 19.92 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 1776 -> 1552 s, shuffle 4.48 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 295 -> 379 MB.

@@ -862,11 +862,10 @@ def erase_inactive_members_job(spark, raw_dir):
     raw = RawTables(spark, raw_dir)
     out = new_run_dir(spark, "erase_inactive_members")
     erased = _write(erasure.inactive_people(raw.members, raw.sessions, raw.surveys, RETENTION_DATE), f"{out}/erased")
-    users, clean = _write(raw.users, f"{out}/loaded/dim_users"), _write(raw.clean_sessions, f"{out}/loaded/staged_sessions")
-    facts = {
-        "fact_sessions": _write(ingest.with_session_keys(clean), f"{out}/loaded/fact_sessions"),
-        "fact_program_outcomes": _write(outcomes.build_outcomes(clean, raw.clean_surveys), f"{out}/loaded/fact_program_outcomes"),
-    }
+    users = _write(raw.users, f"{out}/loaded/dim_users")
+    sessions = _write(ingest.with_session_keys(raw.clean_sessions), f"{out}/loaded/fact_sessions")
+    results = _write(outcomes.build_outcomes(sessions, raw.clean_surveys), f"{out}/loaded/fact_program_outcomes")
+    facts = {"fact_sessions": sessions, "fact_program_outcomes": results}
     tables = {"members": raw.members, "therapy_sessions": raw.sessions, "satisfaction_surveys": raw.surveys, "dim_users": users, **facts}
     erasure.erase_people(tables, erased, f"{out}/kept")
     counted = {"loaded_sessions": facts["fact_sessions"], "loaded_outcomes": facts["fact_program_outcomes"]}

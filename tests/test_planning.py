@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import os
 import random
 from collections import Counter
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortmart.operators.integrity import IntegrityError
 from cohortmart.operators.quotas import assign_group_quotas
-from cohortmart.plans import calibration, changes, disclosure, erasure, jobs, matching, reference_search, rolling
+from cohortmart.plans import calibration, changes, disclosure, erasure, jobs, matching, outcomes, reference_search, rolling
 from cohortmart.sources.tables import RAW_TABLES
 from reference import duck
 
@@ -93,6 +94,16 @@ def test_erasing_leaves_all_other_rows(spark, tmp_path):
     assert left["empty"].count() == 0
 
 
+def test_outcomes_to_erase_are_built_from_the_stored_sessions(spark, data_dir, monkeypatch):
+    """The sessions are stored once before the erasure, and nothing is staged beside them."""
+    build, read = outcomes.build_outcomes, []
+    monkeypatch.setattr(outcomes, "build_outcomes", lambda sessions, surveys: read.extend(sessions.inputFiles()) or build(sessions, surveys))
+    jobs.erase_inactive_members_job(spark, f"{data_dir}/sf0.001")
+    (folder,) = {os.path.dirname(f.removeprefix("file:")) for f in read}
+    assert os.path.basename(folder) == "fact_sessions"
+    assert sorted(os.listdir(os.path.dirname(folder))) == ["dim_users", "fact_program_outcomes", "fact_sessions"]
+
+
 def test_changes_lead_from_one_state_to_the_other(spark):
     rng = random.Random(8)
     state = lambda: spark.createDataFrame([(k, rng.choice([None, 1, 2]), rng.choice([None, "x"])) for k in range(60) if rng.random() < 0.7], "id long, n int, s string")
